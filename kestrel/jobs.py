@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.plans import catalogue as cat
+from kestrel.plans import claim_views as cv
 from kestrel.plans import milestones as ms
 from kestrel.plans import scope as sc
 from kestrel.session import scratch_path
@@ -176,3 +177,47 @@ def claim_milestones(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     scope = stage_table(_scope(t, as_of), scratch_path(spark, "claim_scope"))
     parts = ms.milestone_parts(t.claim, t.claim_event, t.claim_payment, t.claim_inspection)
     return ms.claim_milestones(scope, parts)
+
+
+# Claims: serving views ---------------------------------------------------------------
+
+def claim_header(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Display header of each in-scope claim."""
+    return cv.claim_header(_scope(Tables(spark, base), as_of))
+
+
+def claim_kv_hashes(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """In-scope claims as key-value hashes."""
+    return cv.claim_kv_hashes(_scope(Tables(spark, base), as_of))
+
+
+def claim_kv_indexes(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Membership sets indexing the in-scope claims."""
+    return cv.claim_kv_indexes(_scope(Tables(spark, base), as_of))
+
+
+def request_text(spark: SparkSession, base: str) -> DataFrame:
+    """Text of each document request."""
+    t = Tables(spark, base)
+    return cv.request_text(t.event_line, t.claim_event)
+
+
+def claim_request_checklist(spark: SparkSession, base: str) -> DataFrame:
+    """Document checklist items built from request events with text."""
+    t = Tables(spark, base)
+    return cv.claim_request_checklist(cv.request_text(t.event_line, t.claim_event), _summary(t))
+
+
+def checklist_complete(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each claim's checklist has no pending document."""
+    return cv.checklist_complete(claim_request_checklist(spark, base))
+
+
+def claim_timeline_seed(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Initial timeline stages of in-scope claims without a stored timeline."""
+    return cv.claim_timeline_seed(_scope(Tables(spark, base), as_of))
+
+
+def claim_timeline_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Numbered, formatted result-stage entries of paid claims."""
+    return cv.claim_timeline_payments(effective_payments(spark, base))
