@@ -11,12 +11,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.plans import catalogue as cat
+from kestrel.plans import change_feed as cf
 from kestrel.plans import claim_views as cv
 from kestrel.plans import milestones as ms
 from kestrel.plans import scope as sc
 from kestrel.session import scratch_path
+from kestrel.sources import keysets as ks
 from kestrel.sources.stage import stage_table
 from kestrel.sources.tables import Tables
 
@@ -221,3 +224,127 @@ def claim_timeline_seed(spark: SparkSession, base: str, as_of=AS_OF) -> DataFram
 def claim_timeline_payments(spark: SparkSession, base: str) -> DataFrame:
     """Numbered, formatted result-stage entries of paid claims."""
     return cv.claim_timeline_payments(effective_payments(spark, base))
+
+
+# Change propagation ------------------------------------------------------------------
+
+def _catalogue_tables(t: Tables, manifest: cf.Manifest = cf.CATALOGUE) -> dict[str, DataFrame]:
+    return {name: t[name] for name in manifest.tables}
+
+
+def require_tables(spark: SparkSession, base: str, names) -> None:
+    """Fail when a source table is missing, instead of treating it as unchanged."""
+    from pyspark.errors import AnalysisException
+    for name in names:
+        try:
+            Tables(spark, base)[name].schema
+        except AnalysisException as exc:
+            raise FileNotFoundError(f"source table {name!r} is missing under {base}") from exc
+
+
+def changed_plans(spark: SparkSession, base: str, lo, hi, keys_path: str) -> DataFrame:
+    """Write the plan ids whose documents must be rebuilt for exports in ``(lo, hi]``
+    (replacing the previous key set; an empty typed set when nothing changed) and return
+    the written set."""
+    t = Tables(spark, base)
+    roots = cf.changed_roots(cf.CATALOGUE, _catalogue_tables(t), lo, hi)
+    ks.key_set_sink(roots, keys_path)
+    return ks.key_set_scan(spark, keys_path, ks.key_schema(cf.CATALOGUE.root_key))
+
+
+def changed_plans_window(spark: SparkSession, base: str, window=WINDOW) -> DataFrame:
+    """Plans to rebuild because a catalogue row at any depth changed in the window."""
+    return changed_plans(spark, base, window[0], window[1], scratch_path(spark, "changed_plans"))
+
+
+def plans_from_key_folder(spark: SparkSession, base: str, key_dir: str | None, out_path: str,
+                          manifest: cf.Manifest = cf.CATALOGUE) -> DataFrame:
+    """Plan ids reached from per-table changed-key files under ``key_dir/<table>`` (each
+    read with a declared one-column schema; missing or empty folders mean no change),
+    written as a gzip Parquet key set and returned."""
+    t = Tables(spark, base)
+    seeds = {}
+    for name, pk in manifest.tables.items():
+        path = f"{key_dir.rstrip('/')}/{name}" if key_dir else None
+        seeds[name] = ks.key_set_scan(spark, path, ks.key_schema(pk[0]))
+    roots = cf.roots_from_key_files(manifest, _catalogue_tables(t, manifest), seeds)
+    ks.key_set_sink(roots, out_path, compression="gzip")
+    return ks.key_set_scan(spark, out_path, ks.key_schema(manifest.root_key))
+
+
+def advance_watermark(spark: SparkSession, base: str, state_path: str, keys_path: str, upper,
+                      entity: str = "plan", default_bound=dt.datetime(2020, 9, 22)) -> DataFrame:
+    """Run the changed-plan job from the stored bound to ``upper``: write the key set,
+    then record ``upper`` as the new bound. A missing source table fails the run before
+    anything is written; a failed key write leaves the old bound. Returns the state."""
+    require_tables(spark, base, cf.CATALOGUE.tables)
+    marks = ks.read_marks(spark, state_path).filter(F.col("entity") == F.lit(entity)).collect()
+    bound = marks[0]["data_exportacao"] if marks else default_bound
+    changed_plans(spark, base, bound, upper, keys_path)
+    ks.append_mark(spark, state_path, entity, upper)
+    return ks.read_marks(spark, state_path)
+
+
+def watermark_advance(spark: SparkSession, base: str, upper=WINDOW[1]) -> DataFrame:
+    """The changed-plan job driven by a high-water-mark state table."""
+    state = scratch_path(spark, "watermark_state")
+    return advance_watermark(spark, base, state, scratch_path(spark, "changed_plans"), upper)
+
+
+def changed_claims(spark: SparkSession, base: str, lo, hi, keys_path: str) -> DataFrame:
+    """Write (replacing) and return the claims with event rows exported in ``(lo, hi]``."""
+    events = cf.change_window(Tables(spark, base).claim_event, lo, hi)
+    ks.key_set_sink(events.select("sinistro_id").distinct(), keys_path)
+    return ks.key_set_scan(spark, keys_path, ks.key_schema("sinistro_id"))
+
+
+def changed_claims_window(spark: SparkSession, base: str, window=WINDOW) -> DataFrame:
+    """Claims whose lifecycle documents must be rebuilt for exports in the window."""
+    return changed_claims(spark, base, window[0], window[1], scratch_path(spark, "changed_claims"))
+
+
+# Incremental lifecycle ---------------------------------------------------------------
+
+def milestones_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
+                   claims_subset: DataFrame | None = None) -> DataFrame:
+    """Milestones of the in-scope claims, optionally from another event table and only
+    for the claims in ``claims_subset`` (every input is semi-joined to it first; each
+    claim's milestones depend on that claim's rows only)."""
+    events = t.claim_event if events is None else events
+
+    def only(df: DataFrame) -> DataFrame:
+        return df if claims_subset is None else df.join(claims_subset, "sinistro_id", "left_semi")
+
+    scope = only(_scope(t, as_of))
+    parts = ms.milestone_parts(only(t.claim), only(events), only(t.claim_payment), only(t.claim_inspection))
+    return ms.claim_milestones(scope, parts)
+
+
+def refresh_milestones(spark: SparkSession, base: str, previous: DataFrame, changed: DataFrame,
+                       out_path: str, as_of=AS_OF) -> DataFrame:
+    """Keep the previous summary rows of unchanged claims and recompute the changed
+    claims on the full tables; written to ``out_path``, which must differ from the
+    folder ``previous`` is read from."""
+    t = Tables(spark, base)
+    keys = changed.select("sinistro_id").distinct()
+    kept = previous.join(keys, "sinistro_id", "left_anti")
+    fresh = milestones_for(t, as_of, claims_subset=keys)
+    return stage_table(kept.unionByName(fresh), out_path)
+
+
+def claim_lifecycle_incremental(spark: SparkSession, base: str, window=(WINDOW[0], None),
+                                as_of=AS_OF) -> DataFrame:
+    """Milestones refreshed only for claims touched by exports in the window: the
+    previous summary is the one built from events exported up to the window start.
+
+    The default window is open-ended, so every row exported after the previous summary
+    (including rows that arrive after the nominal end of the period) refreshes its claim
+    and the result equals a full rebuild."""
+    t = Tables(spark, base)
+    lo, hi = window
+    before = t.claim_event.filter(F.col("data_exportacao") <= sc.ts_literal(lo))
+    previous = stage_table(milestones_for(t, as_of, events=before), scratch_path(spark, "milestones_previous"))
+    keys_path = scratch_path(spark, "changed_claims")
+    changed_claims(spark, base, lo, hi, keys_path)
+    changed = ks.key_set_scan(spark, keys_path, ks.key_schema("sinistro_id"))
+    return refresh_milestones(spark, base, previous, changed, scratch_path(spark, "milestones"), as_of)
