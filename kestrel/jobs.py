@@ -19,9 +19,11 @@ from kestrel.plans import claim_views as cv
 from kestrel.plans import milestones as ms
 from kestrel.plans import scope as sc
 from kestrel.session import scratch_path
+from kestrel.streaming import milestones as sm
+from kestrel.sources import delimited, extract, lake
 from kestrel.sources import keysets as ks
 from kestrel.sources.stage import stage_table
-from kestrel.sources.tables import Tables
+from kestrel.sources.tables import Tables, table_path
 
 AS_OF = dt.datetime(2023, 1, 1)
 WINDOW = (dt.datetime(2022, 10, 1), dt.datetime(2023, 1, 1))
@@ -348,3 +350,69 @@ def claim_lifecycle_incremental(spark: SparkSession, base: str, window=(WINDOW[0
     changed_claims(spark, base, lo, hi, keys_path)
     changed = ks.key_set_scan(spark, keys_path, ks.key_schema("sinistro_id"))
     return refresh_milestones(spark, base, previous, changed, scratch_path(spark, "milestones"), as_of)
+
+
+# Landing, extracts and exports -------------------------------------------------------
+
+def lake_ingest(spark: SparkSession, base: str, table: str = "claim_event", db: str = "claims") -> DataFrame:
+    """Append the landed ``table`` batch to the lake (partitioned by export year and
+    month), register the lake table by name and log the batch as processed. Running it
+    again for the same batch appends nothing."""
+    root = scratch_path(spark, "lake")
+    log = f"{root}/_processed"
+    batch = table_path(base, table)
+    lake.ingest_batch(spark, batch, root, db, table, log)
+    lake.ingest_batch(spark, batch, root, db, table, log)
+    return lake.register_lake_table(spark, f"{db}_{table}", lake.lake_path(root, db, table))
+
+
+def table_extract(spark: SparkSession, base: str, window=(dt.datetime(2022, 1, 1), dt.datetime(2023, 1, 1)),
+                  op: str = "U", as_of=AS_OF, fmt: str = "parquet") -> DataFrame:
+    """Claims notified in ``[start, end)``, tagged as changes, written sorted by id."""
+    claims = Tables(spark, base).claim
+    cond = (F.col("dt_aviso_sinistro") >= sc.ts_literal(window[0])) & (F.col("dt_aviso_sinistro") < sc.ts_literal(window[1]))
+    path = scratch_path(spark, "extract") + "/claim"
+    extract.table_extract(claims, cond, op, as_of, ["sinistro_id"], path, fmt)
+    return spark.read.parquet(path)
+
+
+def delimited_export(spark: SparkSession, base: str) -> DataFrame:
+    """Request text lines exported as section-sign delimited text; returns the records."""
+    lines = Tables(spark, base).event_line
+    cols = ["evento_id", "seq_detalhe", "descricao"]
+    delimited.delimited_export(lines, cols, scratch_path(spark, "export") + "/event_line")
+    return delimited.delimited_records(lines, cols, keep=["evento_id", "seq_detalhe"])
+
+
+def normalize_types(spark: SparkSession, base: str, table: str = "claim_event") -> DataFrame:
+    """A landed batch with unsigned bytes widened and binary text decoded."""
+    return lake.normalize_types(Tables(spark, base)[table])
+
+
+# Streams -----------------------------------------------------------------------------
+
+def milestone_builder(spark: SparkSession, base: str, as_of=AS_OF):
+    """``build(events, claims)`` for :func:`kestrel.streaming.milestones.maintain_summaries`:
+    milestones of in-scope ``claims`` (all when None) from ``events`` and the static tables."""
+    t = Tables(spark, base)
+
+    def build(events: DataFrame, claims: DataFrame | None) -> DataFrame:
+        return milestones_for(t, as_of, events=events, claims_subset=claims)
+    return build
+
+
+def run_milestone_stream(spark: SparkSession, base: str, landing_dir: str, state_dir: str,
+                         checkpoint: str, as_of=AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume newly landed claim-event files and return the current summaries."""
+    schema = Tables(spark, base).claim_event.schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    sm.maintain_summaries(spark, reader.parquet(landing_dir), state_dir, checkpoint,
+                          milestone_builder(spark, base, as_of), schema)
+    out_schema = ms_schema(spark, base, as_of)
+    return sm.current_versions(spark, f"{state_dir}/summary", out_schema)
+
+
+def ms_schema(spark: SparkSession, base: str, as_of=AS_OF):
+    return milestones_for(Tables(spark, base), as_of).schema
