@@ -6,6 +6,10 @@ range-partitioned on (key, order), which splits a hot key over many partitions.
 partition numbers its own rows, a small table of per-(partition, key) counts gives
 each partition's starting offset (at most one row per partition and key), and the sum
 is the global number. Equal (key, order) values always land in the same partition.
+
+The locally numbered rows are checkpointed (to ``spark.checkpoint.dir``) before the
+offsets are derived: range bounds are sampled per evaluation, so both uses must read
+one materialised assignment of rows to partitions.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import scratch_root
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -34,6 +40,8 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     local = ranged.withColumn("_part", F.spark_partition_id())
     local = local.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order_cols)))
+    scratch_root(df.sparkSession)
+    local = local.checkpoint(eager=True)
     counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
