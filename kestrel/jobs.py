@@ -18,10 +18,11 @@ from kestrel.plans import change_feed as cf
 from kestrel.plans import claim_views as cv
 from kestrel.plans import milestones as ms
 from kestrel.plans import scope as sc
-from kestrel.session import scratch_path
+from kestrel.session import local_path, scratch_path
 from kestrel.streaming import milestones as sm
 from kestrel.sources import delimited, extract, lake
 from kestrel.sources import keysets as ks
+from kestrel.sources import kv
 from kestrel.sources.stage import stage_table
 from kestrel.sources.tables import Tables, table_path
 
@@ -416,3 +417,35 @@ def run_milestone_stream(spark: SparkSession, base: str, landing_dir: str, state
 
 def ms_schema(spark: SparkSession, base: str, as_of=AS_OF):
     return milestones_for(Tables(spark, base), as_of).schema
+
+
+# Key-value publishing ----------------------------------------------------------------
+
+def _mutation_log(spark: SparkSession, name: str) -> str:
+    return local_path(scratch_path(spark, name))
+
+
+def plan_kv_documents(spark: SparkSession, base: str, batch_size: int = kv.BATCH_SIZE) -> DataFrame:
+    """Plan documents as ``plan-<id>`` -> JSON (the lowest-id top plan also under
+    ``plan-top``), published in transactions of ``batch_size``; returns what was
+    published."""
+    docs = cat.plan_kv_documents(plan_documents_flat(spark, base))
+    folder = _mutation_log(spark, "plan_kv")
+    kv.publish(kv.as_mutations(docs, "SET", value="kv_value"), kv.file_log_factory(folder), batch_size)
+    return kv.read_mutation_log(spark, folder).select("kv_key", F.col("value").alias("kv_value"))
+
+
+def claim_mutations(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Hash fields and index-set memberships of the in-scope claims as mutations."""
+    scope = _scope(Tables(spark, base), as_of)
+    hashes = kv.as_mutations(cv.claim_kv_hashes(scope), "HSET", field="field", value="value")
+    sets = kv.as_mutations(cv.claim_kv_indexes(scope), "SADD", value="member", seq=1)
+    return hashes.unionByName(sets)
+
+
+def kv_publish(spark: SparkSession, base: str, batch_size: int = kv.BATCH_SIZE) -> DataFrame:
+    """Publish the claim hashes and index sets in ordered transactions; returns the
+    recorded mutations with their transaction."""
+    folder = _mutation_log(spark, "claim_kv")
+    kv.publish(claim_mutations(spark, base), kv.file_log_factory(folder), batch_size)
+    return kv.read_mutation_log(spark, folder)
