@@ -100,6 +100,13 @@ def claims_valid_at(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
 
 # Claims: milestones ------------------------------------------------------------------
 
+def _stager(spark: SparkSession, name: str):
+    """Materialise an intermediate table once, under the shared scratch folder."""
+    def stage(df: DataFrame) -> DataFrame:
+        return stage_table(df, scratch_path(spark, name))
+    return stage
+
+
 def _summary(t: Tables) -> DataFrame:
     return ms.event_summary(t.claim_event)
 
@@ -181,7 +188,8 @@ def claim_milestones(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """One milestone summary row per in-scope claim."""
     t = Tables(spark, base)
     scope = stage_table(_scope(t, as_of), scratch_path(spark, "claim_scope"))
-    parts = ms.milestone_parts(t.claim, t.claim_event, t.claim_payment, t.claim_inspection)
+    parts = ms.milestone_parts(t.claim, t.claim_event, t.claim_payment, t.claim_inspection,
+                               stage=_stager(spark, "event_summary"))
     return ms.claim_milestones(scope, parts)
 
 
@@ -319,7 +327,8 @@ def milestones_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
         return df if claims_subset is None else df.join(claims_subset, "sinistro_id", "left_semi")
 
     scope = only(_scope(t, as_of))
-    parts = ms.milestone_parts(only(t.claim), only(events), only(t.claim_payment), only(t.claim_inspection))
+    parts = ms.milestone_parts(only(t.claim), only(events), only(t.claim_payment), only(t.claim_inspection),
+                               stage=_stager(t.spark, "event_summary"))
     return ms.claim_milestones(scope, parts)
 
 

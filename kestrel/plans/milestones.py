@@ -5,7 +5,7 @@ disagree with ``dt_evento``, and some rows are exported twice. Every milestone h
 built from
 
 1. one aggregate per claim over the event log (:func:`event_summary`) whose values do
-   not change when a row is repeated (min, max, max-by-struct, count of distinct ids);
+   not change when a row is repeated (min, max, min-by/max-by, count of distinct ids);
 2. one pass joining the fulfilment events to per-claim thresholds ("first documents
    received after the first notice", "first fulfilment after the last request");
 3. small per-claim joins between these summaries, inspections and payments.
@@ -17,6 +17,7 @@ per-claim table on one side; adaptive execution splits a skewed event partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,17 +57,24 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def event_summary(events: DataFrame, codes: EventCodes = CODES) -> DataFrame:
-    """One row per claim with every per-claim fact the milestones need."""
+    """One row per claim with every per-claim fact the milestones need. Only min, max,
+    min_by/max_by on fixed-width values and one distinct count are used, so the
+    aggregate runs hash-based and combines map-side."""
     eid = F.col("evento_id")
     day = day_of("dt_evento")
+    notice_id = _when(codes.notice, eid)
+    reanalysis_id = _when(codes.reanalysis, eid)
+    denial_id = _when(codes.denial, eid)
     return events.groupBy("sinistro_id").agg(
-        F.min(_when(codes.notice, F.struct(eid.alias("evento_id"), F.col("dt_evento")))).alias("first_notice"),
-        F.count_distinct(_when(codes.notice, eid)).alias("notices"),
+        F.min(notice_id).alias("first_notice_id"),
+        F.min_by(F.col("dt_evento"), notice_id).alias("first_notice_ts"),
+        F.count_distinct(notice_id).alias("notices"),
         F.max(_when(codes.notice, day)).alias("last_notice_day"),
-        F.max(_when(codes.reanalysis, F.struct(eid.alias("evento_id"), day.alias("day")))).alias("last_reanalysis"),
+        F.max_by(day, reanalysis_id).alias("last_reanalysis_day"),
         F.max(_when(codes.reopening, eid)).alias("last_reopen_id"),
         F.max(_when(codes.reopening, day)).alias("last_reopen_day"),
-        F.max(_when(codes.denial, F.struct(eid.alias("evento_id"), F.col("dt_evento")))).alias("last_denial"),
+        F.max(denial_id).alias("last_denial_id"),
+        F.max_by(F.col("dt_evento"), denial_id).alias("last_denial_ts"),
         F.max(_when(codes.request, eid)).alias("last_request_id"),
         F.max(_when(codes.reopening + codes.request, eid)).alias("last_block_id"),
         F.max(_when(codes.received, eid)).alias("last_received_id"),
@@ -76,9 +84,8 @@ def event_summary(events: DataFrame, codes: EventCodes = CODES) -> DataFrame:
 
 def first_notice(summary: DataFrame) -> DataFrame:
     """The notice with the smallest evento_id of each claim."""
-    return summary.filter(F.col("first_notice").isNotNull()).select(
-        "sinistro_id", F.col("first_notice.evento_id").alias("evento_id"),
-        F.col("first_notice.dt_evento").alias("dt_evento"))
+    return summary.filter(F.col("first_notice_id").isNotNull()).select(
+        "sinistro_id", F.col("first_notice_id").alias("evento_id"), F.col("first_notice_ts").alias("dt_evento"))
 
 
 def repeated_notices(summary: DataFrame) -> DataFrame:
@@ -89,7 +96,7 @@ def repeated_notices(summary: DataFrame) -> DataFrame:
 def claim_reopened(summary: DataFrame) -> DataFrame:
     """Latest reopening day: the last re-analysis (by sequence), or the latest notice day
     when the claim has two or more notices; the later of the two."""
-    a = F.col("last_reanalysis.day")
+    a = F.col("last_reanalysis_day")
     b = F.when(F.col("notices") >= 2, F.col("last_notice_day"))
     return summary.select("sinistro_id", F.greatest(a, b).alias("data_evento")).filter(
         F.col("data_evento").isNotNull())
@@ -97,10 +104,10 @@ def claim_reopened(summary: DataFrame) -> DataFrame:
 
 def claim_denied(summary: DataFrame) -> DataFrame:
     """Last denial (by sequence) that still stands: no notice or re-analysis after it."""
-    d = F.col("last_denial")
-    stands = d.isNotNull() & (F.col("last_reopen_id").isNull() | (F.col("last_reopen_id") < d["evento_id"]))
+    d = F.col("last_denial_id")
+    stands = d.isNotNull() & (F.col("last_reopen_id").isNull() | (F.col("last_reopen_id") < d))
     return summary.filter(stands).select(
-        "sinistro_id", d["evento_id"].alias("evento_id"), day_of(d["dt_evento"]).alias("data_evento"))
+        "sinistro_id", d.alias("evento_id"), day_of("last_denial_ts").alias("data_evento"))
 
 
 def fulfilment_days(events: DataFrame, summary: DataFrame, codes: EventCodes = CODES) -> DataFrame:
@@ -112,7 +119,7 @@ def fulfilment_days(events: DataFrame, summary: DataFrame, codes: EventCodes = C
     one, "the latest of each request's first fulfilment" equals "the first fulfilment
     after the last request", so one threshold per claim suffices.
     """
-    n = F.col("first_notice.evento_id")
+    n = F.col("first_notice_id")
     thresholds = summary.select(
         "sinistro_id",
         F.when(n.isNotNull() & (F.col("last_block_id") <= n) & (F.col("last_received_id") > n), n).alias("t_receipt"),
@@ -202,8 +209,8 @@ def inspection_waived(insp: DataFrame, pay_summary: DataFrame, denied: DataFrame
     """Pending latest inspection overtaken by an effective payment (request at or before
     the payment day, midnight) or by a standing denial (request at or before the denial
     event's full time)."""
-    d = summary.filter(F.col("last_denial").isNotNull()).select(
-        "sinistro_id", F.col("last_denial.dt_evento").alias("denial_ts"))
+    d = summary.filter(F.col("last_denial_id").isNotNull()).select(
+        "sinistro_id", F.col("last_denial_ts").alias("denial_ts"))
     stand = denied.select("sinistro_id", F.col("data_evento").alias("denial_day")).join(d, "sinistro_id")
     j = (insp.filter(F.col("pending"))
              .join(pay_summary.select("sinistro_id", "last_paid"), "sinistro_id", "left")
@@ -270,11 +277,12 @@ class MilestoneParts:
 
 def milestone_parts(claims: DataFrame, events: DataFrame, payments: DataFrame,
                     inspections: DataFrame, codes: EventCodes = CODES,
-                    persist_summary: bool = True) -> MilestoneParts:
-    """Build every milestone table from one per-claim event summary (persisted once)."""
+                    stage: Callable[[DataFrame], DataFrame] | None = None) -> MilestoneParts:
+    """Build every milestone table from one per-claim event summary. ``stage``
+    materialises the summary once (for example :func:`kestrel.sources.stage.stage_table`
+    on shared storage); without it the summary is cached."""
     summary = event_summary(events, codes)
-    if persist_summary:
-        summary = summary.persist()
+    summary = stage(summary) if stage is not None else summary.persist()
     fulfil = fulfilment_days(events, summary, codes)
     insp = inspection_summary(inspections)
     denied = claim_denied(summary)
