@@ -18,6 +18,7 @@ from kestrel.plans import change_feed as cf
 from kestrel.plans import claim_views as cv
 from kestrel.plans import milestones as ms
 from kestrel.plans import scope as sc
+from kestrel.plans import timeline as tl
 from kestrel.session import local_path, scratch_path
 from kestrel.streaming import milestones as sm
 from kestrel.sources import delimited, extract, lake
@@ -411,21 +412,33 @@ def milestone_builder(spark: SparkSession, base: str, as_of=AS_OF):
     return build
 
 
-def run_milestone_stream(spark: SparkSession, base: str, landing_dir: str, state_dir: str,
-                         checkpoint: str, as_of=AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume newly landed claim-event files and return the current summaries."""
+def run_claim_stream(spark: SparkSession, base: str, landing_dir: str, state_dir: str, checkpoint: str,
+                     build, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume newly landed claim-event files, rebuilding ``build(events, claims)`` for
+    the claims each batch touches; returns the current row of every claim."""
     schema = Tables(spark, base).claim_event.schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    sm.maintain_summaries(spark, reader.parquet(landing_dir), state_dir, checkpoint,
-                          milestone_builder(spark, base, as_of), schema)
-    out_schema = ms_schema(spark, base, as_of)
-    return sm.current_versions(spark, f"{state_dir}/summary", out_schema)
+    sm.maintain_summaries(spark, reader.parquet(landing_dir), state_dir, checkpoint, build, schema)
+    return sm.current_versions(spark, f"{state_dir}/summary")
+
 
+def run_milestone_stream(spark: SparkSession, base: str, landing_dir: str, state_dir: str,
+                         checkpoint: str, as_of=AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Milestone summaries kept current from landed claim-event files."""
+    return run_claim_stream(spark, base, landing_dir, state_dir, checkpoint,
+                            milestone_builder(spark, base, as_of), max_files_per_trigger)
 
-def ms_schema(spark: SparkSession, base: str, as_of=AS_OF):
-    return milestones_for(Tables(spark, base), as_of).schema
+
+def run_timeline_stream(spark: SparkSession, base: str, landing_dir: str, state_dir: str,
+                        checkpoint: str, as_of=AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Claim timelines kept current from landed claim-event files."""
+    t = Tables(spark, base)
+
+    def build(events: DataFrame, claims: DataFrame | None) -> DataFrame:
+        return timelines_for(t, as_of, events=events, claims_subset=claims)
+    return run_claim_stream(spark, base, landing_dir, state_dir, checkpoint, build, max_files_per_trigger)
 
 
 # Key-value publishing ----------------------------------------------------------------
@@ -458,3 +471,30 @@ def kv_publish(spark: SparkSession, base: str, batch_size: int = kv.BATCH_SIZE)
     folder = _mutation_log(spark, "claim_kv")
     kv.publish(claim_mutations(spark, base), kv.file_log_factory(folder), batch_size)
     return kv.read_mutation_log(spark, folder)
+
+
+# Timelines ---------------------------------------------------------------------------
+
+def timelines_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
+                  claims_subset: DataFrame | None = None) -> DataFrame:
+    """Timelines of the in-scope claims (optionally from another event table and only
+    for ``claims_subset``), from their milestones, request checklist and payments."""
+    events = t.claim_event if events is None else events
+
+    def only(df: DataFrame) -> DataFrame:
+        return df if claims_subset is None else df.join(claims_subset, "sinistro_id", "left_semi")
+
+    scope = only(_scope(t, as_of))
+    ev = only(events)
+    parts = ms.milestone_parts(only(t.claim), ev, only(t.claim_payment), only(t.claim_inspection),
+                               stage=_stager(t.spark, "event_summary"))
+    milestones = ms.claim_milestones(scope, parts)
+    checklist = cv.checklist_complete(cv.claim_request_checklist(cv.request_text(t.event_line, ev), parts.summary))
+    payments = cv.numbered_payments(parts.effective)
+    return tl.claim_timeline(scope, milestones, checklist, parts.closed, payments,
+                             stage=_stager(t.spark, "timeline_state"))
+
+
+def claim_timeline(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Each in-scope claim's staged timeline document."""
+    return timelines_for(Tables(spark, base), as_of)

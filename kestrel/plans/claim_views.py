@@ -133,11 +133,17 @@ def claim_timeline_seed(scope: DataFrame, existing: DataFrame | None = None,
          .otherwise(F.lit(1)).alias("detalhes"))
 
 
-def claim_timeline_payments(effective: DataFrame) -> DataFrame:
-    """Result-stage entries: one per effective payment, numbered from 1 per claim by
-    payment day, event and settlement; day, month label and amount text."""
+def numbered_payments(effective: DataFrame) -> DataFrame:
+    """Effective payments numbered from 1 per claim by payment day, event and
+    settlement, with the amount as display text."""
     numbered = number_within(effective, ["sinistro_id"], ["data_efetivacao", "evento_id", "acerto_id"],
                              name="indice", start=1)
-    return numbered.select(
+    return numbered.withColumn("valor_texto", money_text("val_pago"))
+
+
+def claim_timeline_payments(effective: DataFrame) -> DataFrame:
+    """Result-stage entries: one per effective payment with its number, day, month label
+    and amount text."""
+    return numbered_payments(effective).select(
         "sinistro_id", "indice", F.dayofmonth("data_efetivacao").alias("dia"),
-        month_label("data_efetivacao").alias("mes_ano"), money_text("val_pago").alias("valor_texto"))
+        month_label("data_efetivacao").alias("mes_ano"), "valor_texto")

@@ -22,16 +22,20 @@ def parquet_scan(spark: SparkSession, *paths: str, merge_schema: bool = False) -
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, base).claim_event`` reads ``claim_event.parquet``."""
+    """Accessor: ``Tables(spark, base).claim_event`` reads ``claim_event.parquet`` once
+    (the file listing and footer schema are resolved on first use and reused)."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.base, name)
+        return self._frames[name]

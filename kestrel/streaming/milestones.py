@@ -1,4 +1,5 @@
-"""Milestone summaries kept current from the claim event log read as a stream.
+"""Per-claim summaries (milestones, timelines) kept current from the claim event log
+read as a stream.
 
 Each micro-batch (``foreachBatch``):
 
@@ -36,12 +37,12 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def current_versions(spark: SparkSession, summary_dir: str, schema: T.StructType,
-                     key: str = "sinistro_id") -> DataFrame:
-    """Per key, the row written by the highest batch id."""
-    versions = key_set_scan(spark, summary_dir, _with_batch(schema))
-    payload = [c for c in schema.fieldNames() if c not in (key, "batch_id")]
-    best = versions.groupBy(key).agg(F.max(F.struct("batch_id", *payload)).alias("_v"))
+def current_versions(spark: SparkSession, summary_dir: str, key: str = "sinistro_id") -> DataFrame:
+    """Per key, the row written by the highest batch id (the schema is that of the
+    written summary versions)."""
+    versions = spark.read.parquet(summary_dir)
+    payload = [c for c in versions.columns if c not in (key, "batch_id")]
+    best = versions.groupBy(key).agg(F.max_by(F.struct(*payload), F.col("batch_id")).alias("_v"))
     return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in payload])
 
 
