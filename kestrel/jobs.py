@@ -18,6 +18,7 @@ from kestrel.plans import change_feed as cf
 from kestrel.plans import claim_views as cv
 from kestrel.plans import milestones as ms
 from kestrel.plans import scope as sc
+from kestrel.plans import stored_state as st
 from kestrel.plans import timeline as tl
 from kestrel.session import local_path, scratch_path
 from kestrel.streaming import milestones as sm
@@ -498,3 +499,65 @@ def timelines_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
 def claim_timeline(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Each in-scope claim's staged timeline document."""
     return timelines_for(Tables(spark, base), as_of)
+
+
+# Stored state ------------------------------------------------------------------------
+
+def case_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each claim's event history with event names, indexed from 0 by sequence."""
+    return st.case_history(Tables(spark, base).claim_event)
+
+
+def claim_kv_children(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """History child hashes of the in-scope claims and the indexed list fields on each
+    claim hash."""
+    t = Tables(spark, base)
+    history = st.case_history(t.claim_event.join(_scope(t, as_of).select("sinistro_id"), "sinistro_id", "left_semi"))
+    return st.kv_children(history, "claim", "sinistro_id", "historico")
+
+
+def checklist_merge(spark: SparkSession, base: str, previous_bound=WINDOW[0]) -> DataFrame:
+    """The checklist stored by the run at ``previous_bound`` (events exported up to it)
+    merged with the checklist built from all events."""
+    t = Tables(spark, base)
+    before = t.claim_event.filter(F.col("data_exportacao") <= sc.ts_literal(previous_bound))
+    stored = cv.claim_request_checklist(cv.request_text(t.event_line, before), ms.event_summary(before))
+    incoming = claim_request_checklist(spark, base)
+    return st.merge_checklists(stored, incoming)
+
+
+def _milestone_fields(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    m = milestones_for(Tables(spark, base), as_of).drop("categoria")
+    return cv.kv_hashes(m, "claim", "sinistro_id").withColumn("seq", F.lit(1).cast("long"))
+
+
+def kv_patch(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Stored claim hashes patched with the milestone fields of the latest run."""
+    stored = claim_kv_hashes(spark, base, as_of)
+    return st.patch_hashes(stored, _milestone_fields(spark, base, as_of))
+
+
+def kv_state_lookup(spark: SparkSession, base: str, previous_as_of=WINDOW[0], as_of=AS_OF) -> DataFrame:
+    """For each claim in scope now: whether the previous run stored a hash for it, and
+    the stored status, protocol and requester."""
+    t = Tables(spark, base)
+    stored = cv.claim_kv_hashes(_scope(t, previous_as_of))
+    return st.lookup_state(_scope(t, as_of), stored, "claim:", "sinistro_id",
+                           ["situacao", "nr_ptc_aviso", "requester"])
+
+
+def timeline_detail_upsert(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Seeded timeline details upserted with every detail the milestone passes emit."""
+    t = Tables(spark, base)
+    scope = _scope(t, as_of)
+    parts = ms.milestone_parts(t.claim, t.claim_event, t.claim_payment, t.claim_inspection,
+                               stage=_stager(spark, "event_summary"))
+    checklist = cv.checklist_complete(cv.claim_request_checklist(cv.request_text(t.event_line, t.claim_event),
+                                                                 parts.summary))
+    state = tl.timeline_state(scope, ms.claim_milestones(scope, parts), checklist, parts.closed)
+    details = tl.timeline_details(state, cv.numbered_payments(parts.effective).join(scope.select("sinistro_id"),
+                                                                                     "sinistro_id", "left_semi"))
+    updates = details.filter(F.col("pass") > 0).select(
+        "sinistro_id", "etapa", "mes_ano", "nome", "id", F.dayofmonth("data").alias("dia"), "descricao",
+        F.col("pass").cast("long").alias("seq"))
+    return st.upsert_details(tl.seed_details(scope), updates)

@@ -147,6 +147,44 @@ def _layout(spark) -> DataFrame:
     return spark.createDataFrame(rows, "categoria string, numero int, etapa string")
 
 
+def timeline_state(scope: DataFrame, milestones: DataFrame, checklist: DataFrame,
+                   closed: DataFrame) -> DataFrame:
+    """One row per in-scope claim with its milestones, checklist outcome and closing
+    count, folded through the passes."""
+    state = (scope.select("sinistro_id", "categoria", "nr_ptc_aviso", "dt_aviso_sinistro")
+             .join(milestones.drop("categoria"), "sinistro_id", "left")
+             .join(checklist.select("sinistro_id", F.col("complete").alias("checklist_complete")), "sinistro_id", "left")
+             .join(closed.select("sinistro_id", F.col("quantidade").alias("closed_count")), "sinistro_id", "left")
+             .withColumn("rural", F.col("categoria") == F.lit("RURAL")))
+    return fold_statuses(state)
+
+
+def seed_details(scope: DataFrame) -> DataFrame:
+    """Details of a new timeline: the notice stage's details and one placeholder in every
+    other stage of the claim's layout (month and name blank, id 0; the analysis
+    placeholder carries its own name and text)."""
+    notice = timeline_details(
+        fold_statuses(scope.select("sinistro_id", "categoria", "nr_ptc_aviso", "dt_aviso_sinistro",
+                                   *[F.lit(None).cast("date").alias(c) for c in
+                                     ("reopened", "requested", "completed", "waived", "in_analysis", "denied",
+                                      "first_paid", "closed")],
+                                   F.lit(None).cast("boolean").alias("checklist_complete"),
+                                   F.lit(None).cast("long").alias("closed_count"),
+                                   (F.col("categoria") == F.lit("RURAL")).alias("rural"))),
+        scope.sparkSession.createDataFrame([], "sinistro_id long, indice int, data_efetivacao date, valor_texto string"))
+    stages = scope.select("sinistro_id", "categoria").join(F.broadcast(_layout(scope.sparkSession)), "categoria")
+    analysis = F.col("etapa") == ANALYSIS
+    blanks = stages.filter(F.col("etapa") != NOTICE).select(
+        "sinistro_id", "etapa", F.lit("").alias("mes_ano"),
+        F.when(analysis, F.lit(ANALYSIS_PLACEHOLDER[0])).otherwise(F.lit("")).alias("nome"),
+        F.lit(0).alias("id"), F.lit(0).alias("dia"),
+        F.when(analysis, F.lit(ANALYSIS_PLACEHOLDER[1])).otherwise(F.lit("")).alias("descricao"),
+        F.lit(0).cast("long").alias("seq"))
+    firsts = notice.select("sinistro_id", "etapa", "mes_ano", "nome", "id", F.dayofmonth("data").alias("dia"),
+                           "descricao", F.lit(0).cast("long").alias("seq"))
+    return firsts.unionByName(blanks)
+
+
 def claim_timeline(scope: DataFrame, milestones: DataFrame, checklist: DataFrame,
                    closed: DataFrame, payments: DataFrame,
                    stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -154,12 +192,7 @@ def claim_timeline(scope: DataFrame, milestones: DataFrame, checklist: DataFrame
     monthly detail groups, in display order) and ``documento`` (its JSON). ``stage``
     materialises the folded one-row-per-claim state, which the details and statuses
     both read."""
-    state = (scope.select("sinistro_id", "categoria", "nr_ptc_aviso", "dt_aviso_sinistro")
-             .join(milestones.drop("categoria"), "sinistro_id", "left")
-             .join(checklist.select("sinistro_id", F.col("complete").alias("checklist_complete")), "sinistro_id", "left")
-             .join(closed.select("sinistro_id", F.col("quantidade").alias("closed_count")), "sinistro_id", "left")
-             .withColumn("rural", F.col("categoria") == F.lit("RURAL")))
-    state = fold_statuses(state)
+    state = timeline_state(scope, milestones, checklist, closed)
     if stage is not None:
         state = stage(state)
     details = timeline_details(state, payments.join(scope.select("sinistro_id"), "sinistro_id", "left_semi"))
