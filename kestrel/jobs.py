@@ -561,3 +561,9 @@ def timeline_detail_upsert(spark: SparkSession, base: str, as_of=AS_OF) -> DataF
         "sinistro_id", "etapa", "mes_ano", "nome", "id", F.dayofmonth("data").alias("dia"), "descricao",
         F.col("pass").cast("long").alias("seq"))
     return st.upsert_details(tl.seed_details(scope), updates)
+
+
+def plan_documents_categorised(spark: SparkSession, base: str) -> DataFrame:
+    """Plan documents with services grouped by category (plan matched on id and start)."""
+    t = Tables(spark, base)
+    return cat.plan_documents_categorised(t.plan, t.plan_service, t.service, t.question, t.answer)

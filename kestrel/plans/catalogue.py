@@ -133,26 +133,14 @@ PLAN_DOC = T.StructType([
 ])
 
 
-def plan_documents_flat(plan: DataFrame, plan_service: DataFrame, service: DataFrame,
-                        question: DataFrame, answer: DataFrame,
-                        load_tag: str | None = None) -> DataFrame:
-    """One document per current plan: plan -> services -> questions -> answers.
-
-    Every level uses the newest version of its rows. Children are nested bottom-up and
-    joined to their parent once per level, so a popular service's questionnaire is built
-    once and shared by all the plans offering it. Arrays are sorted by explicit keys; a
-    parent without children gets a null array. ``load_tag`` keeps only plans whose
-    ``usuario`` matches that SQL ``LIKE`` pattern. Plan services of every start date are
-    attached to the plan id (flat catalogue).
-    """
+def _offered_services(plan_service: DataFrame, service: DataFrame, question: DataFrame,
+                      answer: DataFrame) -> DataFrame:
+    """Current plan-service rows joined to their service's document fields (service
+    master, questionnaire and answers nested bottom-up). A popular service's subtree is
+    built once and shared by every plan offering it."""
     answers = latest_version(answer, ANSWER_KEY)
     questions = latest_version(question, QUESTION_KEY)
     services = latest_version(service, SERVICE_KEY)
-    plan_services = current_plan_services(plan_service)
-    plans = current_plans(plan)
-    if load_tag is not None:
-        plans = plans.filter(F.col("usuario").like(load_tag))
-
     answer_lists = nest_children(
         answers, ["pergunta_id"],
         {"respostaId": "resposta_id",
@@ -164,7 +152,6 @@ def plan_documents_flat(plan: DataFrame, plan_service: DataFrame, service: DataF
          "campoReferencia": "campo_referencia",
          "dadosFonteExterna": flag_to_bool("dados_fonte_externa")},
         order=["ordem", "resposta_id"], name="respostas")
-
     question_rows = questions.join(answer_lists, on="pergunta_id", how="left")
     question_lists = nest_children(
         question_rows, ["servico_id"],
@@ -176,37 +163,99 @@ def plan_documents_flat(plan: DataFrame, plan_service: DataFrame, service: DataF
          "tipoPergunta": "tp_pergunta_id",
          "respostas": "respostas"},
         order=["pergunta_id"], name="questionario")
-
     service_docs = (services.join(question_lists, on="servico_id", how="left")
                     .select("servico_id", "codigo_ama", "txt_servico", F.col("descricao").alias("descricao_servico"),
                             "questionario"))
-    offered = plan_services.join(service_docs, on="servico_id", how="inner")
-    service_lists = nest_children(
-        offered, ["plano_assistencia_id"],
-        {"servicoId": "servico_id",
-         "codigoParceiro": null_default("codigo_ama", ""),
-         "nomeServico": null_default("txt_servico", ""),
-         "descricaoServico": null_default("descricao_servico", ""),
-         "franquiaValorMonetario": null_default(F.col("limite_monetario").cast("double"), 0.0),
-         "franquiaQuantidade": null_default("limite_quantidade", 0),
-         "limiteAcionamentos": null_default("quantidade_servico", 0),
-         "tipoFranquiaServico": null_default("tipo_limite_franquia", "S"),
-         "prioritario": flag_to_bool("prioritario"),
-         "ordem": null_default("ordem", 100),
-         "diasAcionamento": null_default("dias_acionamento", 0),
-         "itensNaoInclusos": F.lit(None).cast(T.ArrayType(T.StringType())),
-         "questionario": "questionario"},
-        order=["ordem", "servico_id", "dt_inicio_vigencia"], name="servicos")
-
-    docs = plans.join(service_lists, on="plano_assistencia_id", how="left").select(
-        F.col("plano_assistencia_id").alias("planoId"),
-        null_default("nome_plano", "").alias("nome"),
-        null_default(F.col("num_contrato").try_cast("bigint"), 0).cast("bigint").alias("numeroContrato"),
-        flag_to_bool("plano_referencia").alias("planoReferencia"),
+    return current_plan_services(plan_service).join(service_docs, on="servico_id", how="inner")
+
+
+def _service_fields() -> dict:
+    """Service document fields with their display defaults."""
+    return {
+        "servicoId": "servico_id",
+        "codigoParceiro": null_default("codigo_ama", ""),
+        "nomeServico": null_default("txt_servico", ""),
+        "descricaoServico": null_default("descricao_servico", ""),
+        "franquiaValorMonetario": null_default(F.col("limite_monetario").cast("double"), 0.0),
+        "franquiaQuantidade": null_default("limite_quantidade", 0),
+        "limiteAcionamentos": null_default("quantidade_servico", 0),
+        "tipoFranquiaServico": null_default("tipo_limite_franquia", "S"),
+        "prioritario": flag_to_bool("prioritario"),
+        "ordem": null_default("ordem", 100),
+        "diasAcionamento": null_default("dias_acionamento", 0),
+        "itensNaoInclusos": F.lit(None).cast(T.ArrayType(T.StringType())),
+        "questionario": "questionario",
+    }
+
+
+SERVICE_ORDER = ["ordem", "servico_id", "dt_inicio_vigencia"]
+
+
+def _plan_header(plans: DataFrame) -> list:
+    return [F.col("plano_assistencia_id").alias("planoId"),
+            null_default("nome_plano", "").alias("nome"),
+            null_default(F.col("num_contrato").try_cast("bigint"), 0).cast("bigint").alias("numeroContrato"),
+            flag_to_bool("plano_referencia").alias("planoReferencia")]
+
+
+def plan_documents_flat(plan: DataFrame, plan_service: DataFrame, service: DataFrame,
+                        question: DataFrame, answer: DataFrame,
+                        load_tag: str | None = None) -> DataFrame:
+    """One document per current plan: plan -> services -> questions -> answers.
+
+    Every level uses the newest version of its rows. Children are nested bottom-up and
+    joined to their parent once per level. Arrays are sorted by explicit keys; a parent
+    without children gets a null array. ``load_tag`` keeps only plans whose ``usuario``
+    matches that SQL ``LIKE`` pattern. Plan services of every start date are attached to
+    the plan id (flat catalogue).
+    """
+    plans = current_plans(plan)
+    if load_tag is not None:
+        plans = plans.filter(F.col("usuario").like(load_tag))
+    offered = _offered_services(plan_service, service, question, answer)
+    service_lists = nest_children(offered, ["plano_assistencia_id"], _service_fields(), order=SERVICE_ORDER,
+                                  name="servicos")
+    return plans.join(service_lists, on="plano_assistencia_id", how="left").select(
+        *_plan_header(plans),
         F.lit(None).cast(T.ArrayType(CATEGORY_DOC)).alias("categorias"),
         F.col("servicos").cast(T.ArrayType(SERVICE_DOC)).alias("servicos"),
     )
-    return docs
+
+
+def plan_documents_categorised(plan: DataFrame, plan_service: DataFrame, service: DataFrame,
+                               question: DataFrame, answer: DataFrame,
+                               categories: DataFrame | None = None) -> DataFrame:
+    """One document per current plan with its services grouped by category.
+
+    Services are matched to the plan on id **and** start date; services whose category
+    is unknown (null, or absent from ``categories`` when given) are dropped, and so are
+    plans left without any category. ``categories`` (categoria_servico_id, nome) names
+    the groups; without it the group is named by its id.
+    """
+    plans = current_plans(plan)
+    offered = _offered_services(plan_service, service, question, answer).filter(
+        F.col("categoria_servico_id").isNotNull())
+    if categories is not None:
+        offered = offered.join(categories.select("categoria_servico_id", F.col("nome").alias("categoria_nome")),
+                               "categoria_servico_id", "inner")
+    else:
+        offered = offered.withColumn("categoria_nome", F.col("categoria_servico_id").cast("string"))
+    per_category = nest_children(offered, ["plano_assistencia_id", "dt_inicio_vigencia", "categoria_servico_id",
+                                           "categoria_nome"], _service_fields(), order=SERVICE_ORDER, name="servicos")
+    category_lists = nest_children(
+        per_category, ["plano_assistencia_id", "dt_inicio_vigencia"],
+        {"nome": "categoria_nome", "servicos": "servicos"}, order=["categoria_servico_id"], name="categorias")
+    return plans.join(category_lists, on=["plano_assistencia_id", "dt_inicio_vigencia"], how="inner").select(
+        *_plan_header(plans),
+        F.col("categorias").cast(T.ArrayType(CATEGORY_DOC)).alias("categorias"),
+        F.lit(None).cast(T.ArrayType(SERVICE_DOC)).alias("servicos"),
+    )
+
+
+def conform_documents(docs: DataFrame, schema: T.StructType = None) -> DataFrame:
+    """Bind documents to the declared plan document type (column order, types, the
+    unused branch as a typed null)."""
+    return docs.to(schema or PLAN_DOC)
 
 
 def plan_kv_documents(docs: DataFrame, prefix: str = "plan-", alias_key: str = "plan-top",

@@ -72,3 +72,23 @@ def test_publish_batches_and_fails_on_error_reply(spark):
     with pytest.raises(Exception) as failure:
         kv.publish(df, refusing, batch_size=4, num_partitions=2)
     assert "store replied 'ERR'" in str(failure.value)
+
+
+def test_categorised_documents_group_by_category_on_id_and_start(spark, base):
+    from kestrel.plans.catalogue import current_plans
+    docs = jobs.plan_documents_categorised(spark, base)
+    assert docs.filter(F.size("categorias") == 0).count() == 0
+    flat = docs.select("planoId", F.explode("categorias").alias("c")).select(
+        "planoId", F.col("c.nome").alias("cat"), F.explode("c.servicos").alias("s"))
+    plans = current_plans(spark.read.parquet(os.path.join(base, "plan.parquet")))
+    current = cat.current_plan_services(spark.read.parquet(os.path.join(base, "plan_service.parquet")))
+    services = spark.read.parquet(os.path.join(base, "service.parquet")).select("servico_id").distinct()
+    expected = (current.filter(F.col("categoria_servico_id").isNotNull())
+                .join(services, "servico_id", "left_semi")
+                .join(plans.select("plano_assistencia_id", "dt_inicio_vigencia"),
+                      ["plano_assistencia_id", "dt_inicio_vigencia"], "left_semi")
+                .select(F.col("plano_assistencia_id").alias("planoId"),
+                        F.col("categoria_servico_id").cast("string").alias("cat"),
+                        F.col("servico_id").alias("servicoId")))
+    got = flat.select("planoId", "cat", F.col("s.servicoId").alias("servicoId"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
