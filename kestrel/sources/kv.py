@@ -2,9 +2,13 @@
 
 Mutations are rows ``(kv_key, op, field, value, seq)`` with ``op`` one of ``SET`` (value
 is a document), ``HSET`` (one hash field), ``SADD``/``SREM`` (set member in ``value``)
-and ``DEL``. They are hash-partitioned by key and sorted by (key, seq) within each
-partition, so every key's mutations reach the store in order from one task, and are
-sent in transactions of ``batch_size``. A transaction fails the task on any reply other
+and ``DEL``. Order matters only within one unit: a whole key for ``SET``/``DEL``, one
+field for ``HSET``, one member for ``SADD``/``SREM``. Mutations are hash-partitioned by
+that unit and sorted by (unit, seq) within each partition, so each unit's mutations
+reach the store in order from one task, while a set or hash with a large share of all
+members is spread over many tasks. A whole-key ``DEL`` is ordered with ``SET`` on the
+same key only; publish it in an earlier call than field or member updates of that key.
+Mutations are sent in transactions of ``batch_size``. A transaction fails the task on any reply other
 than success; a retried task resends the same transactions in the same order, which is
 harmless because every mutation sets a state rather than incrementing one.
 
@@ -60,8 +64,12 @@ def publish(mutations: DataFrame, client_factory: Callable[[], object], batch_si
     """Send ``mutations`` to the store, in order per key, in transactions of
     ``batch_size``."""
     parts = num_partitions or int(mutations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (mutations.select(*MUTATION_COLUMNS).repartition(parts, "kv_key")
-               .sortWithinPartitions("kv_key", "seq"))
+    whole_key = F.col("op").isin("SET", "DEL")
+    member = F.when(F.col("op") == F.lit("HSET"), F.col("field")).otherwise(F.col("value"))
+    unit = F.when(whole_key, F.lit(None).cast("string")).otherwise(member)
+    ordered = (mutations.select(*MUTATION_COLUMNS).withColumn("_unit", unit)
+               .repartition(parts, "kv_key", "_unit")
+               .sortWithinPartitions("kv_key", "_unit", "seq").drop("_unit"))
 
     def run(rows: Iterable) -> None:
         client = client_factory()
