@@ -22,10 +22,16 @@ from pyspark.sql import functions as F
 SEPARATOR = "§"
 
 
-def quote_field(col: Column, sep: str = SEPARATOR) -> Column:
+def quote_field(col: Column, sep: str = SEPARATOR, data_type: str = "string") -> Column:
     """Text of one field: raw, or quoted with doubled inner quotes when it holds the
-    separator, a quote, CR or LF; ``""`` for an empty string, nothing for null."""
-    text = col.cast("string")
+    separator, a quote, CR or LF; ``""`` for an empty string, nothing for null.
+    Timestamps are written to the second, dates as ``yyyy-MM-dd``."""
+    if data_type.startswith("timestamp"):
+        text = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+    elif data_type == "date":
+        text = F.date_format(col, "yyyy-MM-dd")
+    else:
+        text = col.cast("string")
     needs = (F.instr(text, sep) > 0) | (F.instr(text, '"') > 0) | (F.instr(text, "\r") > 0) \
         | (F.instr(text, "\n") > 0) | (text == F.lit(""))
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -35,7 +41,8 @@ def quote_field(col: Column, sep: str = SEPARATOR) -> Column:
 def delimited_records(df: DataFrame, columns: Sequence[str], sep: str = SEPARATOR,
                       keep: Sequence[str] = ()) -> DataFrame:
     """Add ``record``: the delimited text of ``columns``; ``keep`` columns are carried."""
-    record = F.concat_ws(sep, *[quote_field(F.col(c), sep) for c in columns])
+    types = dict(df.dtypes)
+    record = F.concat_ws(sep, *[quote_field(F.col(c), sep, types[c]) for c in columns])
     return df.select(*keep, record.alias("record"))
 
 

@@ -121,6 +121,37 @@ def normalize_batch(df: DataFrame, op_default: str = "I",
     return derive_year_month(df, source)
 
 
+def apply_mapping(df: DataFrame, mappings: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Select, rename and cast by ``(source, source_type, target, target_type)``; values
+    that do not convert become null."""
+    return df.select(*[F.col(f"`{src}`").try_cast(target_type).alias(target)
+                       for src, _src_type, target, target_type in mappings])
+
+
+def route_landing(path: str) -> tuple[str, str] | None:
+    """``(db, table)`` of a landed file from ``<prefix>/<db>/<schema>/<table>/<file>``."""
+    parts = [p for p in path.rstrip("/").split("/") if p]
+    if len(parts) < 4:
+        return None
+    return parts[-4], parts[-2]
+
+
+def lake_ingest_folder(spark: SparkSession, landing_root: str, lake_root: str, log_path: str) -> list[tuple[str, str]]:
+    """Ingest every landed table folder under ``landing_root`` (one batch per table
+    folder, routed by its path) that the log has not seen; returns the (db, table)
+    pairs appended. Files are listed without reading their contents."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(landing_root).select("path"))
+    folder_col = F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder")
+    folders = sorted(row.folder for row in files.select(folder_col).distinct().collect())
+    done = []
+    for folder in folders:
+        route = route_landing(folder + "/x")
+        if route and ingest_batch(spark, folder, lake_root, route[0], route[1], log_path):
+            done.append(route)
+    return done
+
+
 def lake_path(lake_root: str, db: str, table: str) -> str:
     return f"{lake_root.rstrip('/')}/{db}/{table.lower()}"
 

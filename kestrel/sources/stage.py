@@ -11,3 +11,8 @@ def stage_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFr
     ``path`` should be on shared storage (below ``spark.checkpoint.dir`` on a cluster)."""
     df.write.mode("overwrite").option("compression", compression).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def parquet_snapshot_sink(df: DataFrame, path: str, compression: str = "snappy") -> None:
+    """Overwrite a Parquet dataset with ``df``."""
+    df.write.mode("overwrite").option("compression", compression).parquet(path)
