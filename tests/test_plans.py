@@ -42,8 +42,12 @@ def test_claim_jobs_never_gather_to_one_partition(spark, base, name):
 
 def test_change_window_reaches_the_scan(spark, base):
     t = Tables(spark, base)
-    plan = _plan(cf.change_window(t.claim_event, dt.datetime(2022, 10, 1), dt.datetime(2023, 1, 1))
-                 .select("sinistro_id").distinct())
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = _plan(cf.change_window(t.claim_event, dt.datetime(2022, 10, 1), dt.datetime(2023, 1, 1))
+                     .select("sinistro_id").distinct())
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
     assert "GreaterThan(data_exportacao" in scan and "LessThanOrEqual(data_exportacao" in scan
     assert "ReadSchema: struct<sinistro_id:bigint,data_exportacao:timestamp_ntz>" in scan
