@@ -477,9 +477,11 @@ def kv_publish(spark: SparkSession, base: str, batch_size: int = kv.BATCH_SIZE)
 # Timelines ---------------------------------------------------------------------------
 
 def timelines_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
-                  claims_subset: DataFrame | None = None) -> DataFrame:
+                  claims_subset: DataFrame | None = None, profile: str = "A") -> DataFrame:
     """Timelines of the in-scope claims (optionally from another event table and only
-    for ``claims_subset``), from their milestones, request checklist and payments."""
+    for ``claims_subset``), from their milestones, request checklist and payments.
+    Profile ``B`` uses the six-stage layout with pre-analysis, inspection milestones for
+    every claim and entry into analysis by fulfilment or inspection report."""
     events = t.claim_event if events is None else events
 
     def only(df: DataFrame) -> DataFrame:
@@ -489,11 +491,12 @@ def timelines_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
     ev = only(events)
     parts = ms.milestone_parts(only(t.claim), ev, only(t.claim_payment), only(t.claim_inspection),
                                stage=_stager(t.spark, "event_summary"))
-    milestones = ms.claim_milestones(scope, parts)
+    milestones = ms.claim_milestones(scope, parts, None if profile == "B" else (sc.RURAL,))
     checklist = cv.checklist_complete(cv.claim_request_checklist(cv.request_text(t.event_line, ev), parts.summary))
     payments = cv.numbered_payments(parts.effective)
     return tl.claim_timeline(scope, milestones, checklist, parts.closed, payments,
-                             stage=_stager(t.spark, "timeline_state"))
+                             stage=_stager(t.spark, "timeline_state"), profile=profile,
+                             fulfilment=parts.after_fulfilment)
 
 
 def claim_timeline(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:

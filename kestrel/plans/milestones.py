@@ -299,13 +299,16 @@ def milestone_parts(claims: DataFrame, events: DataFrame, payments: DataFrame,
         closed=claim_closed(claims, pays, denied))
 
 
-def claim_milestones(scope: DataFrame, parts: MilestoneParts) -> DataFrame:
+def claim_milestones(scope: DataFrame, parts: MilestoneParts,
+                     inspection_categories: tuple[str, ...] | None = (RURAL,)) -> DataFrame:
     """One row per in-scope claim with every milestone date; inspection milestones only
-    for rural claims. All joins are one row per claim on each side."""
+    for ``inspection_categories`` (rural claims by default; None: every claim). All
+    joins are one row per claim on each side."""
     def one(df: DataFrame, name: str) -> DataFrame:
         return df.select("sinistro_id", F.col("data_evento").alias(name))
 
-    rural = F.col("categoria") == F.lit(RURAL)
+    rural = (F.col("categoria").isin(*inspection_categories) if inspection_categories is not None
+             else F.lit(True))
     m = (scope.select("sinistro_id", "categoria")
          .join(one(parts.reopened, "reopened"), "sinistro_id", "left")
          .join(one(parts.requested, "requested"), "sinistro_id", "left")

@@ -25,12 +25,17 @@ from kestrel.functions.columns import is_blank, month_label, month_sort_key
 from kestrel.plans.claim_views import TIMELINE_LAYOUTS
 
 NOTICE, DOCUMENTS, INSPECTION, ANALYSIS, RESULT = "AVISO", "DOCUMENTOS", "VISTORIA", "ANALISE", "RESULTADO"
+PRE_ANALYSIS = "PRE_ANALISE"
+
+# Profile B: one layout for every claim, with a pre-analysis stage.
+LAYOUT_B = [(1, NOTICE), (2, PRE_ANALYSIS), (3, DOCUMENTS), (4, INSPECTION), (5, ANALYSIS), (6, RESULT)]
 
 # Detail names (Portuguese display texts) per milestone.
 DETAIL_NAMES = {
     "notice": "Aviso de sinistro realizado",
     "protocol": "Número de protocolo",
     "claim": "Número do sinistro",
+    "pre_analysis": "Em pré-análise",
     "in_analysis": "Em análise",
     "inspection_requested": "Vistoria solicitada",
     "inspection_completed": "Vistoria realizada",
@@ -51,37 +56,67 @@ def _set(cond: Column, value, current: str) -> Column:
     return F.when(cond, F.lit(value)).otherwise(F.col(current))
 
 
-def fold_statuses(state: DataFrame) -> DataFrame:
+def fold_statuses(state: DataFrame, profile: str = "A") -> DataFrame:
     """Apply the passes in order. ``state`` has one row per claim with the milestone
-    columns, ``checklist_complete`` (null without checklist) and ``rural``. Adds the
-    status of each stage, the pass that last cleared analysis and result, and the guard
-    outcome of the guarded passes."""
+    columns, ``checklist_complete`` (null without checklist) and ``rural`` (the claim's
+    layout has an inspection stage). Adds the status of each stage, the pass that last
+    cleared analysis and result, and the guard outcome of the guarded passes.
+
+    Profile ``A`` (life and rural layouts) and profile ``B`` (one six-stage layout with
+    a pre-analysis stage) differ in passes 1, 2, 4, 7, 9 and 11; profile B reads the two
+    analysis origins ``analysis_d`` (all requests fulfilled) and ``analysis_v``
+    (inspection report) instead of ``in_analysis``."""
+    b = profile == "B"
     s = state.withColumns({"st_docs": F.lit(0), "st_insp": F.lit(0), "st_ana": F.lit(0), "st_res": F.lit(0),
-                           "reset_ana": F.lit(0), "reset_res": F.lit(0)})
+                           "st_pre": F.lit(2 if b else 0), "reset_ana": F.lit(0), "reset_res": F.lit(0)})
     # pass 1: reopened
     r = _has("reopened")
     s = s.withColumns({"st_docs": _set(r, 0, "st_docs"), "st_ana": _set(r, 2, "st_ana"),
                        "reset_ana": _set(r, 1, "reset_ana"), "st_res": _set(r, 0, "st_res"),
                        "reset_res": _set(r, 1, "reset_res")})
+    if b:
+        s = s.withColumns({"st_pre": _set(r, 3, "st_pre"), "st_insp": _set(r, 0, "st_insp")})
     # pass 2: document checklist
     c = _has("checklist_complete")
-    s = s.withColumn("st_docs", F.when(c & F.col("checklist_complete"), F.lit(3))
-                     .when(c & (F.col("st_docs") == 0), F.lit(1)).otherwise(F.col("st_docs")))
-    # passes 4-6: inspection (rural layouts only)
+    if b:
+        pending = c & ~F.col("checklist_complete")
+        s = s.withColumns({
+            "st_pre": _set(c, 3, "st_pre"), "st_docs": _set(pending, 1, "st_docs"),
+            "reset_ana": _set(pending & (F.col("st_ana") != 0), 2, "reset_ana"),
+            "st_ana": _set(pending, 0, "st_ana"),
+            "reset_res": _set(pending & (F.col("st_res") != 0), 2, "reset_res"),
+            "st_res": _set(pending, 0, "st_res")})
+    else:
+        s = s.withColumn("st_docs", F.when(c & F.col("checklist_complete"), F.lit(3))
+                         .when(c & (F.col("st_docs") == 0), F.lit(1)).otherwise(F.col("st_docs")))
+    # passes 4-6: inspection (layouts with an inspection stage)
     rural = F.col("rural")
     s = s.withColumn("st_insp", _set(rural & _has("requested"), 2, "st_insp"))
+    if b:
+        s = s.withColumn("st_pre", _set(rural & _has("requested"), 3, "st_pre"))
     s = s.withColumn("st_insp", _set(rural & _has("completed"), 3, "st_insp"))
     s = s.withColumn("st_insp", _set(rural & _has("waived"), 3, "st_insp"))
     # pass 7: in analysis
-    a = _has("in_analysis")
-    s = s.withColumns({"st_docs": _set(a & (F.col("st_docs") == 1), 3, "st_docs"),
-                       "st_ana": _set(a, 2, "st_ana"), "reset_ana": _set(a, 7, "reset_ana")})
+    if b:
+        by_docs = _has("analysis_d") & (F.col("st_insp") != 2)
+        by_report = _has("analysis_v") & (F.col("st_docs") != 1)
+        s = s.withColumn("in_analysis", F.greatest(F.when(by_docs, F.col("analysis_d")),
+                                                   F.when(by_report, F.col("analysis_v"))))
+        a = _has("in_analysis")
+        s = s.withColumns({"st_ana": _set(a, 2, "st_ana"), "reset_ana": _set(a, 7, "reset_ana")})
+    else:
+        a = _has("in_analysis")
+        s = s.withColumns({"st_docs": _set(a & (F.col("st_docs") == 1), 3, "st_docs"),
+                           "st_ana": _set(a, 2, "st_ana"), "reset_ana": _set(a, 7, "reset_ana")})
     # pass 8: analysis finished at the denial date
     g8 = _has("denied") & (F.col("st_ana") == 2)
     s = s.withColumns({"g8": g8, "st_ana": _set(g8, 3, "st_ana")})
     # pass 9: denied
     d = _has("denied")
-    s = s.withColumns({"st_docs": _set(d & (F.col("st_docs") == 1), 3, "st_docs"), "st_res": _set(d, 3, "st_res")})
+    s = s.withColumns({"st_docs": _set(d & (F.col("st_docs") == 1), 3, "st_docs"),
+                       "st_res": _set(d, 2 if b else 3, "st_res")})
+    if b:
+        s = s.withColumn("st_pre", _set(d, 3, "st_pre"))
     # pass 10: analysis finished at the first payment date
     g10 = _has("first_paid") & (F.col("st_ana") == 2)
     s = s.withColumns({"g10": g10, "st_ana": _set(g10, 3, "st_ana")})
@@ -89,6 +124,8 @@ def fold_statuses(state: DataFrame) -> DataFrame:
     p = _has("first_paid")
     s = s.withColumns({"st_docs": _set(p & (F.col("st_docs") == 1), 3, "st_docs"),
                        "st_res": _set(p, 3, "st_res"), "reset_res": _set(p, 11, "reset_res")})
+    if b:
+        s = s.withColumn("st_pre", _set(p, 3, "st_pre"))
     # pass 12: closed
     s = s.withColumn("st_res", _set(_has("closed"), 4, "st_res"))
     return s
@@ -112,6 +149,7 @@ def timeline_details(state: DataFrame, payments: DataFrame) -> DataFrame:
         _detail(F.lit(True), NOTICE, 0, 1, "dt_aviso_sinistro", n["notice"]),
         _detail(~is_blank("nr_ptc_aviso"), NOTICE, 0, 2, "dt_aviso_sinistro", n["protocol"], F.col("nr_ptc_aviso")),
         _detail(F.lit(True), NOTICE, 0, 3, "dt_aviso_sinistro", n["claim"], F.col("sinistro_id").cast("string")),
+        _detail(F.col("st_pre") > 0, PRE_ANALYSIS, 0, 1, "dt_aviso_sinistro", n["pre_analysis"]),
         _detail(_has("reopened"), ANALYSIS, 1, 1, "reopened", n["in_analysis"]),
         _detail(rural & _has("requested"), INSPECTION, 4, 1, "requested", n["inspection_requested"]),
         _detail(rural & _has("completed"), INSPECTION, 5, 3, "completed", n["inspection_completed"]),
@@ -142,21 +180,32 @@ def timeline_details(state: DataFrame, payments: DataFrame) -> DataFrame:
                          F.col("_d.descricao").alias("descricao"))
 
 
-def _layout(spark) -> DataFrame:
-    rows = [(cat, num, name) for cat, stages in TIMELINE_LAYOUTS.items() for num, name in stages]
+def _layout(spark, profile: str = "A", categories=None) -> DataFrame:
+    if profile == "B":
+        rows = [(cat, num, name) for cat in (categories or TIMELINE_LAYOUTS) for num, name in LAYOUT_B]
+    else:
+        rows = [(cat, num, name) for cat, stages in TIMELINE_LAYOUTS.items() for num, name in stages]
     return spark.createDataFrame(rows, "categoria string, numero int, etapa string")
 
 
 def timeline_state(scope: DataFrame, milestones: DataFrame, checklist: DataFrame,
-                   closed: DataFrame) -> DataFrame:
+                   closed: DataFrame, profile: str = "A", fulfilment: DataFrame | None = None) -> DataFrame:
     """One row per in-scope claim with its milestones, checklist outcome and closing
-    count, folded through the passes."""
+    count, folded through the passes. Profile B also needs ``fulfilment`` (the
+    analysis-after-fulfilment rows, origins D and V); its inspection milestones apply
+    to every claim, so ``milestones`` should carry them for all categories."""
     state = (scope.select("sinistro_id", "categoria", "nr_ptc_aviso", "dt_aviso_sinistro")
              .join(milestones.drop("categoria"), "sinistro_id", "left")
              .join(checklist.select("sinistro_id", F.col("complete").alias("checklist_complete")), "sinistro_id", "left")
-             .join(closed.select("sinistro_id", F.col("quantidade").alias("closed_count")), "sinistro_id", "left")
-             .withColumn("rural", F.col("categoria") == F.lit("RURAL")))
-    return fold_statuses(state)
+             .join(closed.select("sinistro_id", F.col("quantidade").alias("closed_count")), "sinistro_id", "left"))
+    if profile == "B":
+        origins = (fulfilment.groupBy("sinistro_id").agg(
+            F.max(F.when(F.col("origem") == "D", F.col("data_evento"))).alias("analysis_d"),
+            F.max(F.when(F.col("origem") == "V", F.col("data_evento"))).alias("analysis_v")))
+        state = state.drop("in_analysis").join(origins, "sinistro_id", "left").withColumn("rural", F.lit(True))
+    else:
+        state = state.withColumn("rural", F.col("categoria") == F.lit("RURAL"))
+    return fold_statuses(state, profile)
 
 
 def seed_details(scope: DataFrame) -> DataFrame:
@@ -187,19 +236,26 @@ def seed_details(scope: DataFrame) -> DataFrame:
 
 def claim_timeline(scope: DataFrame, milestones: DataFrame, checklist: DataFrame,
                    closed: DataFrame, payments: DataFrame,
-                   stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                   stage: Callable[[DataFrame], DataFrame] | None = None, profile: str = "A",
+                   fulfilment: DataFrame | None = None) -> DataFrame:
     """One timeline per in-scope claim: ``etapas`` (array of stages with status and
     monthly detail groups, in display order) and ``documento`` (its JSON). ``stage``
     materialises the folded one-row-per-claim state, which the details and statuses
     both read."""
-    state = timeline_state(scope, milestones, checklist, closed)
+    state = timeline_state(scope, milestones, checklist, closed, profile, fulfilment)
     if stage is not None:
         state = stage(state)
     details = timeline_details(state, payments.join(scope.select("sinistro_id"), "sinistro_id", "left_semi"))
     statuses = state.select("sinistro_id", "categoria", F.expr(
-        "stack(5, 'AVISO', 3, 'DOCUMENTOS', st_docs, 'VISTORIA', st_insp, 'ANALISE', st_ana, 'RESULTADO', st_res)"
+        "stack(6, 'AVISO', 3, 'PRE_ANALISE', st_pre, 'DOCUMENTOS', st_docs, 'VISTORIA', st_insp, "
+        "'ANALISE', st_ana, 'RESULTADO', st_res)"
     ).alias("etapa", "status"))
-    stages = statuses.join(F.broadcast(_layout(scope.sparkSession)), ["categoria", "etapa"], "inner")
+    layout = _layout(scope.sparkSession, profile)
+    if profile == "B":
+        layout = layout.select("numero", "etapa").distinct()
+        stages = statuses.join(F.broadcast(layout), ["etapa"], "inner")
+    else:
+        stages = statuses.join(F.broadcast(layout), ["categoria", "etapa"], "inner")
 
     # months: newest first, blank last; details by (day, id) descending; both numbered from 1
     per_month = details.groupBy("sinistro_id", "etapa", "mes_ano").agg(
