@@ -47,6 +47,17 @@ SCOPE_RULES = (
     ScopeRule(LIFE, "E", (121, 135, 136, 716), "renewed", (202,), LIFE_CAUSES),
 )
 
+HOME = "RESIDENCIAL"
+
+# Home/rural profile: product groups of the three in-scope branches (policy periods for
+# home and rural products, enrolment periods for home products); each ends at the
+# contract end.
+SCOPE_RULES_HOME_RURAL = (
+    ScopeRule(HOME, "A", (106, 116, 1220, 1221, 1222, 1223, 1224, 1241, 1242), "contract"),
+    ScopeRule(RURAL, "A", (230,), "contract"),
+    ScopeRule(HOME, "E", (1167, 1176, 1178), "contract"),
+)
+
 SCOPE_COLUMNS = ["sinistro_id", "proposta_id", "produto_id", "categoria", "nr_ptc_aviso",
                  "evento_sinistro_id", "dt_aviso_sinistro", "dt_ocorrencia_sinistro",
                  "situacao", "solicitante_id"]
@@ -116,6 +127,8 @@ def contracts_with_amendments(contracts: DataFrame, amendments: DataFrame,
                               rules=SCOPE_RULES) -> DataFrame:
     type_groups = sorted({r.amendment_types for r in rules if r.end_rule == "amended"})
     renewal = sorted({r.amendment_types for r in rules if r.end_rule == "renewed"})
+    if not type_groups and not renewal:
+        return contracts
     summary = amendment_summary(amendments, type_groups, renewal)
     return contracts.join(summary, on="proposta_id", how="left")
 

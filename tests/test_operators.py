@@ -114,3 +114,21 @@ def test_kv_hashes_and_indexes(spark):
     assert not any(k.startswith("claim:protocol:") and m == "2" for k, m in idx)
     assert ("claim:2:idx", "claim:all") in idx and ("claim:1:idx", "claim:protocol: P1 ") in idx
     assert len([1 for k, m in idx if k == "claim:all"]) == 4
+
+
+def test_home_rural_scope_rules(spark):
+    claims = spark.createDataFrame([(1, 10, 5), (2, 11, 5), (3, 12, 5)],
+                                   "sinistro_id long, proposta_id long, evento_sinistro_id long")
+    claims = claims.selectExpr("*", "cast(null as string) nr_ptc_aviso", "timestamp_ntz'2022-01-02' dt_aviso_sinistro",
+                               "cast(null as timestamp_ntz) dt_ocorrencia_sinistro", "'0' situacao",
+                               "cast(null as long) solicitante_id")
+    contracts = spark.createDataFrame([
+        (10, "A", 1220, "i", T0, dt.datetime(2023, 6, 1)), (11, "A", 230, "i", T0, dt.datetime(2022, 6, 1)),
+        (12, "E", 1176, "i", T0, dt.datetime(2023, 6, 1))],
+        "proposta_id long, tipo string, produto_id long, situacao string, dt_inicio_vigencia timestamp_ntz, "
+        "dt_fim_vigencia timestamp_ntz")
+    amend = spark.createDataFrame([], "proposta_id long, tp_endosso_id long, dt_pedido_endosso timestamp_ntz, "
+                                      "dt_fim_vigencia_end timestamp_ntz")
+    got = {r.sinistro_id: r.categoria for r in sc.claim_scope(claims, contracts, amend, dt.datetime(2023, 1, 1),
+                                                               rules=sc.SCOPE_RULES_HOME_RURAL).collect()}
+    assert got == {1: sc.HOME, 3: sc.HOME}
