@@ -70,15 +70,15 @@ def _prefix(df: DataFrame, value: str, name: str) -> DataFrame:
     totals = df.groupBy("file", "block").agg(F.sum(value).alias("_tot"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("file", "block", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    # one row per file block: bounded by input size / split size, so it is broadcast
-    return (df.join(F.broadcast(offsets), ["file", "block"])
+    # one row per file block (input size / split size rows): small, but it grows with the
+    # input, so adaptive execution decides at run time whether to broadcast it
+    return (df.join(offsets, ["file", "block"])
               .withColumn(name, F.col("_run") + F.col("_off")).drop("_run", "_off"))
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Physical lines of the text files under ``path`` with (file, line_no from 1).
-    Lines split on LF only; a CR stays in its line. The offsets table has one row per
-    file block, which bounds its broadcast."""
+    Lines split on LF only; a CR stays in its line."""
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("block"),

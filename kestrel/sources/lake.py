@@ -178,7 +178,11 @@ def ingest_batch(spark: SparkSession, batch_path: str, lake_root: str, db: str,
                  log_path: str) -> bool:
     """Append one landed Parquet batch (read with its own schema) to the lake unless the
     log says it was already ingested; log it after the append commits. Returns whether
-    anything was appended. The landed files are left in place."""
+    anything was appended. The landed files are left in place.
+
+    The append and the log entry are two commits: a failure between them makes a rerun
+    append the batch again. :func:`kestrel.streaming.ingest.stream_ingest` commits data
+    and progress together and is the exactly-once form."""
     done = processed_batches(spark, log_path).filter(F.col("batch") == F.lit(batch_path)).limit(1).count()
     if done:
         return False
