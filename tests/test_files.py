@@ -85,3 +85,28 @@ def test_extract_tags(spark):
     assert extract.tag_change(df, "-", None).columns == ["id"]
     assert extract.tag_change(df, "I", None).columns == ["id", "op"]
     assert extract.tag_change(df, "U", "2023-01-01 00:00:00").columns == ["id", "op", "data_exportacao"]
+
+
+def test_stream_ingest_restarts_without_duplicates(spark):
+    from kestrel.streaming.ingest import stream_ingest
+    folder = _folder()
+    landing, lake_dir, checkpoint = (os.path.join(folder, n) for n in ("landing", "lake", "checkpoint"))
+    schema = "evento_id long, data_exportacao timestamp_ntz"
+    first = spark.createDataFrame([(1, None), (1, None), (2, None)], schema)
+    first.write.mode("append").parquet(landing)
+    stream_ingest(spark, landing, lake_dir, checkpoint, first.schema)
+    spark.createDataFrame([(3, None)], schema).write.mode("append").parquet(landing)
+    stream_ingest(spark, landing, lake_dir, checkpoint, first.schema)
+    stream_ingest(spark, landing, lake_dir, checkpoint, first.schema)
+    back = spark.read.parquet(lake_dir)
+    assert sorted(r.evento_id for r in back.collect()) == [1, 1, 2, 3]
+    assert back.filter(F.col("op") == "I").count() == 4
+
+
+def test_extract_as_delimited_text(spark):
+    df = spark.createDataFrame([(2, "b;x", "2022-01-02 03:04:05.678")], "id long, txt string, ts string") \
+        .withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    path = os.path.join(_folder(), "csv")
+    extract.table_extract(df, None, "I", None, ["id"], path, fmt="csv")
+    text = "\n".join(r.value for r in spark.read.text(path).collect())
+    assert "id§txt§ts§op" in text and "2§b;x§2022-01-02 03:04:05§I" in text
