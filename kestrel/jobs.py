@@ -20,6 +20,7 @@ from kestrel.plans import milestones as ms
 from kestrel.plans import scope as sc
 from kestrel.plans import stored_state as st
 from kestrel.plans import timeline as tl
+from kestrel.operators import refresh as rf
 from kestrel.session import local_path, scratch_path
 from kestrel.streaming import milestones as sm
 from kestrel.sources import delimited, extract, lake
@@ -570,3 +571,24 @@ def plan_documents_categorised(spark: SparkSession, base: str) -> DataFrame:
     """Plan documents with services grouped by category (plan matched on id and start)."""
     t = Tables(spark, base)
     return cat.plan_documents_categorised(t.plan, t.plan_service, t.service, t.question, t.answer)
+
+
+def plan_documents_incremental(spark: SparkSession, base: str, since=WINDOW[0]) -> DataFrame:
+    """Plan documents refreshed incrementally: the documents built from rows exported up
+    to ``since`` are kept for plans no later row reaches, and rebuilt on the full tables
+    for the plans the change walk returns (the root semi join restricts the rebuild)."""
+    t = Tables(spark, base)
+    tables = _catalogue_tables(t)
+    before = {name: cf.change_window(df, None, since) for name, df in tables.items()}
+    previous = stage_table(cat.plan_documents_flat(before["plan"], before["plan_service"], before["service"],
+                                                   before["question"], before["answer"]),
+                           scratch_path(spark, "plan_documents_previous"))
+    keys_path = scratch_path(spark, "changed_plans")
+    ks.key_set_sink(cf.changed_roots(cf.CATALOGUE, tables, since, None), keys_path)
+    changed = ks.key_set_scan(spark, keys_path, ks.key_schema(cf.CATALOGUE.root_key))
+    root = cf.CATALOGUE.root_key
+    rebuilt = cat.plan_documents_flat(t.plan.join(changed, root, "left_semi"),
+                                      t.plan_service.join(changed, root, "left_semi"),
+                                      t.service, t.question, t.answer)
+    out = rf.incremental_refresh(previous, rebuilt, changed.withColumnRenamed(root, "planoId"), ["planoId"])
+    return stage_table(out, scratch_path(spark, "plan_documents"))

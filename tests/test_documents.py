@@ -92,3 +92,12 @@ def test_categorised_documents_group_by_category_on_id_and_start(spark, base):
                         F.col("servico_id").alias("servicoId")))
     got = flat.select("planoId", "cat", F.col("s.servicoId").alias("servicoId"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("since", ["2020-06-01", "2021-09-01", "2022-12-15"])
+def test_incremental_documents_equal_full_rebuild(spark, data_root, since):
+    import datetime as dt
+    base = os.path.join(data_root, "sf0.01")
+    inc = jobs.plan_documents_incremental(spark, base, since=dt.datetime.fromisoformat(since))
+    full = jobs.plan_documents_flat(spark, base)
+    assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
