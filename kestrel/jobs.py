@@ -477,12 +477,8 @@ def kv_publish(spark: SparkSession, base: str, batch_size: int = kv.BATCH_SIZE)
 
 # Timelines ---------------------------------------------------------------------------
 
-def timelines_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
-                  claims_subset: DataFrame | None = None, profile: str = "A") -> DataFrame:
-    """Timelines of the in-scope claims (optionally from another event table and only
-    for ``claims_subset``), from their milestones, request checklist and payments.
-    Profile ``B`` uses the six-stage layout with pre-analysis, inspection milestones for
-    every claim and entry into analysis by fulfilment or inspection report."""
+def _timeline_inputs(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
+                     claims_subset: DataFrame | None = None, profile: str = "A"):
     events = t.claim_event if events is None else events
 
     def only(df: DataFrame) -> DataFrame:
@@ -495,9 +491,39 @@ def timelines_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
     milestones = ms.claim_milestones(scope, parts, None if profile == "B" else (sc.RURAL,))
     checklist = cv.checklist_complete(cv.claim_request_checklist(cv.request_text(t.event_line, ev), parts.summary))
     payments = cv.numbered_payments(parts.effective)
-    return tl.claim_timeline(scope, milestones, checklist, parts.closed, payments,
+    return scope, milestones, checklist, parts.closed, payments, parts.after_fulfilment
+
+
+def timelines_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
+                  claims_subset: DataFrame | None = None, profile: str = "A",
+                  previous_details: DataFrame | None = None) -> DataFrame:
+    """Timelines of the in-scope claims (optionally from another event table and only
+    for ``claims_subset``), from their milestones, request checklist and payments.
+    Profile ``B`` uses the six-stage layout with pre-analysis, inspection milestones for
+    every claim and entry into analysis by fulfilment or inspection report.
+    ``previous_details`` are the stored detail rows of an earlier run."""
+    scope, milestones, checklist, closed, payments, fulfilment = _timeline_inputs(t, as_of, events, claims_subset,
+                                                                                  profile)
+    return tl.claim_timeline(scope, milestones, checklist, closed, payments,
                              stage=_stager(t.spark, "timeline_state"), profile=profile,
-                             fulfilment=parts.after_fulfilment)
+                             fulfilment=fulfilment, previous_details=previous_details)
+
+
+def timeline_details_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None, profile: str = "A") -> DataFrame:
+    """The detail rows a timeline run stores."""
+    scope, milestones, checklist, closed, payments, fulfilment = _timeline_inputs(t, as_of, events, None, profile)
+    state = tl.timeline_state(scope, milestones, checklist, closed, profile, fulfilment)
+    return tl.detail_rows(state, payments.join(scope.select("sinistro_id"), "sinistro_id", "left_semi"))
+
+
+def claim_timeline_series(spark: SparkSession, base: str, since=WINDOW[0]) -> DataFrame:
+    """Timelines of a run that starts from the details stored by the run at ``since``
+    (events exported up to then): stored inspection and notice details stay, stored
+    analysis and result details stay unless this run clears their stage."""
+    t = Tables(spark, base)
+    before = t.claim_event.filter(F.col("data_exportacao") <= sc.ts_literal(since))
+    stored = stage_table(timeline_details_for(t, events=before), scratch_path(spark, "timeline_details"))
+    return timelines_for(t, previous_details=stored)
 
 
 def claim_timeline(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:

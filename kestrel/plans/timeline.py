@@ -234,18 +234,34 @@ def seed_details(scope: DataFrame) -> DataFrame:
     return firsts.unionByName(blanks)
 
 
-def claim_timeline(scope: DataFrame, milestones: DataFrame, checklist: DataFrame,
-                   closed: DataFrame, payments: DataFrame,
-                   stage: Callable[[DataFrame], DataFrame] | None = None, profile: str = "A",
-                   fulfilment: DataFrame | None = None) -> DataFrame:
-    """One timeline per in-scope claim: ``etapas`` (array of stages with status and
-    monthly detail groups, in display order) and ``documento`` (its JSON). ``stage``
-    materialises the folded one-row-per-claim state, which the details and statuses
-    both read."""
-    state = timeline_state(scope, milestones, checklist, closed, profile, fulfilment)
-    if stage is not None:
-        state = stage(state)
-    details = timeline_details(state, payments.join(scope.select("sinistro_id"), "sinistro_id", "left_semi"))
+def detail_rows(state: DataFrame, payments: DataFrame) -> DataFrame:
+    """The details of this run as stored rows: (sinistro_id, etapa, mes_ano, nome, id,
+    dia, descricao, seq), ``seq`` being the emitting pass."""
+    return timeline_details(state, payments).select(
+        "sinistro_id", "etapa", "mes_ano", "nome", "id", F.dayofmonth("data").alias("dia"), "descricao",
+        F.col("pass").cast("long").alias("seq"))
+
+
+def carry_previous(previous: DataFrame, current: DataFrame, state: DataFrame) -> DataFrame:
+    """Details after a run that starts from stored ``previous`` details: a stored detail
+    stays unless this run cleared its stage (analysis or result reset) or re-emits the
+    same (stage, month, name); stored placeholders are dropped (rendering adds them back
+    to empty stages). Inspection and notice details are never cleared."""
+    resets = state.select("sinistro_id", "reset_ana", "reset_res")
+    placeholder = (F.col("mes_ano") == F.lit("")) & (F.col("id") == F.lit(0))
+    kept = (previous.filter(~placeholder).join(resets, "sinistro_id", "left")
+            .filter(~((F.col("etapa") == ANALYSIS) & (F.coalesce(F.col("reset_ana"), F.lit(0)) > 0))
+                    & ~((F.col("etapa") == RESULT) & (F.coalesce(F.col("reset_res"), F.lit(0)) > 0)))
+            .drop("reset_ana", "reset_res")
+            .join(current.select("sinistro_id", "etapa", "mes_ano", "nome"),
+                  ["sinistro_id", "etapa", "mes_ano", "nome"], "left_anti"))
+    return current.unionByName(kept.select(*current.columns))
+
+
+def render_timeline(scope: DataFrame, state: DataFrame, details: DataFrame, profile: str = "A") -> DataFrame:
+    """Timeline documents from the folded statuses and the detail rows: stages in layout
+    order, months newest first (blank last), details by (day, id) descending, both
+    renumbered from 1; a stage without details shows its placeholder."""
     statuses = state.select("sinistro_id", "categoria", F.expr(
         "stack(6, 'AVISO', 3, 'PRE_ANALISE', st_pre, 'DOCUMENTOS', st_docs, 'VISTORIA', st_insp, "
         "'ANALISE', st_ana, 'RESULTADO', st_res)"
@@ -257,10 +273,9 @@ def claim_timeline(scope: DataFrame, milestones: DataFrame, checklist: DataFrame
     else:
         stages = statuses.join(F.broadcast(layout), ["categoria", "etapa"], "inner")
 
-    # months: newest first, blank last; details by (day, id) descending; both numbered from 1
     per_month = details.groupBy("sinistro_id", "etapa", "mes_ano").agg(
-        F.sort_array(F.collect_list(F.struct(F.dayofmonth("data").alias("dia"), F.col("id"), F.col("nome"),
-                                             F.col("descricao"))), asc=False).alias("_d"))
+        F.sort_array(F.collect_list(F.struct(F.col("dia"), F.col("id"), F.col("nome"), F.col("descricao"))),
+                     asc=False).alias("_d"))
     per_month = per_month.select(
         "sinistro_id", "etapa",
         F.struct(F.coalesce(month_sort_key("mes_ano"), F.lit(-1)).alias("_k"), F.col("mes_ano").alias("nome"),
@@ -285,6 +300,24 @@ def claim_timeline(scope: DataFrame, milestones: DataFrame, checklist: DataFrame
     return out.select("sinistro_id", "numProtocolo", "etapas", doc.alias("documento"))
 
 
+def claim_timeline(scope: DataFrame, milestones: DataFrame, checklist: DataFrame,
+                   closed: DataFrame, payments: DataFrame,
+                   stage: Callable[[DataFrame], DataFrame] | None = None, profile: str = "A",
+                   fulfilment: DataFrame | None = None, previous_details: DataFrame | None = None) -> DataFrame:
+    """One timeline per in-scope claim: ``etapas`` (array of stages with status and
+    monthly detail groups, in display order) and ``documento`` (its JSON). ``stage``
+    materialises the folded one-row-per-claim state, which the details and statuses
+    both read. ``previous_details`` (stored detail rows of an earlier run) are carried
+    over as :func:`carry_previous` describes."""
+    state = timeline_state(scope, milestones, checklist, closed, profile, fulfilment)
+    if stage is not None:
+        state = stage(state)
+    details = detail_rows(state, payments.join(scope.select("sinistro_id"), "sinistro_id", "left_semi"))
+    if previous_details is not None:
+        details = carry_previous(previous_details, details, state)
+    return render_timeline(scope, state, details, profile)
+
+
 def timeline_status(timelines: DataFrame) -> DataFrame:
     """Flat view: one row per claim and stage with its status and detail count."""
     st = timelines.select("sinistro_id", F.explode("etapas").alias("s"))

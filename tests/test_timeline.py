@@ -46,3 +46,20 @@ def test_profile_b_passes(spark):
     s = {r.sinistro_id: r for r in tl.fold_statuses(state, "B").collect()}
     assert (s[1].st_pre, s[1].st_docs, s[1].st_ana, s[1].reset_ana, s[1].st_insp) == (3, 1, 0, 2, 2)
     assert (s[2].st_pre, s[2].st_ana, s[2].st_res, s[2].reset_ana) == (3, 3, 2, 7)
+
+
+def test_carry_previous_keeps_uncleared_stored_details(spark):
+    cols = "sinistro_id long, etapa string, mes_ano string, nome string, id int, dia int, descricao string, seq long"
+    previous = spark.createDataFrame([
+        (1, "VISTORIA", "MARÇO/2022", "Vistoria solicitada", 1, 2, "", 4),
+        (1, "ANALISE", "MARÇO/2022", "Em análise", 1, 3, "", 7),
+        (1, "RESULTADO", "", "", 0, 0, "", 0),
+        (2, "ANALISE", "MARÇO/2022", "Em análise", 1, 3, "", 7),
+    ], cols)
+    current = spark.createDataFrame([
+        (1, "ANALISE", "ABRIL/2022", "Em análise", 1, 9, "", 1),
+        (2, "ANALISE", "MARÇO/2022", "Em análise", 1, 5, "", 7),
+    ], cols)
+    state = spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "sinistro_id long, reset_ana int, reset_res int")
+    got = sorted((r.sinistro_id, r.etapa, r.mes_ano, r.dia) for r in tl.carry_previous(previous, current, state).collect())
+    assert got == [(1, "ANALISE", "ABRIL/2022", 9), (1, "VISTORIA", "MARÇO/2022", 2), (2, "ANALISE", "MARÇO/2022", 5)]
