@@ -102,3 +102,14 @@ def text_value(col: Column | str, data_type: str) -> Column:
     if data_type == "date":
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")
+
+
+def parse_date_text(col: Column | str, pattern: str = "dd.MM.yyyy") -> Column:
+    """Timestamp from text in ``pattern`` (for example ``dd.MM.yyyy`` or
+    ``yyyy-MM-dd HH:mm:ss[.SSS]``); text that does not match gives null."""
+    return F.try_to_timestamp(_c(col), F.lit(pattern)).cast("timestamp_ntz")
+
+
+def format_date_text(col: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Text of a date or timestamp in ``pattern``."""
+    return F.date_format(_c(col), pattern)

@@ -24,17 +24,23 @@ def tag_change(df: DataFrame, op: str, as_of) -> DataFrame:
 
 
 def table_extract(df: DataFrame, condition: Column | None, op: str, as_of, sort_by: Sequence[str],
-                  path: str, fmt: str = "parquet", columns: Sequence[str] | None = None) -> None:
+                  path: str, fmt: str = "parquet", columns: Sequence[str] | None = None,
+                  single_file: bool = False) -> None:
     """Filter, drop technical columns, tag, project and sort, then overwrite ``path``.
     The sort is a range-partitioned ``orderBy``, so part files are written in key
-    order without funnelling the table through one task. Unknown formats raise."""
+    order without funnelling the table through one task; ``single_file`` (for small
+    extracts a consumer needs as one file) coalesces the sorted result into one task.
+    Unknown formats raise."""
     if fmt not in FORMATS:
         raise ValueError(f"unknown output format {fmt!r}; expected one of {FORMATS}")
     out = df if condition is None else df.filter(condition)
     out = tag_change(drop_technical(out), op, as_of)
     if columns is not None:
         out = out.select(*columns)
-    writer = out.orderBy(*sort_by).write.mode("overwrite")
+    ordered = out.orderBy(*sort_by)
+    if single_file:
+        ordered = ordered.coalesce(1)
+    writer = ordered.write.mode("overwrite")
     if fmt == "csv":
         writer.option("header", "true").option("sep", "§").option("escape", '"') \
               .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)

@@ -110,3 +110,26 @@ def test_extract_as_delimited_text(spark):
     extract.table_extract(df, None, "I", None, ["id"], path, fmt="csv")
     text = "\n".join(r.value for r in spark.read.text(path).collect())
     assert "id§txt§ts§op" in text and "2§b;x§2022-01-02 03:04:05§I" in text
+
+
+def test_folder_routed_landing_and_single_file_extract(spark):
+    import glob
+    folder = _folder()
+    landing = os.path.join(folder, "landing", "prefix")
+    for db, table in (("dba", "Sinistro"), ("dbb", "Evento")):
+        spark.createDataFrame([(1, None)], "id long, data_exportacao timestamp_ntz").write.parquet(
+            os.path.join(landing, db, "dbo", table))
+    lake_root, log = os.path.join(folder, "lake"), os.path.join(folder, "log")
+    assert sorted(lake.lake_ingest_folder(spark, landing, lake_root, log)) == [("dba", "Sinistro"), ("dbb", "Evento")]
+    assert lake.lake_ingest_folder(spark, landing, lake_root, log) == []
+    assert spark.read.parquet(lake.lake_path(lake_root, "dba", "Sinistro")).count() == 1
+    out = os.path.join(folder, "one")
+    extract.table_extract(spark.range(50).withColumnRenamed("id", "k"), None, "-", None, ["k"], out, single_file=True)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1
+
+
+def test_date_text(spark):
+    from kestrel.functions.columns import format_date_text, parse_date_text
+    df = spark.createDataFrame([("31.01.2022",), ("bad",)], "t string")
+    rows = df.select(format_date_text(parse_date_text("t")).alias("x")).collect()
+    assert [r.x for r in rows] == ["2022-01-31 00:00:00", None]
