@@ -68,20 +68,29 @@ def claim_kv_indexes(scope: DataFrame) -> DataFrame:
     return kv_indexes(scope, "claim", "sinistro_id", {"protocol": "nr_ptc_aviso"})
 
 
-def request_text(lines: DataFrame, events: DataFrame, codes: EventCodes = CODES) -> DataFrame:
+def request_text(lines: DataFrame, events: DataFrame, codes: EventCodes = CODES,
+                 chunk_lines: int = 1024) -> DataFrame:
     """Text of each document request: its non-null lines in ``seq_detalhe`` order, each
-    preceded by one space. Lines of other events are dropped before grouping."""
+    preceded by one space. Lines of other events are dropped before grouping.
+
+    The text is assembled in two levels: lines are first joined within chunks of
+    consecutive line numbers (``chunk_lines`` per chunk, spread over tasks), then the
+    chunks of each event are joined in order, so an event with a very large share of
+    all lines does not sort and join every line in one task; only its final text, the
+    output row itself, is built in one place."""
     requests = distinct_events(events.filter(F.col("evento_bb_id").isin(*codes.request))
                                .select("evento_id", "sinistro_id"))
     kept = (lines.filter(F.col("descricao").isNotNull())
                  .dropDuplicates(["evento_id", "seq_detalhe"])
                  .join(requests.select("evento_id"), "evento_id", "left_semi"))
-    texts = kept.groupBy("evento_id").agg(
-        F.sort_array(F.collect_list(F.struct("seq_detalhe", "descricao"))).alias("_lines"))
-    joined = texts.select(
-        "evento_id",
-        F.array_join(F.transform("_lines", lambda x: F.concat(F.lit(" "), x["descricao"])), "").alias("texto"))
-    return joined.join(requests, "evento_id", "inner").select("evento_id", "sinistro_id", "texto")
+    chunk = F.floor(F.col("seq_detalhe") / F.lit(chunk_lines)).cast("long")
+    pieces = kept.groupBy("evento_id", chunk.alias("_chunk")).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("seq_detalhe", "descricao"))),
+                                 lambda x: F.concat(F.lit(" "), x["descricao"])), "").alias("_text"))
+    texts = pieces.groupBy("evento_id").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_chunk", "_text"))),
+                                 lambda x: x["_text"]), "").alias("texto"))
+    return texts.join(requests, "evento_id", "inner").select("evento_id", "sinistro_id", "texto")
 
 
 def claim_request_checklist(texts: DataFrame, summary: DataFrame, document_type: int = 1189) -> DataFrame:

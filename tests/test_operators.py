@@ -132,3 +132,13 @@ def test_home_rural_scope_rules(spark):
     got = {r.sinistro_id: r.categoria for r in sc.claim_scope(claims, contracts, amend, dt.datetime(2023, 1, 1),
                                                                rules=sc.SCOPE_RULES_HOME_RURAL).collect()}
     assert got == {1: sc.HOME, 3: sc.HOME}
+
+
+def test_request_text_chunks_keep_line_order(spark):
+    from kestrel.plans.claim_views import request_text
+    lines = spark.createDataFrame([(7, i, f"l{i}") for i in range(1, 40)] + [(7, 5, "l5"), (8, 1, None), (9, 1, "x")],
+                                  "evento_id long, seq_detalhe int, descricao string")
+    events = spark.createDataFrame([(7, 1, 1130), (7, 1, 1130), (8, 1, 1130), (9, 2, 1100)],
+                                   "evento_id long, sinistro_id long, evento_bb_id long")
+    got = {r.evento_id: r.texto for r in request_text(lines, events, chunk_lines=4).collect()}
+    assert got == {7: "".join(f" l{i}" for i in range(1, 40))}
