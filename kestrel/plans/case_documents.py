@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from kestrel.functions.json import json_patch
 from kestrel.operators.sequence import number_within
 
 PENDING, FULFILLED = 1, 4
@@ -67,16 +69,54 @@ def claim_extra_checklist(requirements: DataFrame, requirement_documents: DataFr
 
 def promote_drafts(claims: DataFrame, drafts: DataFrame) -> DataFrame:
     """Claims matched to a stored draft by protocol number (exact, blanks never match)
-    inherit its group code, timeline and checklist; claims without a draft keep nulls.
-    Several drafts with one protocol resolve to the one with the highest group code."""
+    inherit its group code, timeline (with the claim number added to the notice stage)
+    and checklist; claims without a draft keep nulls. Several drafts with one protocol
+    resolve to the one with the highest group code."""
     usable = drafts.filter(F.coalesce(F.col("numeroProtocolo"), F.lit("")).rlike(r"\S"))
     one = usable.groupBy("numeroProtocolo").agg(
         F.max_by(F.struct("codigoAgrupador", "timeline", "checklist"), "codigoAgrupador").alias("_d"))
     joined = claims.join(one, claims["nr_ptc_aviso"] == one["numeroProtocolo"], "left")
+    promoted = F.col("numeroProtocolo").isNotNull()
     return joined.select(
         *[claims[c] for c in claims.columns],
-        F.col("_d.codigoAgrupador").alias("codigoAgrupador"), F.col("_d.timeline").alias("timeline"),
-        F.col("_d.checklist").alias("checklist"), F.col("numeroProtocolo").isNotNull().alias("promovido"))
+        F.col("_d.codigoAgrupador").alias("codigoAgrupador"),
+        F.when(promoted, add_claim_number(F.col("_d.timeline"), claims["sinistro_id"])).alias("timeline"),
+        F.col("_d.checklist").alias("checklist"), promoted.alias("promovido"))
+
+
+DETAIL_DOC = T.StructType([
+    T.StructField("dia", T.IntegerType()), T.StructField("id", T.IntegerType()),
+    T.StructField("nome", T.StringType()), T.StructField("descricao", T.StringType()),
+    T.StructField("numeroOrdemExibicao", T.IntegerType())])
+MONTH_DOC = T.StructType([
+    T.StructField("nome", T.StringType()), T.StructField("numeroOrdemExibicao", T.IntegerType()),
+    T.StructField("detalhes", T.ArrayType(DETAIL_DOC))])
+STAGE_DOC = T.StructType([
+    T.StructField("numero", T.IntegerType()), T.StructField("nome", T.StringType()),
+    T.StructField("status", T.IntegerType()), T.StructField("mesAno", T.ArrayType(MONTH_DOC))])
+TIMELINE_DOC = T.StructType([
+    T.StructField("numProtocolo", T.StringType()), T.StructField("sinistroId", T.StringType()),
+    T.StructField("etapas", T.ArrayType(STAGE_DOC))])
+CLAIM_NUMBER_DETAIL = "Número do sinistro"
+
+
+def add_claim_number(timeline: str | F.Column, claim_id: F.Column) -> F.Column:
+    """A stored timeline (JSON) with the claim id set and a claim-number detail (id 3)
+    added to the first month of the notice stage, unless one is there already. Ids are
+    parsed as text, so a timeline storing them as numbers or as strings reads alike."""
+    def edit(doc: F.Column) -> F.Column:
+        detail = F.struct(F.lit(0).alias("dia"), F.lit(3).alias("id"), F.lit(CLAIM_NUMBER_DETAIL).alias("nome"),
+                          claim_id.cast("string").alias("descricao"), F.lit(0).alias("numeroOrdemExibicao"))
+
+        def month(m, i):
+            has = F.exists(m["detalhes"], lambda d: d["id"] == 3)
+            return F.when((i == 0) & ~has, m.withField("detalhes", F.array_append(m["detalhes"], detail))).otherwise(m)
+
+        def stage(e):
+            return F.when(e["numero"] == 1, e.withField("mesAno", F.transform(e["mesAno"], month))).otherwise(e)
+        return doc.withField("sinistroId", claim_id.cast("string")).withField("etapas", F.transform(doc["etapas"], stage))
+    text = F.col(timeline) if isinstance(timeline, str) else timeline
+    return json_patch(text, TIMELINE_DOC, edit)
 
 
 def retire_drafts(drafts: DataFrame, claims: DataFrame, key_prefix: str = "draft:",
