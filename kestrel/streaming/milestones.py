@@ -3,10 +3,11 @@ read as a stream.
 
 Each micro-batch (``foreachBatch``):
 
-1. appends its events to an event store folder named after the batch id (a replayed
-   batch overwrites its own folder, so replays are idempotent);
+1. appends its events to an event store partitioned by claim bucket and batch id (a
+   replayed batch overwrites only its own partitions, so replays are idempotent);
 2. recomputes the summary rows of the claims the batch touches, from every stored
-   event of those claims plus the static tables;
+   event of those claims plus the static tables (only the touched claims' buckets are
+   read);
 3. writes those rows to a summary folder named after the batch id.
 
 The current summary is, per claim, the row of the highest batch id (the seed version,
@@ -27,10 +28,17 @@ from pyspark.sql import types as T
 from kestrel.sources.keysets import key_set_scan
 
 SEED_BATCH = -1
+BUCKETS = 64
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+def claim_bucket(key: str = "sinistro_id", buckets: int = BUCKETS):
+    """Bucket of a claim in the event store (a partition column)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType()),
+                                               T.StructField("batch_id", T.LongType())])
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -60,10 +68,15 @@ def maintain_summaries(spark: SparkSession, events: DataFrame, state_dir: str, c
         build(empty, None).write.mode("overwrite").parquet(_batch_path(summary, SEED_BATCH))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(store, batch_id))
-        stored = key_set_scan(spark, store, _with_batch(event_schema)).drop("batch_id")
-        touched = spark.read.parquet(_batch_path(store, batch_id)).select("sinistro_id").distinct()
-        rows = build(stored.join(touched, "sinistro_id", "left_semi"), touched)
+        # events land in (bucket, batch) partitions: a replayed batch overwrites only its
+        # own partitions, and the claims it touches are re-read from their buckets only
+        (batch.withColumns({"bucket": claim_bucket(), "batch_id": F.lit(batch_id).cast("long")})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch_id").parquet(store))
+        stored = spark.read.schema(_with_bucket(event_schema)).parquet(store)
+        touched = (stored.filter(F.col("batch_id") == F.lit(batch_id)).select("bucket", "sinistro_id").distinct())
+        mine = stored.join(touched, ["bucket", "sinistro_id"], "left_semi").drop("bucket", "batch_id")
+        rows = build(mine, touched.select("sinistro_id"))
         rows.write.mode("overwrite").parquet(_batch_path(summary, batch_id))
 
     query = (events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
