@@ -369,13 +369,11 @@ def claim_lifecycle_incremental(spark: SparkSession, base: str, window=(WINDOW[0
 
 def lake_ingest(spark: SparkSession, base: str, table: str = "claim_event", db: str = "claims") -> DataFrame:
     """Append the landed ``table`` batch to the lake (partitioned by export year and
-    month), register the lake table by name and log the batch as processed. Running it
-    again for the same batch appends nothing."""
+    month), register the lake table by name and log the batch as processed (ingesting
+    the same batch again into this lake appends nothing)."""
     root = scratch_path(spark, "lake")
     log = f"{root}/_processed"
-    batch = table_path(base, table)
-    lake.ingest_batch(spark, batch, root, db, table, log)
-    lake.ingest_batch(spark, batch, root, db, table, log)
+    lake.ingest_batch(spark, table_path(base, table), root, db, table, log)
     return lake.register_lake_table(spark, f"{db}_{table}", lake.lake_path(root, db, table))
 
 
