@@ -17,6 +17,7 @@ from kestrel.plans import catalogue as cat
 from kestrel.plans import change_feed as cf
 from kestrel.plans import claim_views as cv
 from kestrel.plans import milestones as ms
+from kestrel.plans import packs
 from kestrel.plans import scope as sc
 from kestrel.plans import stored_state as st
 from kestrel.plans import timeline as tl
@@ -616,3 +617,9 @@ def plan_documents_incremental(spark: SparkSession, base: str, since=WINDOW[0])
                                       t.service, t.question, t.answer)
     out = rf.incremental_refresh(previous, rebuilt, changed.withColumnRenamed(root, "planoId"), ["planoId"])
     return stage_table(out, scratch_path(spark, "plan_documents"))
+
+
+def plan_documents_sql_pack(spark: SparkSession, base: str) -> DataFrame:
+    """Flat plan documents built from configuration: manifest views with a version rank
+    and named Spark SQL stages."""
+    return packs.plan_documents_from_pack(spark, base)

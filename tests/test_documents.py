@@ -101,3 +101,9 @@ def test_incremental_documents_equal_full_rebuild(spark, data_root, since):
     inc = jobs.plan_documents_incremental(spark, base, since=dt.datetime.fromisoformat(since))
     full = jobs.plan_documents_flat(spark, base)
     assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
+
+
+def test_sql_pack_builds_the_same_documents(spark, base):
+    pack = jobs.plan_documents_sql_pack(spark, base)
+    flat = jobs.plan_documents_flat(spark, base)
+    assert pack.exceptAll(flat).count() == 0 and flat.exceptAll(pack).count() == 0
