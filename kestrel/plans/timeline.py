@@ -58,8 +58,9 @@ def _set(cond: Column, value, current: str) -> Column:
 
 def fold_statuses(state: DataFrame, profile: str = "A") -> DataFrame:
     """Apply the passes in order. ``state`` has one row per claim with the milestone
-    columns, ``checklist_complete`` (null without checklist) and ``rural`` (the claim's
-    layout has an inspection stage). Adds the status of each stage, the pass that last
+    columns, ``checklist_complete`` (null without checklist), optionally
+    ``extra_checklist_complete`` (requirement checklist outcome) and ``rural`` (the
+    claim's layout has an inspection stage). Adds the status of each stage, the pass that last
     cleared analysis and result, and the guard outcome of the guarded passes.
 
     Profile ``A`` (life and rural layouts) and profile ``B`` (one six-stage layout with
@@ -89,6 +90,17 @@ def fold_statuses(state: DataFrame, profile: str = "A") -> DataFrame:
     else:
         s = s.withColumn("st_docs", F.when(c & F.col("checklist_complete"), F.lit(3))
                          .when(c & (F.col("st_docs") == 0), F.lit(1)).otherwise(F.col("st_docs")))
+    # pass 3 (profile A): requirement checklist, when the state carries its outcome
+    if not b and "extra_checklist_complete" in state.columns:
+        e = _has("extra_checklist_complete")
+        pending = e & ~F.col("extra_checklist_complete")
+        s = s.withColumns({
+            "st_docs": F.when(e & F.col("extra_checklist_complete"), F.lit(3))
+                        .when(pending, F.lit(1)).otherwise(F.col("st_docs")),
+            "reset_ana": _set(pending & (F.col("st_ana") != 0), 3, "reset_ana"),
+            "st_ana": _set(pending, 0, "st_ana"),
+            "reset_res": _set(pending & (F.col("st_res") != 0), 3, "reset_res"),
+            "st_res": _set(pending, 0, "st_res")})
     # passes 4-6: inspection (layouts with an inspection stage)
     rural = F.col("rural")
     s = s.withColumn("st_insp", _set(rural & _has("requested"), 2, "st_insp"))

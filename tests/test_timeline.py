@@ -63,3 +63,14 @@ def test_carry_previous_keeps_uncleared_stored_details(spark):
     state = spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "sinistro_id long, reset_ana int, reset_res int")
     got = sorted((r.sinistro_id, r.etapa, r.mes_ano, r.dia) for r in tl.carry_previous(previous, current, state).collect())
     assert got == [(1, "ANALISE", "ABRIL/2022", 9), (1, "VISTORIA", "MARÇO/2022", 2), (2, "ANALISE", "MARÇO/2022", 5)]
+
+
+def test_requirement_checklist_pass(spark):
+    t0 = dt.datetime(2022, 1, 5)
+    rows = [(1, "VIDA", "P", t0, D, None, None, None, None, None, None, None, True, None, False),
+            (2, "VIDA", "P", t0, None, None, None, None, None, None, None, None, None, None, False)]
+    state = _state(spark, rows).withColumn(
+        "extra_checklist_complete", F.when(F.col("sinistro_id") == 1, F.lit(False)).otherwise(F.lit(True)))
+    s = {r.sinistro_id: r for r in tl.fold_statuses(state).collect()}
+    assert (s[1].st_docs, s[1].st_ana, s[1].reset_ana) == (1, 0, 3)
+    assert (s[2].st_docs, s[2].st_ana) == (3, 0)
