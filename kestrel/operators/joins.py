@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.versions import rows_at_group_max
@@ -64,14 +65,33 @@ def valid_at_join(facts: DataFrame, periods: DataFrame, keys: str | Sequence[str
 
 
 def followed_by(first: DataFrame, then: DataFrame, keys: str | Sequence[str], order: str,
-                value: str, name: str) -> DataFrame:
+                value: str, name: str, num_partitions: int | None = None) -> DataFrame:
     """Per row of ``first``: the minimum ``value`` among rows of ``then`` with the same
-    key and a greater ``order`` (theta self-join reduced to its minimum). The join is on
-    the key only, so use it where ``then`` has few rows per key; for the hot-key-safe
-    form reduce ``first`` to one threshold per key first (see the milestones)."""
+    key and a strictly greater ``order`` (null when there is none).
+
+    No pairs are formed. Both inputs are unioned and range-partitioned on (key, order
+    descending), so a key with a very large share of the rows spans many partitions;
+    each partition keeps a running minimum of the ``then`` values seen so far (rows of
+    greater order), and a small per-(partition, key) table supplies the minimum of all
+    earlier partitions. The cost is linear in the input; the rows of ``first`` travel
+    through the scan whole, so nothing is joined back by a generated id. The partitioned
+    rows are persisted so that both uses read one assignment of rows to partitions."""
     k = _keys(keys)
-    t = then.select(*k, F.col(order).alias("_o"), F.col(value).alias("_v"))
-    j = first.join(t, k, "left")
-    cand = F.when(F.col("_o") > F.col(order), F.col("_v"))
-    cols = [c for c in first.columns]
-    return j.groupBy(*cols).agg(F.min(cand).alias(name))
+    if num_partitions is None:
+        num_partitions = int(first.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_type = first.select(F.struct(*[F.col(c) for c in first.columns]).alias("_row")).schema["_row"].dataType
+    marked = first.select(*k, F.col(order).alias("_o"), F.lit(True).alias("_first"),
+                          F.struct(*[F.col(c) for c in first.columns]).alias("_row"),
+                          F.lit(None).cast(then.schema[value].dataType).alias("_v"))
+    others = then.select(*k, F.col(order).alias("_o"), F.lit(False).alias("_first"),
+                         F.lit(None).cast(row_type).alias("_row"), F.col(value).alias("_v"))
+    scan_order = [F.col("_o").desc(), F.col("_first").desc()]
+    ranged = marked.unionByName(others).repartitionByRange(num_partitions, *[F.col(c) for c in k], *scan_order)
+    local = ranged.withColumn("_part", F.spark_partition_id())
+    before = Window.partitionBy("_part", *k).orderBy(*scan_order).rowsBetween(Window.unboundedPreceding, -1)
+    local = local.withColumn("_lmin", F.min("_v").over(before)).persist(StorageLevel.MEMORY_AND_DISK)
+    part_min = local.groupBy("_part", *k).agg(F.min("_v").alias("_pmin"))
+    earlier = Window.partitionBy(*k).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_min.select("_part", *k, F.min("_pmin").over(earlier).alias("_omin"))
+    return (local.filter(F.col("_first")).join(offsets, ["_part", *k], "inner")
+            .select("_row.*", F.least(F.col("_lmin"), F.col("_omin")).alias(name)))

@@ -83,3 +83,16 @@ def test_json_patch_appends_nested(spark):
     out = df.select(json_patch(F.col("doc"), schema, lambda s: append_to(s, "t.itens", F.lit("b"))
                                .withField("id", F.lit("13"))).alias("d")).collect()[0].d
     assert out == '{"id":"13","t":{"itens":["a","b"]}}'
+
+
+def test_followed_by_with_hot_key_matches_brute_force(spark):
+    import random
+    rnd = random.Random(7)
+    first_rows = [(1 if i % 3 else rnd.randint(2, 5), rnd.randint(0, 500)) for i in range(300)]
+    then_rows = [(1 if i % 2 else rnd.randint(2, 5), rnd.randint(0, 500), rnd.randint(0, 1000)) for i in range(400)]
+    first = spark.createDataFrame(first_rows, "k long, o long")
+    then = spark.createDataFrame(then_rows, "k long, o long, v long")
+    got = sorted((r.k, r.o, r.m) for r in followed_by(first, then, "k", "o", "v", "m", num_partitions=6).collect())
+    expected = sorted((k, o, min((v for k2, o2, v in then_rows if k2 == k and o2 > o), default=None))
+                      for k, o in first_rows)
+    assert got == expected
