@@ -623,3 +623,14 @@ def plan_documents_sql_pack(spark: SparkSession, base: str) -> DataFrame:
     """Flat plan documents built from configuration: manifest views with a version rank
     and named Spark SQL stages."""
     return packs.plan_documents_from_pack(spark, base)
+
+
+def claim_kv_changes(spark: SparkSession, base: str, previous_as_of=WINDOW[0], as_of=AS_OF) -> DataFrame:
+    """Only the mutations that bring the claim hashes and index sets published by the run
+    at ``previous_as_of`` up to date at ``as_of``: changed or new fields, deleted fields,
+    added and removed set members."""
+    t = Tables(spark, base)
+    old_scope, new_scope = _scope(t, previous_as_of), _scope(t, as_of)
+    hashes = kv.hash_changes(cv.claim_kv_hashes(old_scope), cv.claim_kv_hashes(new_scope))
+    sets = kv.set_changes(cv.claim_kv_indexes(old_scope), cv.claim_kv_indexes(new_scope), seq=1)
+    return hashes.unionByName(sets)

@@ -1,9 +1,9 @@
 """Publishing key-value mutations.
 
 Mutations are rows ``(kv_key, op, field, value, seq)`` with ``op`` one of ``SET`` (value
-is a document), ``HSET`` (one hash field), ``SADD``/``SREM`` (set member in ``value``)
-and ``DEL``. Order matters only within one unit: a whole key for ``SET``/``DEL``, one
-field for ``HSET``, one member for ``SADD``/``SREM``. Mutations are hash-partitioned by
+is a document), ``HSET``/``HDEL`` (one hash field), ``SADD``/``SREM`` (set member in
+``value``) and ``DEL``. Order matters only within one unit: a whole key for
+``SET``/``DEL``, one field for ``HSET``/``HDEL``, one member for ``SADD``/``SREM``. Mutations are hash-partitioned by
 that unit and sorted by (unit, seq) within each partition, so each unit's mutations
 reach the store in order from one task, while a set or hash with a large share of all
 members is spread over many tasks. A whole-key ``DEL`` is ordered with ``SET`` on the
@@ -59,13 +59,39 @@ def as_mutations(df: DataFrame, op: str, key: str = "kv_key", field: str | None
         F.lit(seq).cast("long").alias("seq"))
 
 
+def hash_changes(stored: DataFrame, current: DataFrame, seq: int = 0) -> DataFrame:
+    """Mutations that turn the stored hashes (kv_key, field, value) into the current ones:
+    ``HSET`` for new or changed fields, ``HDEL`` for fields no longer present (stale list
+    slots included); unchanged fields send nothing."""
+    j = (stored.select("kv_key", "field", F.col("value").alias("_old"))
+         .join(current.select("kv_key", "field", F.col("value").alias("_new")), ["kv_key", "field"], "full_outer"))
+    op = (F.when(F.col("_new").isNull(), F.lit("HDEL"))
+          .when(F.col("_old").isNull() | (F.col("_old") != F.col("_new")), F.lit("HSET")))
+    return j.select("kv_key", op.alias("op"), "field", F.col("_new").alias("value"),
+                    F.lit(seq).cast("long").alias("seq")).filter(F.col("op").isNotNull())
+
+
+def set_changes(stored: DataFrame, current: DataFrame, seq: int = 0) -> DataFrame:
+    """``SADD`` for members new to a set, ``SREM`` for members no longer in it, from
+    (kv_key, member) rows."""
+    old = stored.select("kv_key", "member").distinct()
+    new = current.select("kv_key", "member").distinct()
+    added = new.join(old, ["kv_key", "member"], "left_anti").select(
+        "kv_key", F.lit("SADD").alias("op"), F.lit(None).cast("string").alias("field"),
+        F.col("member").alias("value"), F.lit(seq).cast("long").alias("seq"))
+    removed = old.join(new, ["kv_key", "member"], "left_anti").select(
+        "kv_key", F.lit("SREM").alias("op"), F.lit(None).cast("string").alias("field"),
+        F.col("member").alias("value"), F.lit(seq).cast("long").alias("seq"))
+    return added.unionByName(removed)
+
+
 def publish(mutations: DataFrame, client_factory: Callable[[], object], batch_size: int = BATCH_SIZE,
             num_partitions: int | None = None) -> None:
     """Send ``mutations`` to the store, in order per key, in transactions of
     ``batch_size``."""
     parts = num_partitions or int(mutations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     whole_key = F.col("op").isin("SET", "DEL")
-    member = F.when(F.col("op") == F.lit("HSET"), F.col("field")).otherwise(F.col("value"))
+    member = F.when(F.col("op").isin("HSET", "HDEL"), F.col("field")).otherwise(F.col("value"))
     unit = F.when(whole_key, F.lit(None).cast("string")).otherwise(member)
     ordered = (mutations.select(*MUTATION_COLUMNS).withColumn("_unit", unit)
                .repartition(parts, "kv_key", "_unit")

@@ -107,3 +107,15 @@ def test_sql_pack_builds_the_same_documents(spark, base):
     pack = jobs.plan_documents_sql_pack(spark, base)
     flat = jobs.plan_documents_flat(spark, base)
     assert pack.exceptAll(flat).count() == 0 and flat.exceptAll(pack).count() == 0
+
+
+def test_hash_and_set_changes(spark):
+    stored = spark.createDataFrame([("h", "a", "1"), ("h", "b", "2"), ("h", "list.[3]", "x")],
+                                   "kv_key string, field string, value string")
+    current = spark.createDataFrame([("h", "a", "1"), ("h", "b", "3"), ("h", "c", "4")],
+                                    "kv_key string, field string, value string")
+    got = sorted((r.op, r.field, r.value) for r in kv.hash_changes(stored, current).collect())
+    assert got == [("HDEL", "list.[3]", None), ("HSET", "b", "3"), ("HSET", "c", "4")]
+    old = spark.createDataFrame([("s", "1"), ("s", "2")], "kv_key string, member string")
+    new = spark.createDataFrame([("s", "2"), ("s", "3"), ("s", "3")], "kv_key string, member string")
+    assert sorted((r.op, r.value) for r in kv.set_changes(old, new).collect()) == [("SADD", "3"), ("SREM", "1")]
