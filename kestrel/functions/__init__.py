@@ -1,0 +1 @@
+"""Column expressions and JSON document helpers."""

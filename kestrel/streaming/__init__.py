@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: restartable lake ingestion and per-claim summaries kept
+current from the event stream."""
