@@ -12,7 +12,6 @@ Null and empty texts give no ids; null ids give an empty text.
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql.functions import arrow_udf
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words that a worker remembers before it starts afresh; about 100 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 #: Characters whose new words are merged together.
 MERGE_CHARS = 2_000_000
 UNRANKED = np.iinfo(np.int64).max
@@ -47,7 +46,7 @@ class ByteBpe:
     pair_merged: np.ndarray
     token_bytes: list[bytes]
     specials: dict[str, int]
-    known: dict[str, tuple[int, ...]] = field(default_factory=dict)
+    known: dict[str, bytes] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str) -> "ByteBpe":
@@ -73,8 +72,8 @@ class ByteBpe:
         return cls(size, np.array([vocab[c] for c in characters], np.int64), keys[order], order, merged[order],
                    token_bytes, specials)
 
-    def merge(self, words: list[bytes]) -> list[tuple[int, ...]]:
-        """Token ids of every (non-empty) word, merged together."""
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of every (non-empty) word as the bytes of 32-bit numbers, merged together."""
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         done_symbols, done_words = [], []
@@ -102,9 +101,9 @@ class ByteBpe:
             symbols, word = symbols[keep], word[keep]
         words_of = np.concatenate(done_words)
         order = np.argsort(words_of, kind="stable")
-        ids = np.concatenate(done_symbols)[order].tolist()
-        ends = np.cumsum(np.bincount(words_of, minlength=len(words))).tolist()
-        return [tuple(ids[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
+        ids = np.concatenate(done_symbols)[order].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(words_of, minlength=len(words)))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends[:-1]], ends)]
 
     def split(self, text: str) -> list[str]:
         """Words of a text; a special token in it is a word of its own."""
@@ -113,7 +112,7 @@ class ByteBpe:
         pieces = regex.split("(" + "|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True))) + ")", text)
         return [w for k, p in enumerate(pieces) for w in ([p] if k % 2 else WORD.findall(p))]
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text, in order."""
         waiting, chars = [], 0
         for text in texts:
@@ -124,15 +123,15 @@ class ByteBpe:
                 waiting, chars = [], 0
         yield from self._ids(waiting)
 
-    def _ids(self, split: list[list[str]]) -> Iterator[list[int]]:
+    def _ids(self, split: list[list[str]]) -> Iterator[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        self.known.update({t: (i,) for t, i in self.specials.items()})
+        self.known.update({t: np.int32(i).tobytes() for t, i in self.specials.items()})
         new = list(set().union(*split).difference(self.known))
         if new:
             self.known.update(zip(new, self.merge([w.encode() for w in new])))
         for words in split:
-            yield list(chain.from_iterable(map(self.known.__getitem__, words)))
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids, special tokens included; bytes that are no UTF-8 become
@@ -147,11 +146,9 @@ def encode_column(text: Column, path: str) -> Column:
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, ends = [], [0]
-        for found in tokenizer.encode(t.as_py() for t in texts):
-            ids.append(np.array(found, np.int32))
-            ends.append(ends[-1] + len(found))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        ids = list(tokenizer.encode(t.as_py() for t in texts))
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
     return encode.asNondeterministic()(text)  # else Spark may run it once per use
 
@@ -162,6 +159,8 @@ def decode_column(ids: Column, path: str) -> Column:
 
     @arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
-        return pa.array((tokenizer.decode(i.as_py() or []) for i in batch), pa.string())
+        ids = batch.flatten().to_numpy(zero_copy_only=False).tolist()
+        ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array((tokenizer.decode(ids[a:b]) for a, b in zip([0, *ends], ends)), pa.string())
 
     return decode.asNondeterministic()(ids)

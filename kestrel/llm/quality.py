@@ -30,12 +30,13 @@ def count_features(texts: list[str]) -> np.ndarray:
     with a share of about 1/2, 1/4, ... of it make up, as heavy together as the counts.
     Each text starts and ends with a zero byte, so that the shortest ones have features too."""
     raw = np.frombuffer("".join(f"\0{t}\0\0" for t in texts).encode(), np.uint8).astype(np.uint32)
-    ends = np.cumsum([len(t.encode()) + 3 for t in texts])
+    lengths = np.array([len(t.encode()) + 3 for t in texts])
+    ends = np.cumsum(lengths)
     hashed = (raw[:-2] * np.uint32(65_599) + raw[1:-1]) * np.uint32(65_599) + raw[2:]
     hashed = (hashed * np.uint32(2_654_435_761)) >> np.uint32(20)
-    lengths = np.diff(ends, prepend=0)
-    lengths[-1] -= 2
-    cell = np.repeat(np.arange(len(texts)) * HASHED, lengths) + hashed
+    within = np.ones(len(raw), bool)
+    within[ends - 1] = within[ends - 2] = False  # these sequences reach into the next text
+    cell = np.repeat(np.arange(len(texts)) * HASHED, lengths - 2) + hashed[within[:-2]]
     counts = np.bincount(cell, minlength=len(texts) * HASHED).reshape(len(texts), HASHED)
     row, column = np.nonzero(counts)
     share = counts[row, column] / counts.sum(1)[row]
