@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.plans import case_documents as cd
 from kestrel.plans import catalogue as cat
 from kestrel.plans import change_feed as cf
 from kestrel.plans import claim_views as cv
@@ -22,7 +23,7 @@ from kestrel.plans import scope as sc
 from kestrel.plans import stored_state as st
 from kestrel.plans import timeline as tl
 from kestrel.operators import refresh as rf
-from kestrel.session import local_path, scratch_path
+from kestrel.session import scratch_path
 from kestrel.streaming import milestones as sm
 from kestrel.sources import delimited, extract, lake
 from kestrel.sources import keysets as ks
@@ -444,18 +445,15 @@ def run_timeline_stream(spark: SparkSession, base: str, landing_dir: str, state_
 
 # Key-value publishing ----------------------------------------------------------------
 
-def _mutation_log(spark: SparkSession, name: str) -> str:
-    return local_path(scratch_path(spark, name))
-
-
-def plan_kv_documents(spark: SparkSession, base: str, batch_size: int = kv.BATCH_SIZE) -> DataFrame:
+def plan_kv_documents(spark: SparkSession, base: str, batch_size: int = kv.BATCH_SIZE,
+                      client_factory=kv.DryRun) -> DataFrame:
     """Plan documents as ``plan-<id>`` -> JSON (the lowest-id top plan also under
     ``plan-top``), published in transactions of ``batch_size``; returns what was
     published."""
     docs = cat.plan_kv_documents(plan_documents_flat(spark, base))
-    folder = _mutation_log(spark, "plan_kv")
-    kv.publish(kv.as_mutations(docs, "SET", value="kv_value"), kv.file_log_factory(folder), batch_size)
-    return kv.read_mutation_log(spark, folder).select("kv_key", F.col("value").alias("kv_value"))
+    published = stage_table(kv.as_mutations(docs, "SET", value="kv_value"), scratch_path(spark, "plan_kv"))
+    kv.publish(published, client_factory, batch_size)
+    return published.select("kv_key", F.col("value").alias("kv_value"))
 
 
 def claim_mutations(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -466,12 +464,12 @@ def claim_mutations(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     return hashes.unionByName(sets)
 
 
-def kv_publish(spark: SparkSession, base: str, batch_size: int = kv.BATCH_SIZE) -> DataFrame:
+def kv_publish(spark: SparkSession, base: str, batch_size: int = kv.BATCH_SIZE, client_factory=kv.DryRun) -> DataFrame:
     """Publish the claim hashes and index sets in ordered transactions; returns the
     recorded mutations with their transaction."""
-    folder = _mutation_log(spark, "claim_kv")
-    kv.publish(claim_mutations(spark, base), kv.file_log_factory(folder), batch_size)
-    return kv.read_mutation_log(spark, folder)
+    published = stage_table(claim_mutations(spark, base), scratch_path(spark, "claim_kv"))
+    kv.publish(published, client_factory, batch_size)
+    return published
 
 
 # Timelines ---------------------------------------------------------------------------
@@ -537,12 +535,19 @@ def case_history(spark: SparkSession, base: str) -> DataFrame:
     return st.case_history(Tables(spark, base).claim_event)
 
 
+def case_coverages(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Open coverages of the in-scope claims, indexed from 0 by coverage id."""
+    t = Tables(spark, base)
+    return cd.case_coverages(_scope(t, as_of), t.claim_child.filter(F.col("fonte") == "coverage"))
+
+
 def claim_kv_children(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """History child hashes of the in-scope claims and the indexed list fields on each
-    claim hash."""
+    """History and coverage child hashes of the in-scope claims, and the indexed list
+    fields on each claim hash."""
     t = Tables(spark, base)
     history = st.case_history(t.claim_event.join(_scope(t, as_of).select("sinistro_id"), "sinistro_id", "left_semi"))
-    return st.kv_children(history, "claim", "sinistro_id", "historico")
+    return (st.kv_children(history, "claim", "sinistro_id", "historico")
+            .unionByName(st.kv_children(case_coverages(spark, base, as_of), "claim", "sinistro_id", "coberturas")))
 
 
 def checklist_merge(spark: SparkSession, base: str, previous_bound=WINDOW[0]) -> DataFrame:

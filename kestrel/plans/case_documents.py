@@ -119,17 +119,21 @@ def add_claim_number(timeline: str | F.Column, claim_id: F.Column) -> F.Column:
     return json_patch(text, TIMELINE_DOC, edit)
 
 
-def retire_drafts(drafts: DataFrame, claims: DataFrame, key_prefix: str = "draft:",
-                  index_sets: tuple[str, ...] = ("draft:all",)) -> DataFrame:
-    """Mutations that delete every draft promoted to a claim (same non-blank protocol)
-    and remove it from the draft index sets: (kv_key, op, field, value, seq)."""
+def retire_drafts(drafts: DataFrame, claims: DataFrame) -> DataFrame:
+    """Mutations that delete every draft promoted to a claim (same non-blank protocol) and its
+    index memberships: (kv_key, op, field, value, seq). A draft is a member of ``draft:all``,
+    of the set of its group code and of the set of its claim's proposal; its own set
+    ``draft:<protocol>:idx`` names the latter two and goes with it."""
     usable = drafts.filter(F.coalesce(F.col("numeroProtocolo"), F.lit("")).rlike(r"\S"))
-    promoted = usable.join(claims.select(F.col("nr_ptc_aviso").alias("numeroProtocolo")).distinct(),
-                           "numeroProtocolo", "left_semi").select("numeroProtocolo").distinct()
-    key = F.concat(F.lit(key_prefix), F.col("numeroProtocolo"))
-    deletes = promoted.select(key.alias("kv_key"), F.lit("DEL").alias("op"), F.lit(None).cast("string").alias("field"),
-                              F.lit(None).cast("string").alias("value"), F.lit(1).cast("long").alias("seq"))
-    removals = promoted.select(F.explode(F.array(*[F.lit(s) for s in index_sets])).alias("kv_key"),
-                               F.lit("SREM").alias("op"), F.lit(None).cast("string").alias("field"),
-                               F.col("numeroProtocolo").alias("value"), F.lit(0).cast("long").alias("seq"))
-    return deletes.unionByName(removals)
+    promoted = usable.select("numeroProtocolo", "codigoAgrupador").join(
+        claims.select(F.col("nr_ptc_aviso").alias("numeroProtocolo"), "proposta_id").distinct(), "numeroProtocolo")
+    key = F.concat(F.lit("draft:"), F.col("numeroProtocolo"))
+    none = F.lit(None).cast("string")
+    deletes = promoted.select(F.explode(F.array(key, F.concat(key, F.lit(":idx")))).alias("kv_key"), F.lit("DEL").alias("op"),
+                              none.alias("field"), none.alias("value"), F.lit(1).cast("long").alias("seq"))
+    sets = F.array(F.lit("draft:all"), F.concat(F.lit("draft:group:"), F.col("codigoAgrupador").cast("string")),
+                   F.concat(F.lit("draft:proposal:"), F.col("proposta_id").cast("string")))
+    removals = (promoted.select(F.explode(sets).alias("kv_key"), F.lit("SREM").alias("op"), none.alias("field"),
+                                F.col("numeroProtocolo").alias("value"), F.lit(0).cast("long").alias("seq"))
+                .filter(F.col("kv_key").isNotNull()))  # a draft without group code is in no such set
+    return deletes.unionByName(removals).distinct()

@@ -91,7 +91,7 @@ ANSWER_DOC = T.StructType([
     T.StructField("proximaPerguntaId", T.LongType()),
     T.StructField("ordemResposta", T.IntegerType()),
     T.StructField("razaoResposta", T.StringType()),
-    T.StructField("tipoResposta", T.LongType()),
+    T.StructField("tipoResposta", T.StringType()),
     T.StructField("campoReferencia", T.StringType()),
     T.StructField("dadosFonteExterna", T.BooleanType()),
 ])
@@ -101,7 +101,7 @@ QUESTION_DOC = T.StructType([
     T.StructField("perguntaPreparacao", T.BooleanType()),
     T.StructField("multiplasRespostas", T.BooleanType()),
     T.StructField("razaoPergunta", T.StringType()),
-    T.StructField("tipoPergunta", T.LongType()),
+    T.StructField("tipoPergunta", T.StringType()),
     T.StructField("respostas", T.ArrayType(ANSWER_DOC)),
 ])
 SERVICE_DOC = T.StructType([
@@ -166,7 +166,8 @@ def _offered_services(plan_service: DataFrame, service: DataFrame, question: Dat
     service_docs = (services.join(question_lists, on="servico_id", how="left")
                     .select("servico_id", "codigo_ama", "txt_servico", F.col("descricao").alias("descricao_servico"),
                             "questionario"))
-    return current_plan_services(plan_service).join(service_docs, on="servico_id", how="inner")
+    offered = current_plan_services(plan_service).withColumn("ordem", null_default("ordem", DEFAULT_ORDER))
+    return offered.join(service_docs, on="servico_id", how="inner")
 
 
 def _service_fields() -> dict:
@@ -181,14 +182,16 @@ def _service_fields() -> dict:
         "limiteAcionamentos": null_default("quantidade_servico", 0),
         "tipoFranquiaServico": null_default("tipo_limite_franquia", "S"),
         "prioritario": flag_to_bool("prioritario"),
-        "ordem": null_default("ordem", 100),
+        "ordem": "ordem",
         "diasAcionamento": null_default("dias_acionamento", 0),
         "itensNaoInclusos": F.lit(None).cast(T.ArrayType(T.StringType())),
         "questionario": "questionario",
     }
 
 
+#: By the order that a document shows.
 SERVICE_ORDER = ["ordem", "servico_id", "dt_inicio_vigencia"]
+DEFAULT_ORDER = 100
 
 
 def _plan_header(plans: DataFrame) -> list:

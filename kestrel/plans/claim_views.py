@@ -117,14 +117,20 @@ TIMELINE_LAYOUTS = {
     "VIDA": [(1, "AVISO"), (2, "DOCUMENTOS"), (3, "ANALISE"), (4, "RESULTADO")],
 }
 
+#: The same stages under the short names of the seed table.
+SEED_LAYOUTS = {
+    RURAL: [(1, "notice"), (2, "documents"), (3, "inspection"), (4, "analysis"), (5, "result")],
+    "VIDA": [(1, "notice"), (2, "documents"), (3, "analysis"), (4, "result")],
+}
+
 
-def timeline_layout(spark, layouts=TIMELINE_LAYOUTS) -> DataFrame:
+def timeline_layout(spark, layouts=SEED_LAYOUTS) -> DataFrame:
     rows = [(cat, n, name) for cat, stages in layouts.items() for n, name in stages]
     return spark.createDataFrame(rows, "categoria string, numero int, etapa string")
 
 
 def claim_timeline_seed(scope: DataFrame, existing: DataFrame | None = None,
-                        layouts=TIMELINE_LAYOUTS) -> DataFrame:
+                        layouts=SEED_LAYOUTS) -> DataFrame:
     """Initial stages of every in-scope claim without a stored timeline. The notice stage
     starts done (status 3) with its three details (notice made, protocol number, claim
     number), two when the protocol is blank; other stages start at 0 with a placeholder.

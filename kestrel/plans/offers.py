@@ -31,7 +31,7 @@ def service_items(service_order: DataFrame) -> DataFrame:
         F.coalesce(F.col("id_servico"), F.lit(0)).alias("id_assistencia"),
         F.coalesce(F.col("id_ordem"), F.lit(100)).alias("ordem_oferta"),
         (F.lower(F.coalesce(F.col("emergencial"), F.lit(""))) == F.lit("s")).alias("prioritario_oferta"),
-    ).agg(F.collect_list(F.coalesce(F.col("itens_nao_inclusos"), F.lit(""))).alias("itens"))
+    ).agg(F.sort_array(F.collect_list(F.coalesce(F.col("itens_nao_inclusos"), F.lit("")))).alias("itens"))
 
 
 def _chain(offer_plan: DataFrame, plan_package: DataFrame, offer_package: DataFrame,

@@ -33,7 +33,7 @@ FLAT_CATALOGUE_STAGES = {
                transform(sort_array(collect_list(struct(ordem AS k1, resposta_id AS k2, named_struct(
                    'respostaId', resposta_id, 'descricaoResposta', coalesce(resposta, ''),
                    'proximaPerguntaId', proxima_pergunta, 'ordemResposta', coalesce(ordem, 0),
-                   'razaoResposta', coalesce(razao, ''), 'tipoResposta', tp_resposta_id,
+                   'razaoResposta', coalesce(razao, ''), 'tipoResposta', CAST(tp_resposta_id AS STRING),
                    'campoReferencia', campo_referencia,
                    'dadosFonteExterna', coalesce(dados_fonte_externa = 'S', false)) AS v))), x -> x.v) AS respostas
         FROM pk_answer WHERE linha = 1 GROUP BY pergunta_id""",
@@ -43,13 +43,13 @@ FLAT_CATALOGUE_STAGES = {
                    'perguntaId', q.pergunta_id, 'descricaoPergunta', coalesce(q.pergunta, ''),
                    'perguntaPreparacao', coalesce(q.preparacao = 'S', false),
                    'multiplasRespostas', coalesce(q.multiplas_respostas = 'S', false),
-                   'razaoPergunta', q.razao, 'tipoPergunta', q.tp_pergunta_id,
+                   'razaoPergunta', q.razao, 'tipoPergunta', CAST(q.tp_pergunta_id AS STRING),
                    'respostas', a.respostas) AS v))), x -> x.v) AS questionario
         FROM pk_question q LEFT JOIN s1_answers a ON a.pergunta_id = q.pergunta_id
         WHERE q.linha = 1 GROUP BY q.servico_id""",
     "s3_services": """
         SELECT ps.plano_assistencia_id,
-               transform(sort_array(collect_list(struct(ps.ordem AS k1, ps.servico_id AS k2,
+               transform(sort_array(collect_list(struct(coalesce(ps.ordem, 100) AS k1, ps.servico_id AS k2,
                    ps.dt_inicio_vigencia AS k3, named_struct(
                    'servicoId', ps.servico_id, 'codigoParceiro', coalesce(s.codigo_ama, ''),
                    'nomeServico', coalesce(s.txt_servico, ''), 'descricaoServico', coalesce(s.descricao, ''),

@@ -1,4 +1,4 @@
--- History child hashes of in-scope claims and the indexed list fields on each claim hash.
+-- History and coverage child hashes of in-scope claims and the indexed list fields on each claim hash.
 WITH k AS (SELECT c.*, cl.sinistro_id, cl.nr_ptc_aviso, cl.evento_sinistro_id, cl.dt_aviso_sinistro,
                   cl.dt_ocorrencia_sinistro, cl.situacao AS claim_status, cl.solicitante_id
            FROM claim cl JOIN contract c ON c.proposta_id = cl.proposta_id
@@ -41,9 +41,15 @@ names(evento_bb_id, nome_evento) AS (VALUES
 h AS (SELECT ev.sinistro_id, row_number() OVER (PARTITION BY ev.sinistro_id ORDER BY ev.evento_id) - 1 AS indice,
              ev.evento_id, ev.evento_bb_id, coalesce(names.nome_evento, 'Andamento do processo') AS nome_evento, ev.dt_evento
       FROM ev LEFT JOIN names ON names.evento_bb_id = ev.evento_bb_id),
-c AS (SELECT *, 'claim:' || CAST(sinistro_id AS VARCHAR) || ':historico:' || CAST(indice AS VARCHAR) AS ck FROM h)
+c AS (SELECT *, 'claim:' || CAST(sinistro_id AS VARCHAR) || ':historico:' || CAST(indice AS VARCHAR) AS ck FROM h),
+o AS (SELECT 'claim:' || CAST(sinistro_id AS VARCHAR) AS pk, tp_cobertura_id, val_estimativa,
+             CAST(row_number() OVER (PARTITION BY sinistro_id ORDER BY tp_cobertura_id NULLS FIRST, val_estimativa NULLS FIRST) - 1 AS VARCHAR) AS i
+      FROM claim_child WHERE fonte = 'coverage' AND dt_fim_vigencia IS NULL AND sinistro_id IN (SELECT sinistro_id FROM scope))
 SELECT ck AS kv_key, 'evento_id' AS field, CAST(evento_id AS VARCHAR) AS value FROM c
 UNION ALL SELECT ck, 'evento_bb_id', CAST(evento_bb_id AS VARCHAR) FROM c
 UNION ALL SELECT ck, 'nome_evento', nome_evento FROM c
 UNION ALL SELECT ck, 'dt_evento', strftime(dt_evento, '%Y-%m-%d %H:%M:%S') FROM c
 UNION ALL SELECT 'claim:' || CAST(sinistro_id AS VARCHAR), 'historico.[' || CAST(indice AS VARCHAR) || ']', ck FROM c
+UNION ALL SELECT pk || ':coberturas:' || i, 'tp_cobertura_id', CAST(tp_cobertura_id AS VARCHAR) FROM o WHERE tp_cobertura_id IS NOT NULL
+UNION ALL SELECT pk || ':coberturas:' || i, 'val_estimativa', CAST(val_estimativa AS VARCHAR) FROM o WHERE val_estimativa IS NOT NULL
+UNION ALL SELECT pk, 'coberturas.[' || i || ']', pk || ':coberturas:' || i FROM o

@@ -38,7 +38,7 @@ p AS (
 al AS (
   SELECT pergunta_id, list({'respostaId': resposta_id, 'descricaoResposta': coalesce(resposta, ''),
                             'proximaPerguntaId': proxima_pergunta, 'ordemResposta': coalesce(ordem, 0),
-                            'razaoResposta': coalesce(razao, ''), 'tipoResposta': tp_resposta_id,
+                            'razaoResposta': coalesce(razao, ''), 'tipoResposta': CAST(tp_resposta_id AS VARCHAR),
                             'campoReferencia': campo_referencia,
                             'dadosFonteExterna': coalesce(dados_fonte_externa = 'S', false)}
                            ORDER BY ordem NULLS FIRST, resposta_id NULLS FIRST) AS respostas
@@ -47,7 +47,7 @@ ql AS (
   SELECT q.servico_id, list({'perguntaId': q.pergunta_id, 'descricaoPergunta': coalesce(q.pergunta, ''),
                              'perguntaPreparacao': coalesce(q.preparacao = 'S', false),
                              'multiplasRespostas': coalesce(q.multiplas_respostas = 'S', false),
-                             'razaoPergunta': q.razao, 'tipoPergunta': q.tp_pergunta_id, 'respostas': al.respostas}
+                             'razaoPergunta': q.razao, 'tipoPergunta': CAST(q.tp_pergunta_id AS VARCHAR), 'respostas': al.respostas}
                             ORDER BY q.pergunta_id NULLS FIRST) AS questionario
   FROM q LEFT JOIN al ON al.pergunta_id = q.pergunta_id GROUP BY q.servico_id),
 sc AS (
@@ -61,7 +61,7 @@ sc AS (
                'prioritario': coalesce(ps.prioritario = 'S', false), 'ordem': coalesce(ps.ordem, 100),
                'diasAcionamento': coalesce(ps.dias_acionamento, 0), 'itensNaoInclusos': NULL::VARCHAR[],
                'questionario': ql.questionario}
-              ORDER BY ps.ordem NULLS FIRST, ps.servico_id NULLS FIRST, ps.dt_inicio_vigencia NULLS FIRST) AS servicos
+              ORDER BY coalesce(ps.ordem, 100), ps.servico_id NULLS FIRST, ps.dt_inicio_vigencia NULLS FIRST) AS servicos
   FROM ps JOIN s ON s.servico_id = ps.servico_id LEFT JOIN ql ON ql.servico_id = ps.servico_id
   WHERE ps.categoria_servico_id IS NOT NULL
   GROUP BY ps.plano_assistencia_id, ps.dt_inicio_vigencia, ps.categoria_servico_id),

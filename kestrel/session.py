@@ -8,7 +8,6 @@ is unset (a local session, a test) does :func:`scratch_root` create one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,6 +54,8 @@ def scratch_root(spark: SparkSession) -> str:
     none (local runs and tests only) a fresh local folder is created and registered."""
     root = checkpoint_root(spark)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         root = tempfile.mkdtemp(prefix="kestrel-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
@@ -65,12 +66,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the scratch root for one run's output ``name``."""
     root = scratch_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to local file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

@@ -18,12 +18,10 @@ The store client is supplied by the caller through a factory called once per tas
 
 from __future__ import annotations
 
-import json
-import os
 import sys
 from collections.abc import Callable, Iterable
 
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +43,7 @@ def _send(client, batch: list[dict]) -> None:
     if replies is None or len(replies) != len(batch):
         raise StoreReplyError(f"expected {len(batch)} replies, got {replies!r}")
     for mutation, reply in zip(batch, replies):
-        if reply not in OK_REPLIES:
+        if not any(type(reply) is type(ok) and reply == ok for ok in OK_REPLIES):  # False is no 0
             raise StoreReplyError(f"store replied {reply!r} to {mutation['op']} {mutation['kv_key']}")
 
 
@@ -114,42 +112,12 @@ def publish(mutations: DataFrame, client_factory: Callable[[], object], batch_si
     ordered.foreachPartition(run)
 
 
-class FileMutationLog:
-    """A client that records each transaction as one JSON-lines file instead of sending
-    it, for dry runs and audits. File names are (partition, transaction number), so a
-    retried task overwrites its own files rather than adding new ones; each file is
-    written under a temporary name and renamed into place."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-        ctx = TaskContext.get()
-        self.partition = ctx.partitionId() if ctx else 0
-        self.count = 0
-        os.makedirs(folder, exist_ok=True)
+class DryRun:
+    """A client that accepts every transaction and sends nothing. Callers that want a record
+    of what was published store the mutations as a table first and publish that."""
 
     def transaction(self, batch: list[dict]) -> list[str]:
-        name = os.path.join(self.folder, f"txn-{self.partition:05d}-{self.count:06d}.json")
-        tmp = name + ".inprogress"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for mutation in batch:
-                fh.write(json.dumps(mutation, ensure_ascii=False) + "\n")
-        os.replace(tmp, name)
-        self.count += 1
         return ["OK"] * len(batch)
 
     def close(self) -> None:
         pass
-
-
-def file_log_factory(folder: str) -> Callable[[], FileMutationLog]:
-    """Client factory for :func:`publish` that records transactions under ``folder``."""
-    def make() -> FileMutationLog:
-        return FileMutationLog(folder)
-    return make
-
-
-def read_mutation_log(spark, folder: str) -> DataFrame:
-    """The mutations recorded by :class:`FileMutationLog`, with the transaction file."""
-    schema = "kv_key string, op string, field string, value string, seq long"
-    return (spark.read.schema(schema).json(os.path.join(folder, "txn-*.json"))
-            .withColumn("transaction", F.col("_metadata.file_name")))

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["plan", "plan_service", "service", "question", "answer", "contract", "amendment",
-          "claim", "claim_event", "claim_payment", "claim_inspection", "event_line"]
+          "claim", "claim_event", "claim_payment", "claim_inspection", "event_line", "claim_child"]
 
 
 def data_dir(scale: str) -> str:

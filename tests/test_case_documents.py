@@ -36,7 +36,8 @@ def test_basic_and_extra_checklists(spark):
 
 
 def test_draft_promotion_and_retirement(spark):
-    claims = spark.createDataFrame([(1, "P1"), (2, "  "), (3, None), (4, "P9")], "sinistro_id long, nr_ptc_aviso string")
+    claims = spark.createDataFrame([(1, "P1", 70), (2, "  ", 71), (3, None, 72), (4, "P9", 73)],
+                                   "sinistro_id long, nr_ptc_aviso string, proposta_id long")
     # made-up stored drafts for the test
     drafts = spark.createDataFrame([("P1", 5, '{"etapas":[]}', "c1"), ("P1", 8, '{"etapas":[1]}', "c2"),
                                     ("  ", 1, "{}", "c"), ("P7", 2, "{}", "c")],
@@ -44,7 +45,8 @@ def test_draft_promotion_and_retirement(spark):
     got = {r.sinistro_id: (r.codigoAgrupador, r.promovido) for r in cd.promote_drafts(claims, drafts).collect()}
     assert got == {1: (8, True), 2: (None, False), 3: (None, False), 4: (None, False)}
     muts = sorted((r.kv_key, r.op, r.value) for r in cd.retire_drafts(drafts, claims).collect())
-    assert muts == [("draft:P1", "DEL", None), ("draft:all", "SREM", "P1")]
+    assert muts == [("draft:P1", "DEL", None), ("draft:P1:idx", "DEL", None), ("draft:all", "SREM", "P1"),
+                    ("draft:group:5", "SREM", "P1"), ("draft:group:8", "SREM", "P1"), ("draft:proposal:70", "SREM", "P1")]
 
 
 def test_claim_number_added_once_and_id_forms_accepted(spark):

@@ -1,7 +1,6 @@
 """Plan documents: JSON round trip, alias key, and ordered publishing in batches."""
 
 import os
-import tempfile
 
 import sys
 
@@ -56,19 +55,27 @@ def refusing():
     return Refusing()
 
 
+def test_false_is_no_success():
+    with pytest.raises(kv.StoreReplyError):
+        kv._send(type("Store", (), {"transaction": lambda self, batch: [False]})(), [{"op": "SET", "kv_key": "k"}])
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def test_publish_batches_and_fails_on_error_reply(spark):
     rows = [(f"k{i % 5}", "HSET", f"f{i}", str(i), i) for i in range(23)]
     df = spark.createDataFrame(rows, "kv_key string, op string, field string, value string, seq long")
-    folder = tempfile.mkdtemp(prefix="kestrel-kv-")
-    kv.publish(df, kv.file_log_factory(folder), batch_size=4, num_partitions=2)
-    log = kv.read_mutation_log(spark, folder)
-    assert log.count() == 23
-    assert log.groupBy("transaction").count().agg(F.max("count")).collect()[0][0] <= 4
-    per_key = log.groupBy("kv_key").agg(F.countDistinct("transaction").alias("n"))
-    assert per_key.count() == 5
+    kv.publish(df, kv.DryRun, batch_size=4, num_partitions=2)
+    batches = spark.sparkContext.accumulator(0)
+
+    class Counting(kv.DryRun):
+        def transaction(self, batch):
+            assert len(batch) <= 4 and [m["seq"] for m in batch if m["kv_key"] == batch[0]["kv_key"]]
+            batches.add(len(batch))
+            return [True] * len(batch)
+    kv.publish(df, Counting, batch_size=4, num_partitions=2)
+    assert batches.value == 23
     with pytest.raises(Exception) as failure:
         kv.publish(df, refusing, batch_size=4, num_partitions=2)
     assert "store replied 'ERR'" in str(failure.value)

@@ -1,6 +1,6 @@
 """Scratch locations come from the session's checkpoint setting and are unique per run."""
 
-from kestrel.session import checkpoint_root, local_path, scratch_path, scratch_root
+from kestrel.session import checkpoint_root, scratch_path, scratch_root
 
 
 def test_scratch_paths_live_under_the_checkpoint_folder(spark):
@@ -8,9 +8,3 @@ def test_scratch_paths_live_under_the_checkpoint_folder(spark):
     assert root == checkpoint_root(spark)
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and a.startswith(root.rstrip("/") + "/x-") and b.startswith(root.rstrip("/") + "/x-")
-
-
-def test_local_path_strips_scheme():
-    assert local_path("file:/tmp/a/b") == "/tmp/a/b"
-    assert local_path("file:///tmp/a") == "/tmp/a"
-    assert local_path("/tmp/c") == "/tmp/c"
