@@ -12,7 +12,7 @@ built from
 
 Aggregates combine map-side, so the catastrophe claim that holds a large share of the
 log is reduced to one partial row per task before any shuffle. Threshold joins put the
-per-claim table on one side; adaptive execution splits a skewed event partition.
+per-claim table on one side; the events of one claim meet in one task there.
 """
 
 from __future__ import annotations
