@@ -159,8 +159,8 @@ def decode_column(ids: Column, path: str) -> Column:
 
     @arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
-        ids = batch.flatten().to_numpy(zero_copy_only=False).tolist()
+        ids = batch.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-        return pa.array((tokenizer.decode(ids[a:b]) for a, b in zip([0, *ends], ends)), pa.string())
+        return pa.array((tokenizer.decode(ids[a:b].tolist()) for a, b in zip([0, *ends], ends)), pa.string())
 
     return decode.asNondeterministic()(ids)
