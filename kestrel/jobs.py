@@ -23,6 +23,7 @@ from kestrel.plans import scope as sc
 from kestrel.plans import stored_state as st
 from kestrel.plans import timeline as tl
 from kestrel.operators import refresh as rf
+from kestrel.operators.joins import join_spread
 from kestrel.session import scratch_path
 from kestrel.streaming import milestones as sm
 from kestrel.sources import delimited, extract, lake
@@ -229,7 +230,8 @@ def claim_request_checklist(spark: SparkSession, base: str) -> DataFrame:
 
 def checklist_complete(spark: SparkSession, base: str) -> DataFrame:
     """Whether each claim's checklist has no pending document."""
-    return cv.checklist_complete(claim_request_checklist(spark, base))
+    t = Tables(spark, base)
+    return cv.checklist_outcome(t.event_line, t.claim_event, _summary(t))
 
 
 def claim_timeline_seed(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -321,6 +323,11 @@ def changed_claims_window(spark: SparkSession, base: str, window=WINDOW) -> Data
 
 # Incremental lifecycle ---------------------------------------------------------------
 
+def _events_of(events: DataFrame, claims: DataFrame | None) -> DataFrame:
+    """The events of ``claims`` (all when None)."""
+    return events if claims is None else join_spread(events, claims.select("sinistro_id"), "sinistro_id", "evento_id", "left_semi")
+
+
 def milestones_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
                    claims_subset: DataFrame | None = None) -> DataFrame:
     """Milestones of the in-scope claims, optionally from another event table and only
@@ -332,7 +339,7 @@ def milestones_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
         return df if claims_subset is None else df.join(claims_subset, "sinistro_id", "left_semi")
 
     scope = only(_scope(t, as_of))
-    parts = ms.milestone_parts(only(t.claim), only(events), only(t.claim_payment), only(t.claim_inspection),
+    parts = ms.milestone_parts(only(t.claim), _events_of(events, claims_subset), only(t.claim_payment), only(t.claim_inspection),
                                stage=_stager(t.spark, "event_summary"))
     return ms.claim_milestones(scope, parts)
 
@@ -482,11 +489,11 @@ def _timeline_inputs(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
         return df if claims_subset is None else df.join(claims_subset, "sinistro_id", "left_semi")
 
     scope = only(_scope(t, as_of))
-    ev = only(events)
+    ev = _events_of(events, claims_subset)
     parts = ms.milestone_parts(only(t.claim), ev, only(t.claim_payment), only(t.claim_inspection),
                                stage=_stager(t.spark, "event_summary"))
     milestones = ms.claim_milestones(scope, parts, None if profile == "B" else (sc.RURAL,))
-    checklist = cv.checklist_complete(cv.claim_request_checklist(cv.request_text(t.event_line, ev), parts.summary))
+    checklist = cv.checklist_outcome(t.event_line, ev, parts.summary)
     payments = cv.numbered_payments(parts.effective)
     return scope, milestones, checklist, parts.closed, payments, parts.after_fulfilment
 
@@ -586,8 +593,7 @@ def timeline_detail_upsert(spark: SparkSession, base: str, as_of=AS_OF) -> DataF
     scope = _scope(t, as_of)
     parts = ms.milestone_parts(t.claim, t.claim_event, t.claim_payment, t.claim_inspection,
                                stage=_stager(spark, "event_summary"))
-    checklist = cv.checklist_complete(cv.claim_request_checklist(cv.request_text(t.event_line, t.claim_event),
-                                                                 parts.summary))
+    checklist = cv.checklist_outcome(t.event_line, t.claim_event, parts.summary)
     state = tl.timeline_state(scope, ms.claim_milestones(scope, parts), checklist, parts.closed)
     details = tl.timeline_details(state, cv.numbered_payments(parts.effective).join(scope.select("sinistro_id"),
                                                                                      "sinistro_id", "left_semi"))

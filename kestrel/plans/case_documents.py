@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from kestrel.functions.json import json_patch
 from kestrel.operators.sequence import number_within
+from kestrel.plans.timeline_texts import DETAILS
 
 PENDING, FULFILLED = 1, 4
 
@@ -92,12 +93,12 @@ MONTH_DOC = T.StructType([
     T.StructField("nome", T.StringType()), T.StructField("numeroOrdemExibicao", T.IntegerType()),
     T.StructField("detalhes", T.ArrayType(DETAIL_DOC))])
 STAGE_DOC = T.StructType([
-    T.StructField("numero", T.IntegerType()), T.StructField("nome", T.StringType()),
+    T.StructField("numero", T.IntegerType()), T.StructField("nome", T.StringType()), T.StructField("descricao", T.StringType()),
     T.StructField("status", T.IntegerType()), T.StructField("mesAno", T.ArrayType(MONTH_DOC))])
 TIMELINE_DOC = T.StructType([
     T.StructField("numProtocolo", T.StringType()), T.StructField("sinistroId", T.StringType()),
     T.StructField("etapas", T.ArrayType(STAGE_DOC))])
-CLAIM_NUMBER_DETAIL = "Número do sinistro"
+CLAIM_NUMBER_DETAIL, CLAIM_NUMBER_TEXT = DETAILS["claim"]
 
 
 def add_claim_number(timeline: str | F.Column, claim_id: F.Column) -> F.Column:
@@ -105,10 +106,11 @@ def add_claim_number(timeline: str | F.Column, claim_id: F.Column) -> F.Column:
     added to the first month of the notice stage, unless one is there already. Ids are
     parsed as text, so a timeline storing them as numbers or as strings reads alike."""
     def edit(doc: F.Column) -> F.Column:
-        detail = F.struct(F.lit(0).alias("dia"), F.lit(3).alias("id"), F.lit(CLAIM_NUMBER_DETAIL).alias("nome"),
-                          claim_id.cast("string").alias("descricao"), F.lit(0).alias("numeroOrdemExibicao"))
-
         def month(m, i):
+            day = F.coalesce(F.get(m["detalhes"], F.lit(0))["dia"], F.lit(0))  # that of the notice
+            detail = F.struct(day.alias("dia"), F.lit(3).alias("id"), F.lit(CLAIM_NUMBER_DETAIL).alias("nome"),
+                              F.concat(F.lit(CLAIM_NUMBER_TEXT), claim_id.cast("string")).alias("descricao"),
+                              F.lit(3).alias("numeroOrdemExibicao"))
             has = F.exists(m["detalhes"], lambda d: d["id"] == 3)
             return F.when((i == 0) & ~has, m.withField("detalhes", F.array_append(m["detalhes"], detail))).otherwise(m)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import date_parts, is_blank, money_text, month_label, text_value
+from kestrel.operators.joins import join_spread
 from kestrel.operators.sequence import number_within
 from kestrel.plans.milestones import CODES, EventCodes, distinct_events
 from kestrel.plans.scope import RURAL
@@ -96,7 +97,7 @@ def request_text(lines: DataFrame, events: DataFrame, codes: EventCodes = CODES,
 def claim_request_checklist(texts: DataFrame, summary: DataFrame, document_type: int = 1189) -> DataFrame:
     """One checklist item per request with text, numbered from 0 per claim by sequence;
     status 4 when a fulfilment event follows the request, else 1."""
-    items = texts.join(summary.select("sinistro_id", "last_fulfilment_id"), "sinistro_id", "left")
+    items = join_spread(texts, summary.select("sinistro_id", "last_fulfilment_id"), "sinistro_id", "evento_id", "left")
     numbered = number_within(items, ["sinistro_id"], ["evento_id"], name="indice", start=0)
     fulfilled = F.coalesce(F.col("last_fulfilment_id") > F.col("evento_id"), F.lit(False))
     return numbered.select(
@@ -111,13 +112,17 @@ def checklist_complete(items: DataFrame, pending_status: int = 1) -> DataFrame:
         (pending == 0).alias("complete"), pending.cast("bigint").alias("pending"))
 
 
-# Stage layouts of a new timeline: (number, name) per category.
-TIMELINE_LAYOUTS = {
-    RURAL: [(1, "AVISO"), (2, "DOCUMENTOS"), (3, "VISTORIA"), (4, "ANALISE"), (5, "RESULTADO")],
-    "VIDA": [(1, "AVISO"), (2, "DOCUMENTOS"), (3, "ANALISE"), (4, "RESULTADO")],
-}
+def checklist_outcome(lines: DataFrame, events: DataFrame, summary: DataFrame, codes: EventCodes = CODES) -> DataFrame:
+    """:func:`checklist_complete` of the request checklist without building its texts: a
+    request with any line is an item, pending unless a fulfilment follows it."""
+    requests = distinct_events(events.filter(F.col("evento_bb_id").isin(*codes.request)).select("evento_id", "sinistro_id"))
+    listed = requests.join(lines.filter(F.col("descricao").isNotNull()).select("evento_id"), "evento_id", "left_semi")
+    items = join_spread(listed, summary.select("sinistro_id", "last_fulfilment_id"), "sinistro_id", "evento_id", "left")
+    fulfilled = F.coalesce(F.col("last_fulfilment_id") > F.col("evento_id"), F.lit(False))
+    return checklist_complete(items.select("sinistro_id", F.when(fulfilled, F.lit(4)).otherwise(F.lit(1)).alias("status")))
+
 
-#: The same stages under the short names of the seed table.
+#: Stages of a new timeline, (number, short name), per category.
 SEED_LAYOUTS = {
     RURAL: [(1, "notice"), (2, "documents"), (3, "inspection"), (4, "analysis"), (5, "result")],
     "VIDA": [(1, "notice"), (2, "documents"), (3, "analysis"), (4, "result")],

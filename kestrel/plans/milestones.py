@@ -11,8 +11,8 @@ built from
 3. small per-claim joins between these summaries, inspections and payments.
 
 Aggregates combine map-side, so the catastrophe claim that holds a large share of the
-log is reduced to one partial row per task before any shuffle. Threshold joins put the
-per-claim table on one side; the events of one claim meet in one task there.
+log is reduced to one partial row per task before any shuffle. Joins of
+events to a per-claim table deal each claim's events over several tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import day_of
+from kestrel.operators.joins import join_spread
 from kestrel.plans.scope import RURAL
 
 
@@ -127,7 +128,7 @@ def fulfilment_days(events: DataFrame, summary: DataFrame, codes: EventCodes = C
     ).filter(F.col("t_receipt").isNotNull() | F.col("t_request").isNotNull())
     fulfil = events.filter(F.col("evento_bb_id").isin(*codes.fulfilment)).select(
         "sinistro_id", "evento_id", "evento_bb_id", day_of("dt_evento").alias("day"))
-    joined = fulfil.join(thresholds, on="sinistro_id", how="inner")
+    joined = join_spread(fulfil, thresholds, "sinistro_id", "evento_id")
     is_received = F.col("evento_bb_id").isin(*codes.received)
     return joined.groupBy("sinistro_id").agg(
         F.min(F.when(is_received & (F.col("evento_id") > F.col("t_receipt")), F.col("day"))).alias("after_receipt"),
@@ -192,7 +193,7 @@ def effective_payments(events: DataFrame, payments: DataFrame, summary: DataFram
     matched = (pay_events.join(good, on=["sinistro_id", "num_recibo"], how="inner")
                .join(reversed_receipts, on=["sinistro_id", "num_recibo"], how="left_anti"))
     reopen = summary.select("sinistro_id", "last_reopen_id")
-    kept = matched.join(reopen, on="sinistro_id", how="left").filter(
+    kept = join_spread(matched, reopen, "sinistro_id", "evento_id", "left").filter(
         F.col("last_reopen_id").isNull() | (F.col("last_reopen_id") <= F.col("evento_id")))
     return kept.select("sinistro_id", "evento_id", "acerto_id", "num_recibo", "val_pago", "data_efetivacao")
 

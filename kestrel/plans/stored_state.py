@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.columns import text_value
 from kestrel.operators.sequence import number_within
 from kestrel.plans.milestones import distinct_events
+from kestrel.plans.timeline_texts import DETAILS
 
 # Display names of the claim event codes (codes without a name are routine events).
 EVENT_NAMES = {
@@ -107,13 +108,18 @@ def lookup_state(keys: DataFrame, stored: DataFrame, key_prefix: str, id_col: st
 DETAIL_KEY = ["sinistro_id", "etapa", "mes_ano", "nome"]
 
 
+def payment_number() -> F.Column:
+    """Tells payments apart, which all have one name: their number, 0 for other details."""
+    return F.when(F.col("nome") == DETAILS["paid"][0], F.col("id")).otherwise(F.lit(0)).alias("_payment")
+
+
 def upsert_details(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert timeline details by (claim, stage, month, name); the update with the
-    highest ``seq`` wins. A stage's blank placeholder (empty month and name) is removed
+    """Upsert timeline details by (claim, stage, month, name), payments also by
+    number; the update with the highest ``seq`` wins. A stage's blank placeholder (empty month and name) is removed
     once the stage has a real detail."""
     cols = ["sinistro_id", "etapa", "mes_ano", "nome", "id", "dia", "descricao", "seq"]
     both = stored.select(*cols).unionByName(updates.select(*cols))
-    latest = both.groupBy(*DETAIL_KEY).agg(F.max_by(F.struct("id", "dia", "descricao", "seq"), "seq").alias("_d"))
+    latest = both.groupBy(*DETAIL_KEY, payment_number()).agg(F.max_by(F.struct("id", "dia", "descricao", "seq"), "seq").alias("_d"))
     latest = latest.select(*DETAIL_KEY, "_d.*")
     placeholder = (F.col("mes_ano") == F.lit("")) & (F.col("id") == F.lit(0))
     real = latest.filter(~placeholder).select("sinistro_id", "etapa").distinct()

@@ -22,30 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import is_blank, month_label, month_sort_key
-from kestrel.plans.claim_views import TIMELINE_LAYOUTS
-
-NOTICE, DOCUMENTS, INSPECTION, ANALYSIS, RESULT = "AVISO", "DOCUMENTOS", "VISTORIA", "ANALISE", "RESULTADO"
-PRE_ANALYSIS = "PRE_ANALISE"
-
+from kestrel.plans.scope import RURAL
+from kestrel.plans.stored_state import payment_number
+from kestrel.plans.timeline_texts import (ANALYSIS, DETAILS, DOCUMENTS, INSPECTION, NOTICE, PRE_ANALYSIS, RESULT,
+                                          STAGE_DESCRIPTIONS)
+
+# Stages of a timeline per category: (number, name).
+TIMELINE_LAYOUTS = {
+    RURAL: [(1, NOTICE), (2, DOCUMENTS), (3, INSPECTION), (4, ANALYSIS), (5, RESULT)],
+    "VIDA": [(1, NOTICE), (2, DOCUMENTS), (3, ANALYSIS), (4, RESULT)],
+}
 # Profile B: one layout for every claim, with a pre-analysis stage.
 LAYOUT_B = [(1, NOTICE), (2, PRE_ANALYSIS), (3, DOCUMENTS), (4, INSPECTION), (5, ANALYSIS), (6, RESULT)]
-
-# Detail names (Portuguese display texts) per milestone.
-DETAIL_NAMES = {
-    "notice": "Aviso de sinistro realizado",
-    "protocol": "Número de protocolo",
-    "claim": "Número do sinistro",
-    "pre_analysis": "Em pré-análise",
-    "in_analysis": "Em análise",
-    "inspection_requested": "Vistoria solicitada",
-    "inspection_completed": "Vistoria realizada",
-    "inspection_waived": "Vistoria dispensada",
-    "analysis_finished": "Análise concluída",
-    "denied": "Sinistro indeferido",
-    "paid": "Pagamento",
-    "closed": "Sinistro encerrado",
-}
-ANALYSIS_PLACEHOLDER = ("Em análise", "Seu sinistro será analisado após o envio dos documentos")
+ANALYSIS_PLACEHOLDER = DETAILS["in_analysis"]
 
 
 def _has(column: str) -> Column:
@@ -143,41 +132,41 @@ def fold_statuses(state: DataFrame, profile: str = "A") -> DataFrame:
     return s
 
 
-def _detail(cond: Column, stage: str, pass_no: int, detail_id: Column | int, date: str, name: str,
-            text: Column | None = None) -> Column:
+def _detail(cond: Column, stage: str, pass_no: int, detail_id: Column | int, date: str, key: str,
+            value: Column | None = None) -> Column:
+    name, text = DETAILS[key]
     return F.struct(
         cond.alias("keep"), F.lit(stage).alias("etapa"), F.lit(pass_no).alias("pass"),
         (detail_id if isinstance(detail_id, Column) else F.lit(detail_id)).cast("int").alias("id"),
         F.col(date).cast("date").alias("data"), F.lit(name).alias("nome"),
-        (text if text is not None else F.lit("")).cast("string").alias("descricao"))
+        (F.lit(text) if value is None else F.concat(F.lit(text), value.cast("string"))).alias("descricao"))
 
 
 def timeline_details(state: DataFrame, payments: DataFrame) -> DataFrame:
     """Every detail a pass emits (one projection over the claim rows), then only those
-    not cleared by a later reset, one per (stage, month, name)."""
-    n = DETAIL_NAMES
+    not cleared by a later reset, one per (stage, month, name); each payment is one of its own."""
     rural = F.col("rural")
     candidates = F.array(
-        _detail(F.lit(True), NOTICE, 0, 1, "dt_aviso_sinistro", n["notice"]),
-        _detail(~is_blank("nr_ptc_aviso"), NOTICE, 0, 2, "dt_aviso_sinistro", n["protocol"], F.col("nr_ptc_aviso")),
-        _detail(F.lit(True), NOTICE, 0, 3, "dt_aviso_sinistro", n["claim"], F.col("sinistro_id").cast("string")),
-        _detail(F.col("st_pre") > 0, PRE_ANALYSIS, 0, 1, "dt_aviso_sinistro", n["pre_analysis"]),
-        _detail(_has("reopened"), ANALYSIS, 1, 1, "reopened", n["in_analysis"]),
-        _detail(rural & _has("requested"), INSPECTION, 4, 1, "requested", n["inspection_requested"]),
-        _detail(rural & _has("completed"), INSPECTION, 5, 3, "completed", n["inspection_completed"]),
-        _detail(rural & _has("waived"), INSPECTION, 6, 2, "waived", n["inspection_waived"]),
-        _detail(_has("in_analysis"), ANALYSIS, 7, 1, "in_analysis", n["in_analysis"]),
-        _detail(F.col("g8"), ANALYSIS, 8, 2, "denied", n["analysis_finished"]),
-        _detail(_has("denied"), RESULT, 9, 1, "denied", n["denied"], F.lit(n["denied"])),
-        _detail(F.col("g10"), ANALYSIS, 10, 2, "first_paid", n["analysis_finished"]),
-        _detail(_has("closed"), RESULT, 12, F.coalesce(F.col("closed_count"), F.lit(0)) + 1, "closed", n["closed"]),
+        _detail(F.lit(True), NOTICE, 0, 1, "dt_aviso_sinistro", "notice"),
+        _detail(~is_blank("nr_ptc_aviso"), NOTICE, 0, 2, "dt_aviso_sinistro", "protocol", F.col("nr_ptc_aviso")),
+        _detail(F.lit(True), NOTICE, 0, 3, "dt_aviso_sinistro", "claim", F.col("sinistro_id")),
+        _detail(F.col("st_pre") > 0, PRE_ANALYSIS, 0, 1, "dt_aviso_sinistro", "pre_analysis"),
+        _detail(_has("reopened"), ANALYSIS, 1, 1, "reopened", "reopened"),
+        _detail(rural & _has("requested"), INSPECTION, 4, 1, "requested", "inspection_requested"),
+        _detail(rural & _has("completed"), INSPECTION, 5, 3, "completed", "inspection_completed"),
+        _detail(rural & _has("waived"), INSPECTION, 6, 2, "waived", "inspection_waived"),
+        _detail(_has("in_analysis"), ANALYSIS, 7, 1, "in_analysis", "in_analysis"),
+        _detail(F.col("g8"), ANALYSIS, 8, 2, "denied", "analysis_finished"),
+        _detail(_has("denied"), RESULT, 9, 1, "denied", "denied"),
+        _detail(F.col("g10"), ANALYSIS, 10, 2, "first_paid", "analysis_finished"),
+        _detail(_has("closed"), RESULT, 12, F.coalesce(F.col("closed_count"), F.lit(0)) + 1, "closed", "closed"),
     )
     emitted = (state.select("sinistro_id", "reset_ana", "reset_res", F.inline(candidates))
                .filter(F.col("keep")).drop("keep"))
     paid = payments.select(
         "sinistro_id", F.lit(RESULT).alias("etapa"), F.lit(11).alias("pass"), F.col("indice").cast("int").alias("id"),
-        F.col("data_efetivacao").alias("data"), F.concat(F.lit(n["paid"] + " "), F.col("indice").cast("string")).alias("nome"),
-        F.col("valor_texto").alias("descricao"))
+        F.col("data_efetivacao").alias("data"), F.lit(DETAILS["paid"][0]).alias("nome"),
+        F.concat(F.lit(DETAILS["paid"][1]), "valor_texto", F.lit(".")).alias("descricao"))
     resets = state.select("sinistro_id", "reset_ana", "reset_res")
     details = emitted.unionByName(paid.join(resets, "sinistro_id"))
     kept = details.filter(
@@ -185,7 +174,7 @@ def timeline_details(state: DataFrame, payments: DataFrame) -> DataFrame:
          .when(F.col("etapa") == RESULT, F.col("pass") >= F.col("reset_res"))
          .otherwise(F.lit(True)))
     kept = kept.withColumn("mes_ano", month_label("data"))
-    latest = kept.groupBy("sinistro_id", "etapa", "mes_ano", "nome").agg(
+    latest = kept.groupBy("sinistro_id", "etapa", "mes_ano", "nome", payment_number()).agg(
         F.max(F.struct("pass", "id", "data", "descricao")).alias("_d"))
     return latest.select("sinistro_id", "etapa", "mes_ano", "nome", F.col("_d.pass").alias("pass"),
                          F.col("_d.id").alias("id"), F.col("_d.data").alias("data"),
@@ -274,10 +263,11 @@ def render_timeline(scope: DataFrame, state: DataFrame, details: DataFrame, prof
     """Timeline documents from the folded statuses and the detail rows: stages in layout
     order, months newest first (blank last), details by (day, id) descending, both
     renumbered from 1; a stage without details shows its placeholder."""
-    statuses = state.select("sinistro_id", "categoria", F.expr(
-        "stack(6, 'AVISO', 3, 'PRE_ANALISE', st_pre, 'DOCUMENTOS', st_docs, 'VISTORIA', st_insp, "
-        "'ANALISE', st_ana, 'RESULTADO', st_res)"
-    ).alias("etapa", "status"))
+    status = {NOTICE: F.lit(3), PRE_ANALYSIS: F.col("st_pre"), DOCUMENTS: F.col("st_docs"), INSPECTION: F.col("st_insp"),
+              ANALYSIS: F.col("st_ana"), RESULT: F.col("st_res")}
+    statuses = state.select("sinistro_id", "categoria", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("etapa"), F.lit(STAGE_DESCRIPTIONS.get(name, "")).alias("descricao"), value.alias("status"))
+        for name, value in status.items()])))
     layout = _layout(scope.sparkSession, profile)
     if profile == "B":
         layout = layout.select("numero", "etapa").distinct()
@@ -294,7 +284,7 @@ def render_timeline(scope: DataFrame, state: DataFrame, details: DataFrame, prof
                  F.transform("_d", lambda x, i: x.withField("numeroOrdemExibicao", i + 1)).alias("detalhes")).alias("m"))
     per_stage = per_month.groupBy("sinistro_id", "etapa").agg(F.sort_array(F.collect_list("m"), asc=False).alias("_m"))
     placeholder_month = F.array(F.struct(
-        F.lit("").alias("nome"), F.lit(1).alias("numeroOrdemExibicao"),
+        F.lit("").alias("nome"), F.lit(0).alias("numeroOrdemExibicao"),
         F.array(F.struct(F.lit(0).alias("dia"), F.lit(0).alias("id"),
                          F.when(F.col("etapa") == ANALYSIS, F.lit(ANALYSIS_PLACEHOLDER[0])).otherwise(F.lit("")).alias("nome"),
                          F.when(F.col("etapa") == ANALYSIS, F.lit(ANALYSIS_PLACEHOLDER[1])).otherwise(F.lit("")).alias("descricao"),
@@ -303,7 +293,7 @@ def render_timeline(scope: DataFrame, state: DataFrame, details: DataFrame, prof
                                                       m["detalhes"].alias("detalhes")))
     full = stages.join(per_stage, ["sinistro_id", "etapa"], "left").select(
         "sinistro_id", F.struct(
-            F.col("numero"), F.col("etapa").alias("nome"), F.col("status"),
+            F.col("numero"), F.col("etapa").alias("nome"), F.col("descricao"), F.col("status"),
             F.when(F.col("_m").isNull(), placeholder_month).otherwise(months).alias("mesAno")).alias("stage"))
     timelines = full.groupBy("sinistro_id").agg(F.sort_array(F.collect_list("stage")).alias("etapas"))
     header = scope.select("sinistro_id", F.coalesce(F.col("nr_ptc_aviso"), F.lit("")).alias("numProtocolo"))
@@ -328,12 +318,3 @@ def claim_timeline(scope: DataFrame, milestones: DataFrame, checklist: DataFrame
     if previous_details is not None:
         details = carry_previous(previous_details, details, state)
     return render_timeline(scope, state, details, profile)
-
-
-def timeline_status(timelines: DataFrame) -> DataFrame:
-    """Flat view: one row per claim and stage with its status and detail count."""
-    st = timelines.select("sinistro_id", F.explode("etapas").alias("s"))
-    return st.select("sinistro_id", F.col("s.numero").alias("numero"), F.col("s.nome").alias("etapa"),
-                     F.col("s.status").alias("status"),
-                     F.aggregate(F.col("s.mesAno"), F.lit(0), lambda acc, m: acc + F.size(m["detalhes"])).alias("detalhes"))
-

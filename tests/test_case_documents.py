@@ -51,11 +51,11 @@ def test_draft_promotion_and_retirement(spark):
 
 def test_claim_number_added_once_and_id_forms_accepted(spark):
     from pyspark.sql import functions as F
-    stored = ('{"numProtocolo":"P","sinistroId":12,"etapas":[{"numero":1,"nome":"AVISO","status":3,'
+    stored = ('{"numProtocolo":"P","sinistroId":12,"etapas":[{"numero":1,"nome":"AVISO","descricao":"","status":3,'
               '"mesAno":[{"nome":"","numeroOrdemExibicao":1,"detalhes":[{"dia":1,"id":1,"nome":"a","descricao":"",'
-              '"numeroOrdemExibicao":1}]}]},{"numero":2,"nome":"DOCUMENTOS","status":0,"mesAno":[]}]}')
+              '"numeroOrdemExibicao":1}]}]},{"numero":2,"nome":"DOCUMENTOS","descricao":"x","status":0,"mesAno":[]}]}')
     df = spark.createDataFrame([(stored, 77)], "t string, id long")
     once = df.select(cd.add_claim_number(F.col("t"), F.col("id")).alias("t"), "id")
     twice = once.select(cd.add_claim_number(F.col("t"), F.col("id")).alias("t")).collect()[0].t
     assert '"sinistroId":"77"' in twice and twice.count(cd.CLAIM_NUMBER_DETAIL) == 1
-    assert '"numero":2,"nome":"DOCUMENTOS","status":0,"mesAno":[]' in twice
+    assert '"numero":2,"nome":"DOCUMENTOS","descricao":"x","status":0,"mesAno":[]' in twice

@@ -96,3 +96,21 @@ def test_followed_by_with_hot_key_matches_brute_force(spark):
     expected = sorted((k, o, min((v for k2, o2, v in then_rows if k2 == k and o2 > o), default=None))
                       for k, o in first_rows)
     assert got == expected
+
+
+def test_rows_of_a_hot_key_meet_in_several_tasks(spark):
+    from kestrel.operators.joins import join_spread
+    rows = spark.range(3000).selectExpr("id as event", "if(id % 3 = 0, 0, id) as claim")
+    keys = spark.range(0, 3000, 2).selectExpr("id as claim", "id + 1 as limit")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = join_spread(rows, keys, "claim", "event")
+        hot = joined.filter("claim = 0").groupBy(F.spark_partition_id()).count().collect()
+        assert len(hot) > 2 and sum(r["count"] for r in hot) == 1000
+        assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, rows.join(keys, "claim").select(*joined.columns).collect()))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -51,18 +51,18 @@ def test_profile_b_passes(spark):
 def test_carry_previous_keeps_uncleared_stored_details(spark):
     cols = "sinistro_id long, etapa string, mes_ano string, nome string, id int, dia int, descricao string, seq long"
     previous = spark.createDataFrame([
-        (1, "VISTORIA", "MARÇO/2022", "Vistoria solicitada", 1, 2, "", 4),
-        (1, "ANALISE", "MARÇO/2022", "Em análise", 1, 3, "", 7),
-        (1, "RESULTADO", "", "", 0, 0, "", 0),
-        (2, "ANALISE", "MARÇO/2022", "Em análise", 1, 3, "", 7),
+        (1, "Vistoria", "MARÇO/2022", "Vistoria solicitada", 1, 2, "", 4),
+        (1, "Análise", "MARÇO/2022", "Em análise", 1, 3, "", 7),
+        (1, "Resultado", "", "", 0, 0, "", 0),
+        (2, "Análise", "MARÇO/2022", "Em análise", 1, 3, "", 7),
     ], cols)
     current = spark.createDataFrame([
-        (1, "ANALISE", "ABRIL/2022", "Em análise", 1, 9, "", 1),
-        (2, "ANALISE", "MARÇO/2022", "Em análise", 1, 5, "", 7),
+        (1, "Análise", "ABRIL/2022", "Em análise", 1, 9, "", 1),
+        (2, "Análise", "MARÇO/2022", "Em análise", 1, 5, "", 7),
     ], cols)
     state = spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "sinistro_id long, reset_ana int, reset_res int")
     got = sorted((r.sinistro_id, r.etapa, r.mes_ano, r.dia) for r in tl.carry_previous(previous, current, state).collect())
-    assert got == [(1, "ANALISE", "ABRIL/2022", 9), (1, "VISTORIA", "MARÇO/2022", 2), (2, "ANALISE", "MARÇO/2022", 5)]
+    assert got == [(1, "Análise", "ABRIL/2022", 9), (1, "Vistoria", "MARÇO/2022", 2), (2, "Análise", "MARÇO/2022", 5)]
 
 
 def test_requirement_checklist_pass(spark):
@@ -74,3 +74,48 @@ def test_requirement_checklist_pass(spark):
     s = {r.sinistro_id: r for r in tl.fold_statuses(state).collect()}
     assert (s[1].st_docs, s[1].st_ana, s[1].reset_ana) == (1, 0, 3)
     assert (s[2].st_docs, s[2].st_ana) == (3, 0)
+
+
+def _documents(spark, scope, milestones, payments):
+    """Finished timelines as {claim: [(stage, status, [(month, [(name, text)])])]}."""
+    scope = spark.createDataFrame(scope, "sinistro_id long, categoria string, nr_ptc_aviso string, dt_aviso_sinistro timestamp_ntz")
+    names = ["reopened", "requested", "completed", "waived", "in_analysis", "denied", "first_paid", "last_paid", "closed"]
+    milestones = spark.createDataFrame([(i, None, *[m.get(n) for n in names]) for i, m in milestones.items()],
+                                       "sinistro_id long, categoria string, " + ", ".join(f"{n} date" for n in names))
+    checklist = spark.createDataFrame([], "sinistro_id long, complete boolean")
+    closed = spark.createDataFrame([], "sinistro_id long, quantidade long")
+    payments = spark.createDataFrame(payments, "sinistro_id long, indice int, data_efetivacao date, valor_texto string")
+    found = tl.claim_timeline(scope, milestones, checklist, closed, payments).collect()
+    return {r.sinistro_id: [(e.nome, e.status, [(m.nome, [(d.nome, d.descricao) for d in m.detalhes]) for m in e.mesAno])
+                            for e in r.etapas] for r in found}
+
+
+def test_whole_documents(spark):
+    """A denied life claim, a paid rural claim with two payments in a month, and a reopened one."""
+    t0, day = dt.datetime(2022, 1, 5), lambda month, d: dt.date(2022, month, d)
+    got = _documents(
+        spark, [(1, "VIDA", "P1", t0), (2, "RURAL", " ", t0), (3, "VIDA", None, t0)],
+        {1: {"in_analysis": day(2, 10), "denied": day(3, 1)},
+         2: {"requested": day(1, 9), "waived": day(2, 2), "first_paid": day(4, 1), "last_paid": day(4, 3), "closed": day(4, 3)},
+         3: {"reopened": day(5, 2)}},
+        [(2, 1, day(4, 1), "R$10,00"), (2, 2, day(4, 3), "R$7,50")])
+    waiting = "O processo está em análise e, em breve, você será notificado sobre a resposta."
+    again = "O processo está em análise novamente e, em breve, você será notificado sobre a resposta."
+    empty = [("", [("", "")])]
+    number = lambda n: ("Número de sinistro", f"Foi gerado seu número de sinistro: {n}")
+    assert got[1] == [
+        ("Aviso registrado", 3, [("JANEIRO/2022", [number(1), ("Número de protocolo", "Foi gerado seu número de protocolo: P1"),
+                                                   ("Aviso realizado", "")])]),
+        ("Envio da documentação", 0, empty),
+        ("Análise", 3, [("MARÇO/2022", [("Análise finalizada", "Concluímos a avaliação do seu aviso.")]),
+                        ("FEVEREIRO/2022", [("Em análise", waiting)])]),
+        ("Resultado", 3, [("MARÇO/2022", [("Processo indeferido", "Carta de indeferimento.")])])]
+    assert got[2] == [
+        ("Aviso registrado", 3, [("JANEIRO/2022", [number(2), ("Aviso realizado", "")])]),
+        ("Envio da documentação", 0, empty),
+        ("Vistoria", 3, [("FEVEREIRO/2022", [("Vistoria dispensada", "Com base em uma análise prévia sua vistoria foi dispensada.")]),
+                         ("JANEIRO/2022", [("Vistoria solicitada", "")])]),
+        ("Análise", 0, [("", [("Em análise", waiting)])]),
+        ("Resultado", 4, [("ABRIL/2022", [("Pagamento efetuado", "Valor deferido R$7,50."), ("Aviso finalizado", ""),
+                                          ("Pagamento efetuado", "Valor deferido R$10,00.")])])]
+    assert got[3][2:] == [("Análise", 2, [("MAIO/2022", [("Em análise", again)])]), ("Resultado", 0, empty)]
