@@ -76,8 +76,8 @@ def plan_documents_flat(spark: SparkSession, base: str) -> DataFrame:
 
 # Claims: scope -----------------------------------------------------------------------
 
-def _scope(t: Tables, as_of=AS_OF) -> DataFrame:
-    return sc.claim_scope(t.claim, t.contract, t.amendment, as_of)
+def _scope(t: Tables, as_of=AS_OF, rules=sc.SCOPE_RULES) -> DataFrame:
+    return sc.claim_scope(t.claim, t.contract, t.amendment, as_of, rules)
 
 
 def claim_scope(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -457,7 +457,7 @@ def plan_kv_documents(spark: SparkSession, base: str, batch_size: int = kv.BATCH
     """Plan documents as ``plan-<id>`` -> JSON (the lowest-id top plan also under
     ``plan-top``), published in transactions of ``batch_size``; returns what was
     published."""
-    docs = cat.plan_kv_documents(plan_documents_flat(spark, base))
+    docs = cat.plan_kv_documents(cat.conform_documents(plan_documents_flat(spark, base)))
     published = stage_table(kv.as_mutations(docs, "SET", value="kv_value"), scratch_path(spark, "plan_kv"))
     kv.publish(published, client_factory, batch_size)
     return published.select("kv_key", F.col("value").alias("kv_value"))
@@ -488,7 +488,7 @@ def _timeline_inputs(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
     def only(df: DataFrame) -> DataFrame:
         return df if claims_subset is None else df.join(claims_subset, "sinistro_id", "left_semi")
 
-    scope = only(_scope(t, as_of))
+    scope = only(_scope(t, as_of, sc.SCOPE_RULES_HOME_RURAL if profile == "B" else sc.SCOPE_RULES))
     ev = _events_of(events, claims_subset)
     parts = ms.milestone_parts(only(t.claim), ev, only(t.claim_payment), only(t.claim_inspection),
                                stage=_stager(t.spark, "event_summary"))
@@ -503,7 +503,7 @@ def timelines_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
                   previous_details: DataFrame | None = None) -> DataFrame:
     """Timelines of the in-scope claims (optionally from another event table and only
     for ``claims_subset``), from their milestones, request checklist and payments.
-    Profile ``B`` uses the six-stage layout with pre-analysis, inspection milestones for
+    Profile ``B`` takes home and rural claims and uses the six-stage layout with pre-analysis, inspection milestones for
     every claim and entry into analysis by fulfilment or inspection report.
     ``previous_details`` are the stored detail rows of an earlier run."""
     scope, milestones, checklist, closed, payments, fulfilment = _timeline_inputs(t, as_of, events, claims_subset,
@@ -535,6 +535,11 @@ def claim_timeline(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     return timelines_for(Tables(spark, base), as_of)
 
 
+def home_rural_timeline(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Timeline documents of home and rural claims, with a pre-analysis stage."""
+    return timelines_for(Tables(spark, base), as_of, profile="B")
+
+
 # Stored state ------------------------------------------------------------------------
 
 def case_history(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import date_parts, is_blank, money_text, month_label, text_value
+from kestrel.functions.columns import date_parts, is_blank, key_template, money_text, month_label, text_value
 from kestrel.operators.joins import join_spread
 from kestrel.operators.sequence import number_within
 from kestrel.plans.milestones import CODES, EventCodes, distinct_events
@@ -39,7 +39,7 @@ def kv_hashes(df: DataFrame, entity: str, id_col: str,
     for field, (prefix, column) in references.items():
         ref = F.when(F.col(column).isNotNull(), F.concat(F.lit(f"{prefix}:"), F.col(column).cast("string")))
         pairs.append(F.struct(F.lit(field).alias("field"), ref.alias("value")))
-    key = F.concat(F.lit(f"{entity}:"), F.col(id_col).cast("string"))
+    key = key_template(f"{entity}:", F.col(id_col))
     return (df.select(key.alias("kv_key"), F.inline(F.array(*pairs)))
               .filter(F.col("value").isNotNull()))
 

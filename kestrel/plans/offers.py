@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.columns import classify_keywords, null_default
+from kestrel.functions.columns import classify_keywords, null_default, offset_id
 from kestrel.operators.nesting import nest_children
 from kestrel.plans.catalogue import (CATEGORY_DOC, CONTRACT_CODE_DEFAULT, CONTRACT_CODE_RULES, QUESTION_DOC,
                                      SERVICE_DOC)
@@ -64,8 +64,7 @@ def offer_catalogue_documents(offer_plan: DataFrame, plan_package: DataFrame, of
              .join(offer_service.select("id_assistencia", "nm_assistencia", "tx_descricao", "vl_assistencia",
                                         F.lit(True).alias("_found")), "id_assistencia", "left")
              .join(service_items(service_order), "id_assistencia", "left"))
-    paths = paths.withColumn("_sid", F.when(F.col("_found").isNull(), F.lit(0))
-                             .otherwise(F.col("id_assistencia") + F.lit(id_base)).cast("bigint"))
+    paths = paths.withColumn("_sid", offset_id(F.when(F.col("_found"), F.col("id_assistencia")), id_base).cast("bigint"))
     limit = null_default("qt_limite_acionamento", 0).cast("int")
     services = nest_children(
         paths, ["id_oferta_plano"],

@@ -76,12 +76,15 @@ def _prefix(df: DataFrame, value: str, name: str) -> DataFrame:
               .withColumn(name, F.col("_run") + F.col("_off")).drop("_run", "_off"))
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def numbered_lines(spark: SparkSession, path: str, one_text: bool = False) -> DataFrame:
     """Physical lines of the text files under ``path`` with (file, line_no from 1).
-    Lines split on LF only; a CR stays in its line."""
+    Lines split on LF only; a CR stays in its line. With ``one_text`` the files are the parts
+    of one text, in name order: lines and records run on from part to part, and ``file`` is
+    ``path``."""
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     raw = (spark.read.option("lineSep", "\n").text(path)
-           .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
-                   F.col("_metadata.file_block_start").alias("block"),
+           .select(F.col("value").alias("line"), (F.lit(path) if one_text else file).alias("file"),
+                   (F.struct(file.alias("part"), start.alias("start")) if one_text else start).alias("block"),
                    F.monotonically_increasing_id().alias("_mid")))
     local = raw.withColumn("local", F.row_number().over(Window.partitionBy("file", "block").orderBy("_mid")))
     return _prefix(local.withColumn("_one", F.lit(1)), "_one", "line_no").drop("_one", "_mid")
@@ -108,9 +111,9 @@ def record_lines(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     return df.withColumn("seps", _count(outside, sep)).drop("_q", "_qrun", "_end", "_ends")
 
 
-def csv_records(spark: SparkSession, path: str, sep: str = SEPARATOR) -> DataFrame:
+def csv_records(spark: SparkSession, path: str, sep: str = SEPARATOR, one_text: bool = False) -> DataFrame:
     """Rebuilt records: (file, record_no, first_line, last_line, fields, unclosed)."""
-    lines = record_lines(numbered_lines(spark, path), sep)
+    lines = record_lines(numbered_lines(spark, path, one_text), sep)
     last = F.max(F.struct(F.col("line_no"), F.col("open_after")))
     return lines.groupBy("file", "record_no").agg(
         F.min("line_no").alias("first_line"), last.alias("_last"),
@@ -119,16 +122,16 @@ def csv_records(spark: SparkSession, path: str, sep: str = SEPARATOR) -> DataFra
              F.col("_last.open_after").alias("unclosed"))
 
 
-def csv_width_audit(spark: SparkSession, path: str, width: int, sep: str = SEPARATOR) -> DataFrame:
+def csv_width_audit(spark: SparkSession, path: str, width: int, sep: str = SEPARATOR, one_text: bool = False) -> DataFrame:
     """Records whose field count is not ``width`` (an unclosed final record included)."""
-    recs = csv_records(spark, path, sep)
+    recs = csv_records(spark, path, sep, one_text)
     return recs.filter((F.col("fields") != F.lit(width)) | F.col("unclosed")).select(
         "file", "last_line", "fields", "unclosed")
 
 
-def csv_audit_summary(spark: SparkSession, path: str, width: int, sep: str = SEPARATOR) -> DataFrame:
+def csv_audit_summary(spark: SparkSession, path: str, width: int, sep: str = SEPARATOR, one_text: bool = False) -> DataFrame:
     """One row: physical lines read, records rebuilt and broken records."""
-    recs = csv_records(spark, path, sep)
+    recs = csv_records(spark, path, sep, one_text)
     return recs.agg(
         F.coalesce(F.sum(F.col("last_line") - F.col("first_line") + 1), F.lit(0)).cast("bigint").alias("lines"),
         F.count(F.lit(1)).cast("bigint").alias("records"),

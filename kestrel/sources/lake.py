@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.sources.keysets import key_set_scan
+from kestrel.sources.tables import parquet_scan
 
 PARTITION_SOURCES = ("dt_inclusao", "dat_inclus", "data_exportacao")
 TECHNICAL_COLUMNS = ("lock",)
@@ -156,9 +157,13 @@ def lake_path(lake_root: str, db: str, table: str) -> str:
     return f"{lake_root.rstrip('/')}/{db}/{table.lower()}"
 
 
-def partitioned_append(df: DataFrame, path: str) -> None:
-    """Append to the lake folder, partitioned by year and month."""
-    df.write.mode("append").partitionBy("ano", "mes").parquet(path)
+def partitioned_append(df: DataFrame, path: str, files_per_month: int = 8) -> None:
+    """Append to the lake folder, partitioned by year and month. Each month's rows are first
+    dealt over ``files_per_month`` groups, which bounds its files however many tasks read the
+    batch, and spreads a month with most of the rows."""
+    plain = [c for c, kind in df.dtypes if "map<" not in kind]  # maps have no hash
+    group = F.pmod(F.xxhash64(*plain), F.lit(files_per_month))
+    df.repartition("ano", "mes", group).write.mode("append").partitionBy("ano", "mes").parquet(path)
 
 
 def register_lake_table(spark: SparkSession, name: str, path: str) -> DataFrame:
@@ -187,6 +192,6 @@ def ingest_batch(spark: SparkSession, batch_path: str, lake_root: str, db: str,
     if done:
         return False
     target = lake_path(lake_root, db, table)
-    partitioned_append(normalize_batch(spark.read.parquet(batch_path)), target)
+    partitioned_append(normalize_batch(parquet_scan(spark, batch_path, merge_schema=True)), target)
     spark.createDataFrame([(batch_path, target)], LOG_SCHEMA).write.mode("append").parquet(log_path)
     return True

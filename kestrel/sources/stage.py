@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def parquet_snapshot_sink(df: DataFrame, path: str, compression: str = "snappy") -> None:
+    """Overwrite a Parquet dataset with ``df``."""
+    df.write.mode("overwrite").option("compression", compression).parquet(path)
+
+
 def stage_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to ``path`` (replacing it) and return the re-read table.
     ``path`` should be on shared storage (below ``spark.checkpoint.dir`` on a cluster)."""
-    df.write.mode("overwrite").option("compression", compression).parquet(path)
+    parquet_snapshot_sink(df, path, compression)
     return df.sparkSession.read.parquet(path)
-
-
-def parquet_snapshot_sink(df: DataFrame, path: str, compression: str = "snappy") -> None:
-    """Overwrite a Parquet dataset with ``df``."""
-    df.write.mode("overwrite").option("compression", compression).parquet(path)

@@ -39,3 +39,9 @@ class Tables:
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.base, name)
         return self._frames[name]
+
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """The same tables, but with ``frames`` in place of those of their names."""
+        other = Tables(self.spark, self.base)
+        other._frames = {**self._frames, **frames}
+        return other

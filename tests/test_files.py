@@ -1,5 +1,6 @@
 """Delimited export round trip, the record audit, landing normalisers and extracts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -133,3 +134,27 @@ def test_date_text(spark):
     df = spark.createDataFrame([("31.01.2022",), ("bad",)], "t string")
     rows = df.select(format_date_text(parse_date_text("t")).alias("x")).collect()
     assert [r.x for r in rows] == ["2022-01-31 00:00:00", None]
+
+
+def test_parts_of_one_text_are_audited_together(spark):
+    folder = _folder()
+    for name, text in (("part-0", 'a§b§c\na§"x\n'), ("part-1", 'y"§c\na§b\n')):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as part:
+            part.write(text)
+    bad = [(r.last_line, r.fields, r.unclosed) for r in delimited.csv_width_audit(spark, folder, 3, one_text=True).collect()]
+    assert bad == [(4, 2, False)]
+    assert tuple(delimited.csv_audit_summary(spark, folder, 3, one_text=True).collect()[0]) == (4, 3, 1)
+
+
+def test_files_of_a_month_do_not_grow_with_tasks(spark):
+    folder = os.path.join(_folder(), "lake")
+    rows = spark.range(0, 5000, 1, 40).selectExpr("id", "2022 as ano", "cast(id % 2 as int) as mes")
+    lake.partitioned_append(rows, folder, files_per_month=3)
+    back = spark.read.parquet(folder)
+    files = back.select("mes", F.input_file_name().alias("file")).distinct().groupBy("mes").count().collect()
+    assert back.count() == 5000 and len(files) == 2 and all(r["count"] <= 3 for r in files)
+
+
+def test_null_dates_become_the_sentinel(spark):
+    rows = spark.createDataFrame([(1, dt.date(2022, 1, 2)), (2, None)], "id int, Due date")
+    assert [r.Due for r in lake.fill_sentinel_date(rows, ["due", "absent"]).orderBy("id").collect()] == [dt.date(2022, 1, 2), dt.date(1900, 1, 1)]
