@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import bpe, jobs, pii, quality
-from kestrel.llm.decontamination import find_contamination
+from kestrel.llm.decontamination import is_evidence, measure_hits
 from kestrel.llm.near_duplicates import near_duplicates
 from kestrel.session import scratch_path
 from kestrel.sources.stage import stage_table
@@ -35,9 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that share a passage with a benchmark item."""
-    found = find_contamination(docs.select("doc_id", "text"), read_table(spark, folder, "benchmark"))
-    return without(docs, found.filter("n_hit > 0"), "contaminated")
+    """Drop documents that share a passage with a benchmark item, or consist mostly of a short one."""
+    found = measure_hits(docs.select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    return without(docs, found.filter(is_evidence()), "contaminated")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -82,10 +82,23 @@ def hit_words(spans: Column) -> Column:
         F.greatest(s["end"], seen["done"]).alias("done")))["covered"]
 
 
+def is_evidence() -> Column:
+    """Whether the longest stretch found shows that a document holds an item: it is ``WINDOW``
+    words long, or a shorter item that makes up most of the document. A short item inside a
+    longer text, such as a single common word, shows nothing."""
+    return (F.col("longest_hit") >= WINDOW) | (2 * F.col("longest_hit") > F.col("n_words"))
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark stretches in each document: ``doc_id``, ``n_words``, ``n_hit`` (words inside
     one), ``items`` (ids of the items they come from, as text, sorted). One row for each row
     of ``documents``; both tables need ``text`` beside their id."""
+    return measure_hits(documents, benchmark).drop("longest_hit")
+
+
+def measure_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """What :func:`find_contamination` gives, and ``longest_hit``, the words of the longest
+    stretch found (0 if none)."""
     spark = documents.sparkSession
     known = stage_table(benchmark_stretches(benchmark), scratch_path(spark, "benchmark-stretches"))
     lengths = sorted(r[0] for r in known.select("length").distinct().collect())  # at most WINDOW
@@ -93,7 +106,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     counts = rows.select(*KEY, F.size(words(F.col("text"))).cast("long").alias("n_words"))
     if not lengths:
         return counts.select(F.col("_id").alias("doc_id"), "n_words", F.lit(0).cast("long").alias("n_hit"),
-                             F.array().cast("array<string>").alias("items"))
+                             F.array().cast("array<string>").alias("items"), F.lit(0).alias("longest_hit"))
 
     prints = bound(F.transform(words(F.col("text")), lambda w: F.xxhash64(w)), lambda hashes: F.array_distinct(
         F.concat(*[stretch_fingerprints(hashes, n) for n in lengths])))
@@ -107,10 +120,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .join(known, ["length", "fingerprint", "wording"]))
     found = extended.groupBy(*KEY).agg(
         F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("spans"),
-        F.array_sort(F.transform(F.array_distinct(F.flatten(F.collect_set("items"))), lambda i: i.cast("string"))).alias("items"))
-    found = found.select(*KEY, hit_words(F.col("spans")).cast("long").alias("n_hit"), "items")
+        F.array_sort(F.transform(F.array_distinct(F.flatten(F.collect_set("items"))), lambda i: i.cast("string"))).alias("items"),
+        F.max("length").alias("longest_hit"))
+    found = found.select(*KEY, hit_words(F.col("spans")).cast("long").alias("n_hit"), "items", "longest_hit")
 
     same = [F.col(f"d.{k}").eqNullSafe(F.col(f"f.{k}")) for k in KEY]
     return counts.alias("d").join(found.alias("f"), same, "left").select(
         F.col("d._id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.coalesce("longest_hit", F.lit(0)).alias("longest_hit"))
