@@ -31,6 +31,14 @@ def test_checksums_and_context():
     assert pii.find_spans("555-123-4567 parts") == [] and pii.find_spans("call 555-123-4567")[0].kind == "local_phone"
 
 
+def test_secrets_of_any_length():
+    # Tokens made up for this test.
+    for n in (20, 200, 201, 5000):
+        text = "token: " + ("a1B2_-" * n)[:n] + " end"
+        assert [s[:3] for s in pii.find_spans(text)] == [("secret", 7, 7 + n)]
+        assert pii.redact(text) == "token: <SECRET> end"
+
+
 def test_columns_on_odd_rows(spark):
     texts = [None, "", "é a@b.cd", "é a@b.cd", "1" * 100_000, "a@b.cd and +1 (555) 010-9999"]
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string").orderBy("n")
