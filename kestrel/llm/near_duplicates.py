@@ -183,11 +183,11 @@ def least_linked(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 def link_tiles(threshold: float):
     """Compares the texts of one task; one row for each text that has a link."""
-    schema = pa.schema([("text_id", pa.int64()), ("links", pa.int64()), ("linked_to", pa.int64())])
+    schema = pa.schema([("node", pa.int64()), ("links", pa.int64()), ("linked_to", pa.int64())])
 
     def link(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("text_id")
-        ids, tiles, sizes = (rows.column(c).to_numpy() for c in ("text_id", "tile", "size"))
+        rows = rows.sort_by("node")
+        ids, tiles, sizes = (rows.column(c).to_numpy() for c in ("node", "tile", "size"))
         hashes = np.frombuffer(b"".join(rows.column("minhash").to_pylist()), np.uint32).reshape(len(ids), HASHES)
         i, j = candidate_pairs(hashes, sizes, tiles, threshold)
         if len(i):
@@ -213,37 +213,43 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
     ``class_id``, the smallest id that similar texts lead to; ``text_id``, the smallest id with
     the same words; ``n_copies``, the documents with these words; ``n_links``, the other texts
     with a similarity of at least ``threshold``. Null texts and texts without words are alone
-    in their class. Rows without an id are left out."""
+    in their class. Rows without an id are left out. Rows that share an id are told apart by
+    their texts."""
     spark = documents.sparkSession
-    sketches = documents.filter("doc_id is not null").select("doc_id", sketch_column(F.col("text")).alias("s")).select("doc_id", "s.*")
+    sketches = (documents.filter("doc_id is not null")
+                .select("doc_id", F.xxhash64("text").alias("text_hash"), sketch_column(F.col("text")).alias("s"))
+                .select("doc_id", "text_hash", "s.*"))
     sketches = stage_table(sketches, scratch_path(spark, "sketches"))
     texts = (sketches.filter("size > 0").groupBy("words_key")
-             .agg(F.min(F.struct(F.col("doc_id").alias("text_id"), "size", "minhash")).alias("t"), F.count("*").alias("n_copies"))
-             .select("words_key", "n_copies", "t.*"))
+             .agg(F.min(F.struct(F.col("doc_id").alias("text_id"), "text_hash", "size", "minhash")).alias("t"), F.count("*").alias("n_copies"))
+             .select("words_key", "n_copies", "t.*", F.monotonically_increasing_id().alias("node")))
     texts = stage_table(texts, scratch_path(spark, "texts"))
 
     width = 4 * BAND_ROWS
-    buckets = texts.select("text_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
+    buckets = texts.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
         b, F.substring(F.col("minhash"), b * width + 1, F.lit(width))))).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("text_id").alias("a"), F.count("*").alias("n")).filter("n > 1").select("bucket", "a")
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1").select("bucket", "a")
     shared = stage_table(shared, scratch_path(spark, "buckets"))
-    groups = connected_components(buckets.join(shared, "bucket").filter("a <> text_id").select("a", F.col("text_id").alias("b")))
+    groups = connected_components(buckets.join(shared, "bucket").filter("a <> node").select("a", F.col("node").alias("b")))
 
-    members = groups.join(texts, F.col("node") == F.col("text_id")).select("text_id", "component", "size", "minhash")
+    members = groups.join(texts, "node").select("node", "text_id", "text_hash", "component", "size", "minhash")
     tiles = members.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_GRAMS)).cast("int").alias("tiles"))
     tiles = stage_table(tiles, scratch_path(spark, "tiles"))
-    members = members.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("text_id"), F.col("tiles")).cast("int"))
-    wanted = documents.select(F.col("doc_id").alias("text_id"), "text").join(members, "text_id").dropDuplicates(["text_id"])
-    linked = (wanted.select("text_id", "component", "tile", "size", "minhash", grams_column(F.col("text")).alias("grams"), "tiles")
+    members = members.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
+    wanted = (documents.select(F.col("doc_id").alias("text_id"), F.xxhash64("text").alias("text_hash"), "text")
+              .join(members, ["text_id", "text_hash"]).dropDuplicates(["text_id", "text_hash"]))
+    linked = (wanted.select("node", "component", "tile", "size", "minhash", grams_column(F.col("text")).alias("grams"), "tiles")
               .withColumn("pair", F.explode(tile_pairs(F.col("tile"), F.col("tiles")))).drop("tiles")
-              .groupBy("component", "pair").applyInArrow(link_tiles(threshold), "text_id long, links long, linked_to long"))
+              .groupBy("component", "pair").applyInArrow(link_tiles(threshold), "node long, links long, linked_to long"))
     linked = stage_table(linked, scratch_path(spark, "links"))
 
-    classes = connected_components(linked.select(F.col("linked_to").alias("a"), F.col("text_id").alias("b")))
-    found = (texts.select("words_key", "text_id", "n_copies")
-             .join(linked.groupBy("text_id").agg(F.sum("links").alias("n_links")), "text_id", "left")
-             .join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
-             .select("words_key", "text_id", "n_copies", F.coalesce("component", "text_id").alias("class_id"),
+    classes = connected_components(linked.select(F.col("linked_to").alias("a"), F.col("node").alias("b")))
+    least = classes.join(texts.select("node", "text_id"), "node").groupBy("component").agg(F.min("text_id").alias("class_id"))
+    least = stage_table(least, scratch_path(spark, "class-ids"))
+    found = (texts.select("words_key", "node", "text_id", "n_copies")
+             .join(linked.groupBy("node").agg(F.sum("links").alias("n_links")), "node", "left")
+             .join(classes.join(least, "component").select("node", "class_id"), "node", "left")
+             .select("words_key", "text_id", "n_copies", F.coalesce("class_id", "text_id").alias("class_id"),
                      F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")))
     found = stage_table(found, scratch_path(spark, "classes"))
     columns = ["doc_id", "class_id", "text_id", "n_copies", "n_links"]

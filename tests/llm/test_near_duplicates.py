@@ -39,3 +39,12 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch):
     assert ({r.doc_id: (r.class_id, r.text_id, r.n_links) for r in found.collect()}
             == {i: (reached(first[i]), first[i], len(linked[first[i]])) for i in range(len(texts))})
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_rows_that_share_an_id_keep_their_own_links(spark):
+    rng = random.Random(6)
+    texts = [[f"word{rng.randrange(10_000)}" for _ in range(100)] for _ in range(8)]
+    rows = [(1, " ".join(t)) for t in texts] + [(10 + k, " ".join([*t, "more"])) for k, t in enumerate(texts)]
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.text_id, r.n_copies, r.n_links) for r in found) == (
+        [(1, 1, 1, 1, 1)] * 8 + [(10 + k, 1, 10 + k, 1, 1) for k in range(8)])
