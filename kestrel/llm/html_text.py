@@ -56,9 +56,15 @@ class Element:
     parent: "Element | None"
     boilerplate: bool = False
     outer: bool = False
-    article: bool = False
+    #: Elements named as boilerplate: around the nearest article, and from there down to this one.
+    named_around: int = 0
+    named: int = 0
+    #: The nearest article or main element.
+    article: "Element | None" = None
     named_article: bool = False
     last_block: int = -1
+    #: Characters outside links that belong to this element more than to any inside it.
+    own_chars: int = 0
 
 
 @dataclass
@@ -74,13 +80,21 @@ def open_element(tag: str, attributes: str, above: Element) -> Element:
     """An element with what its tag and names, and those of the elements around it, say."""
     names = {w.lower() for m in NAMES.finditer(attributes) for w in WORDS.findall(m[1])} if tag != "body" else set()
     starts_article = tag in ARTICLE_TAGS
-    return Element(
-        tag, above,
-        boilerplate=above.boilerplate or tag in BOILERPLATE_TAGS or bool(names & BOILERPLATE_NAMES),
+    if starts_article:  # its class often lists topics, such as "category-social"
+        whole = {w.lower() for m in NAMES.finditer(attributes) for w in m[1].strip("\"'").split()}
+        about = {"named_around": above.named_around + above.named}
+    else:
+        whole, about = set(), {"named_around": above.named_around, "named": above.named + bool(names & BOILERPLATE_NAMES)}
+    element = Element(
+        tag, above, **about,
+        boilerplate=above.boilerplate or tag in BOILERPLATE_TAGS or bool(whole & BOILERPLATE_NAMES),
         # A form or wrapper around a whole article doesn't make it boilerplate.
         outer=not starts_article and (above.outer or not above.article and (tag in OUTER_TAGS or bool(names & OUTER_NAMES))),
-        article=above.article or starts_article,
+        article=above.article,
         named_article=above.named_article or bool(names & ARTICLE_NAMES))
+    if starts_article:
+        element.article = element
+    return element
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -138,8 +152,24 @@ def split_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def content_price(block: Block) -> int:
-    """What it costs to call a block boilerplate; negative if it looks like boilerplate."""
+def names_around_longest(blocks: list[Block]) -> int:
+    """How many elements named as boilerplate stand around the article with the most text; 0 if
+    more text stands together outside articles. Such names speak of the page, not of the
+    article: comments and related articles have more of them around them, or less text."""
+    longest = None
+    for block in blocks:
+        element = block.element
+        if not (element.boilerplate or element.outer or element.named):
+            holder = element.article or element.parent or element
+            holder.own_chars += block.chars - block.linked
+            if longest is None or holder.own_chars > longest.own_chars:
+                longest = holder
+    return longest.named_around if longest else 0
+
+
+def content_price(block: Block, names_around: int) -> int:
+    """What it costs to call a block boilerplate; negative if it looks like boilerplate. Up to
+    ``names_around`` elements named as boilerplate may stand around its article."""
     element = block.element
     price = BIAS - LINK_PRICE * block.linked // max(block.chars, 1)
     price += LENGTH_PRICE * min(len(block.text).bit_length(), 9)
@@ -147,7 +177,8 @@ def content_price(block: Block) -> int:
         price += ARTICLE_PRICE
     if element.named_article:
         price += NAME_PRICE
-    return price - BOILERPLATE_PRICE * (element.boilerplate or element.outer)
+    named = element.named > 0 or element.named_around > names_around
+    return price - BOILERPLATE_PRICE * (element.boilerplate or element.outer or named)
 
 
 def source_side(prices: list[int], edges: dict[tuple[int, int], int]) -> list[bool]:
@@ -217,7 +248,8 @@ def main_text(html: str | None) -> str:
         if 0 <= container.last_block < i - 1:
             edges[container.last_block, i] = SAME_CONTAINER
         container.last_block = i
-    content = source_side([content_price(b) for b in blocks], edges)
+    names_around = names_around_longest(blocks)
+    content = source_side([content_price(b, names_around) for b in blocks], edges)
     return "\n".join(b.text for b, kept in zip(blocks, content) if kept)
 
 

@@ -15,6 +15,19 @@ def test_article_without_what_surrounds_it():
     assert main_text(PAGE) == "Title\nOne & two three four\nShort.\na\nb"
 
 
+def test_names_around_an_article_do_not_hide_it():
+    text = "A long paragraph of the article with many words in it. " * 5
+    article = f"<article class='post category-social'><h1>Title</h1><p>{text}</p><div class='share-buttons'>Share this</div></article>"
+    comments = "<div id=comments><article class=comment-body><p>A comment by a reader, with some words.</p></article></div>"
+    wanted = f"Title\n{text.strip()}"
+    for page in (article, f"<main>{article}</main>", f'<div class="page social-share">{article}</div>',
+                 f'<main><h2 class=ad>Buy</h2><div class="no-comments"><div id="cookie-page">{article}</div></div></main>'):
+        assert main_text(page) == wanted
+    assert main_text(article + comments) == wanted
+    assert main_text(f'<div class="page social-share">{article}{comments}</div>') == wanted
+    assert main_text(f"<div class=text><p>{text}</p></div>{comments}") == text.strip()
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<script>x", "<p>Some words <a b='", "<a b='" * 5000, "<div>" * 5000 + "Some words here"]
     rows = spark.createDataFrame(list(enumerate(pages)), "n int, html string").orderBy("n")
