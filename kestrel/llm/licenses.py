@@ -1,12 +1,13 @@
 """Licence notices in texts, found by conditional compression.
 
 Blocks of a text that mention a licence or a permission are compressed twice: alone, and
-with a notice as the dictionary. The notices that shrink a block most are compared with it
-word by word, and the block counts if it holds the notice's wording up to a few words, none
-of which may be a number or a term that tells one licence from another.
+with a notice as the dictionary. The notices that shrink a block are compared with it word by
+word, and a place in it counts if it holds the notice's wording up to a few words, none of
+which may be a number or a term that tells one licence from another.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -21,11 +22,10 @@ from kestrel.llm.license_notices import NOTICES
 #: A block without one of these words can't hold a notice.
 CUE = re.compile(r"licen[sc]e|permission|permitted|free software|public domain|redistribut|source code form|\bcc0?\b", re.I)
 WORD = re.compile(r"\w+(?:[-.]\w+)*")
-#: Paragraph lines after the one with the cue that a notice may run over.
-FOLLOWING_LINES = 8
+EMPTY_LINE = re.compile(r"\n\s*\n")
 LEVEL = 3
-#: Notices compared word by word: those that shrink the block most.
-FINALISTS = 4
+#: Other words for which it is worth to reach one more word of a notice.
+GAP = 20
 #: Share of a notice's words that a block must hold in order.
 MIN_WORDING = 0.85
 #: Words that tell licences apart; none may differ.
@@ -41,6 +41,11 @@ class Notice(NamedTuple):
     differences: list[str]
 
 
+def tells(word: str) -> bool:
+    """Whether a word tells one licence from another."""
+    return word in TELLING or word[0].isdigit()
+
+
 def words(text: str) -> list[str]:
     return [w.lower() for w in WORD.findall(text)]
 
@@ -48,6 +53,7 @@ def words(text: str) -> list[str]:
 class Template(NamedTuple):
     license: str
     words: list[str]
+    counts: Counter[str]
     compressor: zstandard.ZstdCompressor
 
 
@@ -56,28 +62,49 @@ def load_templates() -> list[Template]:
     def primed(text: str) -> zstandard.ZstdCompressor:
         known = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(level=LEVEL, dict_data=known)
-    return [Template(name, words(text), primed(text)) for name, texts in NOTICES.items() for text in texts]
-
-
-def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Spans that may hold a notice: each line with a cue, and that line with those after it
-    up to the next empty line."""
-    at = 0
-    while cue := CUE.search(text, at):
-        start = text.rfind("\n", 0, cue.start()) + 1
-        end = text.find("\n", cue.end())
-        end = len(text) if end < 0 else end
-        yield start, end
-        last = end
-        for _ in range(FOLLOWING_LINES):
-            following = text.find("\n", last + 1)
-            following = len(text) if following < 0 else following
-            if not text[last:following].strip():
-                break
-            last = following
-        if last > end:
-            yield start, last
-        at = end
+    return [Template(name, words(text), Counter(words(text)), primed(text)) for name, texts in NOTICES.items() for text in texts]
+
+
+def blocks(text: str, reach: int) -> Iterator[list[tuple[int, int]]]:
+    """Spans of the words around the cues of each paragraph. Every run of up to ``reach`` words
+    of a paragraph that holds a cue lies in one block as a whole."""
+    start = 0
+    for gap in [*EMPTY_LINE.finditer(text), None] if CUE.search(text) else []:
+        end = gap.start() if gap else len(text)
+        at = start
+        while cue := CUE.search(text, at, end):
+            back, first, at_cue = 8 * reach, -1, 0
+            while at_cue <= reach and first != start:  # until enough words lie before the cue
+                first = max(start, cue.start() - back)
+                spans: list[tuple[int, int]] = []
+                at_cue = -1
+                for word in WORD.finditer(text, first, end):
+                    if at_cue < 0 and word.end() > cue.start():
+                        at_cue = len(spans)
+                    if 0 <= at_cue <= len(spans) - 2 * reach:
+                        break
+                    spans.append(word.span())
+                back *= 2
+            yield spans[max(0, at_cue - reach):]
+            at = spans[at_cue:at_cue + reach][-1][1]
+        start = gap.end() if gap else end
+
+
+def closest(block: list[str], notice: list[str]) -> tuple[int, int]:
+    """Where the block comes closest to a notice: the run of its words that holds most of the
+    notice's in order, with few others between them; the last and shortest, if several do."""
+    best = [(0, 0)] * (len(block) + 1)  # for runs that end before each word: their value and start
+    for wanted in notice:
+        before, best = best, [(0, 0)]
+        for k, word in enumerate(block):
+            value, start = best[k]
+            run = max(before[k + 1], (value - 1, start))
+            if word == wanted:
+                value, start = before[k]
+                run = max(run, (value + GAP, start if value > 0 else k))
+            best.append(run if run[0] > 0 else (0, 0))
+    end = best.index(max(best))
+    return best[end][1], end
 
 
 def compare(block: list[str], notice: list[str]) -> tuple[float, list[str]]:
@@ -87,17 +114,22 @@ def compare(block: list[str], notice: list[str]) -> tuple[float, list[str]]:
     return len(held) / len(notice), [w for k, w in enumerate(notice) if k not in held]
 
 
-def sentences(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """Windows of a long line around each cue, so that a notice in running text is not
-    drowned by what surrounds it."""
-    reach = 600
-    if end - start <= 2 * reach:
-        yield start, end
-        return
-    done = start
-    while cue := CUE.search(text, done, end):
-        yield max(start, cue.start() - reach), min(end, cue.end() + reach)
-        done = min(end, cue.end() + reach)
+def places(block: list[str], template: Template) -> Iterator[tuple[int, int, float, list[str]]]:
+    """Where a block holds a notice: first word, end, share of the notice's words held, and the
+    missing ones."""
+    waiting = [(0, len(block))]
+    while waiting:
+        start, end = waiting.pop()
+        # Words in any order: if too few are there, or a telling one isn't, no place can hold the notice.
+        there = Counter(block[start:end])
+        if (sum(min(n, there[w]) for w, n in template.counts.items()) < MIN_WORDING * len(template.words)
+                or any(tells(w) and w not in there for w in template.counts)):
+            continue
+        first, last = (start + k for k in closest(block[start:end], template.words))
+        held, missing = compare(block[first:last], template.words)
+        if held >= MIN_WORDING and not any(map(tells, missing)):
+            yield first, last, held, missing
+        waiting += [(start, first), (last, end)]
 
 
 def find_notices(text: str | None, templates: list[Template]) -> list[Notice]:
@@ -106,19 +138,20 @@ def find_notices(text: str | None, templates: list[Template]) -> list[Notice]:
     text = text or ""
     plain = zstandard.ZstdCompressor(level=LEVEL)
     found = []
-    for start, end in (s for c in candidates(text) for s in sentences(text, *c)):
-        raw = text[start:end].lower().encode()
+    # A notice may have half as many other words in it.
+    for spans in blocks(text, max(len(t.words) for t in templates) * 3 // 2):
+        raw = text[spans[0][0]:spans[-1][1]].lower().encode()
         alone = len(plain.compress(raw))
         gains = [(alone - len(t.compressor.compress(raw)), t) for t in templates]
-        block = words(text[start:end])
-        for gain, template in sorted(gains, key=lambda g: -g[0])[:FINALISTS]:
+        block = [text[start:end].lower() for start, end in spans]
+        for gain, template in sorted(gains, key=lambda g: -g[0]):
             if gain <= 0:
                 break
-            held, missing = compare(block, template.words)
-            if held >= MIN_WORDING and not any(w in TELLING or w[0].isdigit() for w in missing):
-                found.append((held, len(template.words), Notice(template.license, start, end, round(held, 4), missing)))
+            for first, last, held, missing in places(block, template):
+                found.append((held, len(template.words), Notice(
+                    template.license, spans[first][0], spans[last - 1][1], round(held, 4), missing)))
     kept: list[Notice] = []
-    for _, _, notice in sorted(found, key=lambda f: (-f[0], -f[1], f[2].start, f[2].end)):
+    for _, _, notice in sorted(found, key=lambda f: (-f[0], -f[1], f[2].end - f[2].start, f[2].start)):
         if all(notice.end <= k.start or notice.start >= k.end for k in kept):
             kept.append(notice)
     return sorted(kept, key=lambda n: n.start)

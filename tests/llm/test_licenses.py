@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from kestrel.llm.licenses import notices_column
+from kestrel.llm.license_notices import NOTICES
+from kestrel.llm.licenses import find_notices, load_templates, notices_column
 
 
 def test_notices(spark):
@@ -11,3 +12,18 @@ def test_notices(spark):
              "words " * 30_000 + "Released under the MIT License. " + "words " * 500: ["MIT"]}
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string").orderBy("n")
     assert [r[0] for r in rows.select(notices_column(F.col("text"))["license"]).collect()] == list(texts.values())
+
+
+def test_notices_that_stand_close_together():
+    templates = load_templates()
+
+    def found(text):
+        return [(n.license, text[n.start:n.end]) for n in find_notices(text, templates)]
+
+    mit, apache = "Released under the MIT License", "Licensed under the Apache License, Version 2.0"
+    for between in (". ", ".\n", ".\n\n", ". " + "Other words stand here. " * 40, ". " + "Other words stand here. " * 400):
+        assert found(f"{mit}{between}{apache}.") == [("MIT", mit), ("Apache-2.0", apache)]
+    assert found(f"{mit}. {mit}.") == [("MIT", mit)] * 2
+    every = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    for separator in (" ", "\n", " Some other words. "):
+        assert [name for name, _ in found(separator.join(text for _, text in every))] == [name for name, _ in every]
