@@ -20,7 +20,7 @@ from pyspark.sql.functions import arrow_udf
 from kestrel.llm.license_notices import NOTICES
 
 #: A block without one of these words can't hold a notice.
-CUE = re.compile(r"licen[sc]e|permission|permitted|free software|public domain|redistribut|source code form|\bcc0?\b", re.I)
+CUE = re.compile(r"licen[sc]e|permission|permitted|free\W+software|public\W+domain|redistribut|source\W+code\W+form|\bcc0?\b", re.I)
 WORD = re.compile(r"\w+(?:[-.]\w+)*")
 EMPTY_LINE = re.compile(r"\n\s*\n")
 LEVEL = 3

@@ -1,3 +1,5 @@
+import textwrap
+
 from pyspark.sql import functions as F
 
 from kestrel.llm.license_notices import NOTICES
@@ -27,3 +29,12 @@ def test_notices_that_stand_close_together():
     every = [(name, text) for name, texts in NOTICES.items() for text in texts]
     for separator in (" ", "\n", " Some other words. "):
         assert [name for name, _ in found(separator.join(text for _, text in every))] == [name for name, _ in every]
+
+
+def test_notices_wrapped_narrowly():
+    templates = load_templates()
+    for name, texts in NOTICES.items():
+        for text in texts:
+            for width in (1, 30):
+                lines = "\n".join(" * " + line for line in textwrap.wrap(text, width, break_long_words=False, break_on_hyphens=False))
+                assert [n.license for n in find_notices(f"x\n\n{lines}\n", templates)] == [name]
