@@ -455,8 +455,8 @@ def run_timeline_stream(spark: SparkSession, base: str, landing_dir: str, state_
 def plan_kv_documents(spark: SparkSession, base: str, batch_size: int = kv.BATCH_SIZE,
                       client_factory=kv.DryRun) -> DataFrame:
     """Plan documents as ``plan-<id>`` -> JSON (the lowest-id top plan also under
-    ``plan-top``), published in transactions of ``batch_size``; returns what was
-    published."""
+    ``plan-top``), published in transactions of ``batch_size``; returns the
+    documents as stored before they were sent."""
     docs = cat.plan_kv_documents(cat.conform_documents(plan_documents_flat(spark, base)))
     published = stage_table(kv.as_mutations(docs, "SET", value="kv_value"), scratch_path(spark, "plan_kv"))
     kv.publish(published, client_factory, batch_size)
@@ -473,7 +473,7 @@ def claim_mutations(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
 
 def kv_publish(spark: SparkSession, base: str, batch_size: int = kv.BATCH_SIZE, client_factory=kv.DryRun) -> DataFrame:
     """Publish the claim hashes and index sets in ordered transactions; returns the
-    recorded mutations with their transaction."""
+    mutations as stored before they were sent."""
     published = stage_table(claim_mutations(spark, base), scratch_path(spark, "claim_kv"))
     kv.publish(published, client_factory, batch_size)
     return published

@@ -3,6 +3,7 @@
 import os
 
 import sys
+import zlib
 
 import pytest
 from pyspark import cloudpickle
@@ -81,6 +82,26 @@ def test_publish_batches_and_fails_on_error_reply(spark):
     assert "store replied 'ERR'" in str(failure.value)
 
 
+def test_every_mutation_is_sent_once(spark, base):
+    transactions, mutations = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    digests = spark.sparkContext.accumulator(0)
+
+    class Counting(kv.DryRun):
+        def transaction(self, batch):
+            transactions.add(1)
+            mutations.add(len(batch))
+            digests.add(sum(zlib.crc32(repr([m[c] for c in kv.MUTATION_COLUMNS]).encode()) for m in batch))
+            return super().transaction(batch)
+
+    stored = jobs.kv_publish(spark, base, batch_size=50, client_factory=Counting).select(*kv.MUTATION_COLUMNS).collect()
+    assert mutations.value == len(stored) > 50 and transactions.value >= len(stored) / 50
+    assert digests.value == sum(zlib.crc32(repr(list(m)).encode()) for m in stored)
+    before = transactions.value
+    kv.publish(spark.createDataFrame(stored[:23], "kv_key string, op string, field string, value string, seq long"),
+               Counting, batch_size=4, num_partitions=1)
+    assert transactions.value - before == 6 and mutations.value == len(stored) + 23
+
+
 def test_categorised_documents_group_by_category_on_id_and_start(spark, base):
     from kestrel.plans.catalogue import current_plans
     docs = jobs.plan_documents_categorised(spark, base)
