@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, decontamination, html_text, language, licenses, near_duplicates, nearest, pii, quality, warc
+from kestrel.llm import (bpe, decontamination, exact_duplicates, html_text, language, licenses, near_duplicates, nearest, pii, quality,
+                         warc, whitening)
 from kestrel.llm.sampling import sample_per_label
 from kestrel.session import scratch_path
 from kestrel.sources.stage import stage_table
@@ -130,3 +131,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, and its number of links."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts that every document belongs to, and whether it is the one to keep."""
+    return exact_duplicates.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in 32 uncorrelated components of equal variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
