@@ -21,9 +21,11 @@ from pyspark.sql.functions import arrow_udf
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words that a worker remembers before it starts afresh; about 100 bytes each.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 #: Characters whose new words are merged together.
-MERGE_CHARS = 2_000_000
+MERGE_CHARS = 500_000
+#: Texts that are encoded and decoded before their results are handed on.
+ROUND_TRIP_TEXTS = 500
 UNRANKED = np.iinfo(np.int64).max
 
 
@@ -138,6 +140,16 @@ class ByteBpe:
         replacement characters."""
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
+    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        ids = list(self.encode(t.as_py() for t in texts))
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+    def decode_batch(self, batch: pa.ListArray) -> pa.Array:
+        ids = batch.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array((self.decode(ids[a:b].tolist()) for a, b in zip([0, *ends], ends)), pa.string())
+
 
 def encode_column(text: Column, path: str) -> Column:
     """``array<int>`` with the token ids of ``text``. ``path`` names a tokenizer file on the
@@ -146,9 +158,7 @@ def encode_column(text: Column, path: str) -> Column:
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = list(tokenizer.encode(t.as_py() for t in texts))
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        return tokenizer.encode_batch(texts)
 
     return encode.asNondeterministic()(text)  # else Spark may run it once per use
 
@@ -159,8 +169,21 @@ def decode_column(ids: Column, path: str) -> Column:
 
     @arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
-        ids = batch.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-        return pa.array((tokenizer.decode(ids[a:b].tolist()) for a, b in zip([0, *ends], ends)), pa.string())
+        return tokenizer.decode_batch(batch)
 
     return decode.asNondeterministic()(ids)
+
+
+def round_trip_column(text: Column, path: str) -> Column:
+    """``struct<ids:array<int>,decoded:string>``: the token ids of ``text`` and the text they stand
+    for. One Python worker does both, some texts at a time, to take less memory than two columns."""
+    tokenizer = ByteBpe.load(path)
+
+    @arrow_udf("struct<ids:array<int>,decoded:string>")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for at in range(0, len(texts), ROUND_TRIP_TEXTS):
+                ids = tokenizer.encode_batch(texts.slice(at, ROUND_TRIP_TEXTS))
+                yield pa.StructArray.from_arrays([ids, tokenizer.decode_batch(ids)], ["ids", "decoded"])
+
+    return round_trip.asNondeterministic()(text)

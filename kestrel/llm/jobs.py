@@ -39,9 +39,8 @@ def tokenizer_path() -> str:
 def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Encode every document and decode it again: number of tokens, and digests of the ids and
     of the decoded text."""
-    path = tokenizer or tokenizer_path()
-    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.encode_column(F.col("text"), path).alias("ids"))
-    return (encoded.withColumn("decoded", bpe.decode_column(F.col("ids"), path))
+    tokens = bpe.round_trip_column(F.col("text"), tokenizer or tokenizer_path())
+    return (read_table(spark, folder, "documents").select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.array_join("ids", ",")).alias("ids_sha256"),
                     digest(F.col("decoded")).alias("decoded_sha256")))
 

@@ -33,7 +33,9 @@ HASHES = BANDS * BAND_ROWS
 STEP = 40
 TOLERANCE = 1e-9
 #: Texts, and n-grams, of one tile.
-TILE_TEXTS, TILE_GRAMS = 1024, 2_000_000
+TILE_TEXTS, TILE_GRAMS = 1024, 1_000_000
+#: N-grams that are compared at a time.
+RANGE_GRAMS = 200_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _word_characters: np.ndarray | None = None
@@ -152,20 +154,24 @@ def shared_grams(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.nda
     used = np.unique(np.concatenate([i, j]))
     if len(i) <= 4 * len(used):
         return np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(i, j)], np.int64)
-    # Many pairs among few texts: products of incidence matrices, some n-grams at a time.
-    row = np.repeat(np.arange(len(used)), [len(sets[a]) for a in used])
-    _, column, held_by = np.unique(np.concatenate([sets[a] for a in used]), return_inverse=True, return_counts=True)
-    number = np.cumsum(held_by > 1) - 1
-    row, column = row[held_by[column] > 1], number[column[held_by[column] > 1]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
+    # Many pairs among few texts: products of incidence matrices, one range of n-grams at a time.
+    parts = 1 + sum(len(sets[a]) for a in used) // RANGE_GRAMS
+    limits = np.array([2**64 * k // parts for k in range(1, parts)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(sets[a], limits), len(sets[a])] for a in used])
     i, j = np.searchsorted(used, i), np.searchsorted(used, j)
     shared = np.zeros((len(used), len(used)), np.float32)
-    for at in range(0, int(number[-1]) + 1, 2048):
-        first, last = np.searchsorted(column, [at, at + 2048])
-        incidence = np.zeros((len(used), 2048), np.float32)
-        incidence[row[first:last], column[first:last] - at] = 1
-        shared += incidence @ incidence.T
+    for first, last in zip(cuts.T[:-1], cuts.T[1:]):
+        row = np.repeat(np.arange(len(used)), last - first)
+        _, column, held_by = np.unique(np.concatenate([sets[a][x:y] for a, x, y in zip(used, first, last)]), return_inverse=True, return_counts=True)
+        number = np.cumsum(held_by > 1) - 1
+        row, column = row[held_by[column] > 1], number[column[held_by[column] > 1]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for at in range(0, int(number[-1]) + 1 if len(number) else 0, 1024):
+            start, end = np.searchsorted(column, [at, at + 1024])
+            incidence = np.zeros((len(used), 1024), np.float32)
+            incidence[row[start:end], column[start:end] - at] = 1
+            shared += incidence @ incidence.T
     return shared[i, j].astype(np.int64)
 
 
@@ -186,12 +192,13 @@ def link_tiles(threshold: float):
     schema = pa.schema([("node", pa.int64()), ("links", pa.int64()), ("linked_to", pa.int64())])
 
     def link(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("node")
-        ids, tiles, sizes = (rows.column(c).to_numpy() for c in ("node", "tile", "size"))
-        hashes = np.frombuffer(b"".join(rows.column("minhash").to_pylist()), np.uint32).reshape(len(ids), HASHES)
+        order = np.argsort(rows.column("node").to_numpy())
+        ids, tiles, sizes = (rows.column(c).to_numpy()[order] for c in ("node", "tile", "size"))
+        hashes = np.frombuffer(b"".join(rows.column("minhash").to_pylist()), np.uint32).reshape(len(ids), HASHES)[order]
         i, j = candidate_pairs(hashes, sizes, tiles, threshold)
         if len(i):
-            sets = [np.frombuffer(g, np.uint64) for g in rows.column("grams").to_pylist()]
+            grams_of = rows.column("grams")
+            sets = [np.frombuffer(grams_of[k].as_buffer(), np.uint64) for k in order.tolist()]  # not copied
             shared = shared_grams(sets, i, j)
             similar = shared >= threshold * (sizes[i] + sizes[j] - shared) - 1e-9
             i, j = i[similar], j[similar]
