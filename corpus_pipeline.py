@@ -50,11 +50,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document; ``intact`` tells whether they decode to its text."""
-    path = jobs.tokenizer_path()
-    encoded = docs.select("doc_id", "text", bpe.encode_column(F.col("text"), path).alias("token_ids"))
-    decoded = bpe.decode_column(F.col("token_ids"), path)
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-                          (decoded == F.coalesce("text", F.lit(""))).alias("intact"))
+    tokens = docs.select("doc_id", "text", bpe.round_trip_column(F.col("text"), jobs.tokenizer_path()).alias("tokens"))
+    return tokens.select("doc_id", F.col("tokens.ids").alias("token_ids"), F.size("tokens.ids").cast("long").alias("n_tokens"),
+                         (F.col("tokens.decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
 
 
 STAGES = [
