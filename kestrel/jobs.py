@@ -17,6 +17,7 @@ from kestrel.plans import case_documents as cd
 from kestrel.plans import catalogue as cat
 from kestrel.plans import change_feed as cf
 from kestrel.plans import claim_views as cv
+from kestrel.plans import milestone_state as mst
 from kestrel.plans import milestones as ms
 from kestrel.plans import packs
 from kestrel.plans import scope as sc
@@ -411,14 +412,12 @@ def normalize_types(spark: SparkSession, base: str, table: str = "claim_event")
 
 # Streams -----------------------------------------------------------------------------
 
-def milestone_builder(spark: SparkSession, base: str, as_of=AS_OF):
-    """``build(events, claims)`` for :func:`kestrel.streaming.milestones.maintain_summaries`:
-    milestones of in-scope ``claims`` (all when None) from ``events`` and the static tables."""
-    t = Tables(spark, base)
-
-    def build(events: DataFrame, claims: DataFrame | None) -> DataFrame:
-        return milestones_for(t, as_of, events=events, claims_subset=claims)
-    return build
+def _landed(spark: SparkSession, schema, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Landed files as a stream."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(landing_dir)
 
 
 def run_claim_stream(spark: SparkSession, base: str, landing_dir: str, state_dir: str, checkpoint: str,
@@ -426,18 +425,30 @@ def run_claim_stream(spark: SparkSession, base: str, landing_dir: str, state_dir
     """Consume newly landed claim-event files, rebuilding ``build(events, claims)`` for
     the claims each batch touches; returns the current row of every claim."""
     schema = Tables(spark, base).claim_event.schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    sm.maintain_summaries(spark, reader.parquet(landing_dir), state_dir, checkpoint, build, schema)
+    sm.maintain_summaries(spark, _landed(spark, schema, landing_dir, max_files_per_trigger), state_dir, checkpoint, build, schema)
     return sm.current_versions(spark, f"{state_dir}/summary")
 
 
 def run_milestone_stream(spark: SparkSession, base: str, landing_dir: str, state_dir: str,
                          checkpoint: str, as_of=AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Milestone summaries kept current from landed claim-event files."""
-    return run_claim_stream(spark, base, landing_dir, state_dir, checkpoint,
-                            milestone_builder(spark, base, as_of), max_files_per_trigger)
+    """Milestone summaries kept current from landed claim-event files. Each batch is merged into
+    the state of its claims; earlier events are read only where a threshold moved past some."""
+    t = Tables(spark, base)
+    schema = t.claim_event.schema
+    scope = stage_table(_scope(t, as_of), scratch_path(spark, "claim_scope"))
+
+    def advance(state: DataFrame | None, batch: DataFrame, history) -> DataFrame:
+        state = spark.createDataFrame([], mst.STATE) if state is None else state
+        return mst.advance(state, batch, history, t.claim_payment)
+
+    def summarise(state: DataFrame, claims: DataFrame | None) -> DataFrame:
+        def only(df: DataFrame) -> DataFrame:
+            return df if claims is None else df.join(claims, "sinistro_id", "left_semi")
+        return mst.milestones_from_state(state, only(scope), only(t.claim), only(t.claim_inspection))
+
+    sm.maintain_milestones(spark, _landed(spark, schema, landing_dir, max_files_per_trigger), state_dir, checkpoint, schema,
+                           advance, summarise, mst.stored_kinds())
+    return sm.current_versions(spark, f"{state_dir}/summary")
 
 
 def run_timeline_stream(spark: SparkSession, base: str, landing_dir: str, state_dir: str,

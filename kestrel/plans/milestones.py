@@ -18,7 +18,7 @@ events to a per-claim table deal each claim's events over several tasks.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +70,9 @@ def event_summary(events: DataFrame, codes: EventCodes = CODES) -> DataFrame:
         F.min(notice_id).alias("first_notice_id"),
         F.min_by(F.col("dt_evento"), notice_id).alias("first_notice_ts"),
         F.count_distinct(notice_id).alias("notices"),
+        F.max(notice_id).alias("last_notice_id"),
         F.max(_when(codes.notice, day)).alias("last_notice_day"),
+        F.max(reanalysis_id).alias("last_reanalysis_id"),
         F.max_by(day, reanalysis_id).alias("last_reanalysis_day"),
         F.max(_when(codes.reopening, eid)).alias("last_reopen_id"),
         F.max(_when(codes.reopening, day)).alias("last_reopen_day"),
@@ -271,24 +273,16 @@ class MilestoneParts:
     after_receipt: DataFrame
     after_fulfilment: DataFrame
     denied: DataFrame
-    effective: DataFrame
     pay_summary: DataFrame
     closed: DataFrame
+    effective: DataFrame | None = None
 
 
-def milestone_parts(claims: DataFrame, events: DataFrame, payments: DataFrame,
-                    inspections: DataFrame, codes: EventCodes = CODES,
-                    stage: Callable[[DataFrame], DataFrame] | None = None) -> MilestoneParts:
-    """Build every milestone table from one per-claim event summary. ``stage``
-    materialises the summary once (for example :func:`kestrel.sources.stage.stage_table`
-    on shared storage); without it the summary is cached."""
-    summary = event_summary(events, codes)
-    summary = stage(summary) if stage is not None else summary.persist()
-    fulfil = fulfilment_days(events, summary, codes)
+def parts_of_facts(summary: DataFrame, fulfil: DataFrame, pays: DataFrame, claims: DataFrame, inspections: DataFrame) -> MilestoneParts:
+    """Every milestone table from the facts known per claim: its event summary, its days of
+    fulfilment and its payments."""
     insp = inspection_summary(inspections)
     denied = claim_denied(summary)
-    effective = effective_payments(events, payments, summary, codes)
-    pays = payment_summary(effective)
     completed = inspection_completed(insp, summary)
     return MilestoneParts(
         summary=summary, reopened=claim_reopened(summary),
@@ -296,8 +290,20 @@ def milestone_parts(claims: DataFrame, events: DataFrame, payments: DataFrame,
         waived=inspection_waived(insp, pays, denied, summary),
         after_receipt=analysis_after_receipt(fulfil),
         after_fulfilment=analysis_after_fulfilment(fulfil, completed),
-        denied=denied, effective=effective, pay_summary=pays,
-        closed=claim_closed(claims, pays, denied))
+        denied=denied, pay_summary=pays, closed=claim_closed(claims, pays, denied))
+
+
+def milestone_parts(claims: DataFrame, events: DataFrame, payments: DataFrame,
+                    inspections: DataFrame, codes: EventCodes = CODES,
+                    stage: Callable[[DataFrame], DataFrame] | None = None) -> MilestoneParts:
+    """Build every milestone table from one per-claim event summary. ``stage``
+    materialises the summary once (for example :func:`kestrel.sources.stage.stage_table`
+    on shared storage); without it the summary is cached."""
+    summary = event_summary(events, codes)
+    summary = stage(summary) if stage is not None else summary.persist()
+    effective = effective_payments(events, payments, summary, codes)
+    parts = parts_of_facts(summary, fulfilment_days(events, summary, codes), payment_summary(effective), claims, inspections)
+    return replace(parts, effective=effective)
 
 
 def claim_milestones(scope: DataFrame, parts: MilestoneParts,

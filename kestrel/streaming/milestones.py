@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +48,10 @@ def _batch_path(root: str, batch_id: int) -> str:
 def current_versions(spark: SparkSession, summary_dir: str, key: str = "sinistro_id") -> DataFrame:
     """Per key, the row written by the highest batch id (the schema is that of the
     written summary versions)."""
-    versions = spark.read.parquet(summary_dir)
+    return _latest(spark.read.parquet(summary_dir), key)
+
+
+def _latest(versions: DataFrame, key: str) -> DataFrame:
     payload = [c for c in versions.columns if c not in (key, "batch_id")]
     best = versions.groupBy(key).agg(F.max_by(F.struct(*payload), F.col("batch_id")).alias("_v"))
     return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in payload])
@@ -82,3 +85,39 @@ def maintain_summaries(spark: SparkSession, events: DataFrame, state_dir: str, c
     query = (events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def maintain_milestones(spark: SparkSession, events: DataFrame, state_dir: str, checkpoint: str, event_schema: T.StructType,
+                        advance: Callable[[DataFrame, DataFrame, Callable[[DataFrame], DataFrame]], DataFrame],
+                        summarise: Callable[[DataFrame, DataFrame | None], DataFrame], stored_kinds: Column) -> None:
+    """Run the stream ``events`` until the files present at start are consumed, merging each
+    batch into one state row per claim.
+
+    ``advance(state, batch, history)`` returns the new state rows of the claims in a batch;
+    ``summarise(state, claims)`` turns state rows into summary rows (claims None: every claim).
+    Events of ``stored_kinds`` are kept for the claims whose state can't be merged. State, events
+    and summaries are written per batch, so a replayed batch replaces its own rows and reads
+    only those of earlier batches. What a batch caches is released at its end."""
+    state_path, event_path, summary_path = (f"{state_dir}/{name}" for name in ("state", "events", "summary"))
+    no_events = spark.createDataFrame([], event_schema)
+    no_state = advance(None, no_events, lambda claims: no_events)
+    if not key_set_scan(spark, summary_path, T.StructType([T.StructField("sinistro_id", T.LongType())])).limit(1).count():
+        no_state.write.mode("overwrite").parquet(_batch_path(state_path, SEED_BATCH))
+        no_events.write.mode("overwrite").parquet(_batch_path(event_path, SEED_BATCH))
+        summarise(no_state, None).write.mode("overwrite").parquet(_batch_path(summary_path, SEED_BATCH))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        def earlier(path: str) -> DataFrame:
+            return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+
+        batch.filter(stored_kinds).write.mode("overwrite").parquet(_batch_path(event_path, batch_id))
+        state = _latest(earlier(state_path), "sinistro_id")
+        rows = advance(state, batch.select(*event_schema.names),
+                       lambda claims: earlier(event_path).drop("batch_id").join(claims, "sinistro_id", "left_semi"))
+        rows.write.mode("overwrite").parquet(_batch_path(state_path, batch_id))
+        rows = spark.read.parquet(_batch_path(state_path, batch_id))
+        summarise(rows, rows.select("sinistro_id")).write.mode("overwrite").parquet(_batch_path(summary_path, batch_id))
+        spark.catalog.clearCache()
+
+    (events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())

@@ -7,6 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from kestrel import jobs
+from kestrel.plans import milestone_state
+from kestrel.plans.milestones import MILESTONE_COLUMNS
 from kestrel.streaming.milestones import current_versions, maintain_summaries
 
 SCHEMA = "evento_id long, sinistro_id long, evento_bb_id long, dt_evento timestamp_ntz"
@@ -34,3 +37,41 @@ def test_summaries_follow_the_stream(spark):
     spark.createDataFrame([(20, 2, 1100, d), (12, 1, 1190, d)], SCHEMA).write.mode("append").parquet(landing)
     assert run() == {1: 3, 2: 1, 3: 0}
     assert run() == {1: 3, 2: 1, 3: 0}
+
+
+def test_merged_milestones_equal_the_batch_job_however_events_arrive(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="kestrel-stream-")
+    landing, state, checkpoint = (os.path.join(folder, n) for n in ("landing", "state", "checkpoint"))
+    events = spark.read.parquet(f"{base}/claim_event.parquet")
+    # Dealt at random, so that notices, requests and payments arrive in any order, some of them twice.
+    part = F.pmod(F.xxhash64("evento_id"), F.lit(4))
+    for batch in range(4):
+        landed = events.filter((part == batch) | (F.col("evento_id") % 50 == batch)).coalesce(1)
+        landed.write.mode("append").parquet(landing)
+        found = jobs.run_milestone_stream(spark, base, landing, state, checkpoint)
+    assert sorted(map(str, found.select(*MILESTONE_COLUMNS).collect())) == sorted(map(str, jobs.claim_milestones(spark, base).collect()))
+
+
+def test_stored_events_are_read_only_where_a_threshold_moved(spark):
+    asked = []
+
+    def events(*rows):
+        return spark.createDataFrame([(i, c, code, dt.datetime(2022, 1, day), None) for i, c, code, day in rows], SCHEMA + ", num_recibo long")
+
+    def merged(state, batch, stored):
+        def history(claims):
+            asked.append(sorted(r[0] for r in claims.collect()))
+            return stored.join(claims, "sinistro_id", "left_semi")
+        payments = spark.createDataFrame([], "sinistro_id long, num_recibo long, acerto_id long, situacao_op string, item_val_estimativa int, "
+                                             "val_acerto decimal(18,2), val_correcao decimal(18,2), dt_recebimento_cliente timestamp_ntz, voucher_id long")
+        return milestone_state.advance(state, batch, history, payments)
+
+    none = events()
+    first = events((10, 1, 1100, 1), (20, 1, 1130, 2), (30, 1, 1110, 3), (40, 1, 1201, 5), (11, 2, 1100, 1), (21, 2, 1110, 2))
+    state = merged(spark.createDataFrame([], milestone_state.STATE), first, none)
+    # Claim 1: a late request before the last fulfilment. Claim 2: a new request after everything.
+    second = merged(state, events((35, 1, 1130, 4), (50, 2, 1130, 6), (60, 2, 1201, 7)), first)
+    found = {r.sinistro_id: (r.received_day, r.fulfilled_day) for r in second.collect()}
+    assert asked == [[], [1]]
+    assert found == {1: (dt.date(2022, 1, 3), dt.date(2022, 1, 5)), 2: (dt.date(2022, 1, 2), dt.date(2022, 1, 7))}
