@@ -4,21 +4,19 @@ Export: one record per row, fields joined by a separator (``§`` by default). A
 holding the separator, a double quote, CR or LF is quoted with inner quotes doubled;
 an empty string is written as ``""`` and a null as nothing. Records may span lines.
 
-Audit: physical lines are numbered per file without a global sort: each file block is
-numbered inside its own task and a small per-block count table supplies the offsets.
-The same two-level prefix sum gives the running quote parity that rebuilds records
-across quoted line breaks. Separators outside quotes are counted line by line, so a
-record is summed, never concatenated, and an unclosed quote that runs to the end of a
-file costs no more memory than a closed one.
+Audit: records are rebuilt across quoted line breaks (:mod:`kestrel.sources.text_blocks`) and
+judged by their number of fields.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.sources.text_blocks import text_records
+
 SEPARATOR = "§"
 
 
@@ -63,75 +61,17 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = SEPARATOR)
             .option("emptyValue", "").option("lineSep", "\n").option("encoding", "UTF-8").csv(path))
 
 
-def _prefix(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Inclusive running sum of ``value`` over each file's lines in order."""
-    within = Window.partitionBy("file", "block").orderBy("local").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_run", F.sum(value).over(within))
-    totals = df.groupBy("file", "block").agg(F.sum(value).alias("_tot"))
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("file", "block", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    # one row per file block (input size / split size rows): small, but it grows with the
-    # input, so adaptive execution decides at run time whether to broadcast it
-    return (df.join(offsets, ["file", "block"])
-              .withColumn(name, F.col("_run") + F.col("_off")).drop("_run", "_off"))
-
-
-def numbered_lines(spark: SparkSession, path: str, one_text: bool = False) -> DataFrame:
-    """Physical lines of the text files under ``path`` with (file, line_no from 1).
-    Lines split on LF only; a CR stays in its line. With ``one_text`` the files are the parts
-    of one text, in name order: lines and records run on from part to part, and ``file`` is
-    ``path``."""
-    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    raw = (spark.read.option("lineSep", "\n").text(path)
-           .select(F.col("value").alias("line"), (F.lit(path) if one_text else file).alias("file"),
-                   (F.struct(file.alias("part"), start.alias("start")) if one_text else start).alias("block"),
-                   F.monotonically_increasing_id().alias("_mid")))
-    local = raw.withColumn("local", F.row_number().over(Window.partitionBy("file", "block").orderBy("_mid")))
-    return _prefix(local.withColumn("_one", F.lit(1)), "_one", "line_no").drop("_one", "_mid")
-
-
-def _count(text: Column, needle: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(needle), F.lit("")))
-
-
-def record_lines(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
-    """Assign lines to records: a record continues while a double quote is open. Adds
-    ``record_no`` (per file, from 0), ``open_after`` (quote open after this line) and
-    ``seps`` (separators outside quotes on this line)."""
-    q = _count(F.col("line"), '"') % 2
-    df = _prefix(lines.withColumn("_q", q), "_q", "_qrun")
-    df = df.withColumn("open_after", (F.col("_qrun") % 2) == 1)
-    df = df.withColumn("_end", F.when(F.col("open_after"), F.lit(0)).otherwise(F.lit(1)))
-    df = _prefix(df, "_end", "_ends").withColumn("record_no", F.col("_ends") - F.col("_end"))
-    open_before = F.col("open_after") != (F.col("_q") == 1)
-    line = F.col("line")
-    rest = F.when(open_before, F.when(F.instr(line, '"') > 0, F.regexp_extract(line, r'^[^"]*"(.*)$', 1))
-                  .otherwise(F.lit(""))).otherwise(line)
-    outside = F.regexp_replace(rest, r'"[^"]*("|$)', "")
-    return df.withColumn("seps", _count(outside, sep)).drop("_q", "_qrun", "_end", "_ends")
-
-
-def csv_records(spark: SparkSession, path: str, sep: str = SEPARATOR, one_text: bool = False) -> DataFrame:
-    """Rebuilt records: (file, record_no, first_line, last_line, fields, unclosed)."""
-    lines = record_lines(numbered_lines(spark, path, one_text), sep)
-    last = F.max(F.struct(F.col("line_no"), F.col("open_after")))
-    return lines.groupBy("file", "record_no").agg(
-        F.min("line_no").alias("first_line"), last.alias("_last"),
-        (F.sum("seps") + 1).cast("int").alias("fields"),
-    ).select("file", "record_no", "first_line", F.col("_last.line_no").alias("last_line"), "fields",
-             F.col("_last.open_after").alias("unclosed"))
-
-
 def csv_width_audit(spark: SparkSession, path: str, width: int, sep: str = SEPARATOR, one_text: bool = False) -> DataFrame:
-    """Records whose field count is not ``width`` (an unclosed final record included)."""
-    recs = csv_records(spark, path, sep, one_text)
-    return recs.filter((F.col("fields") != F.lit(width)) | F.col("unclosed")).select(
-        "file", "last_line", "fields", "unclosed")
+    """Records whose field count is not ``width``, by their last line; ``unclosed`` tells whether a
+    quote is still open at the end of the text."""
+    recs = text_records(spark, path, sep, one_text)
+    return recs.filter(F.col("fields") != F.lit(width)).select("file", "last_line", "fields", "unclosed")
 
 
 def csv_audit_summary(spark: SparkSession, path: str, width: int, sep: str = SEPARATOR, one_text: bool = False) -> DataFrame:
-    """One row: physical lines read, records rebuilt and broken records."""
-    recs = csv_records(spark, path, sep, one_text)
+    """One row: physical lines read, records rebuilt and broken records, which are those of
+    another width and one that is left unclosed."""
+    recs = text_records(spark, path, sep, one_text)
     return recs.agg(
         F.coalesce(F.sum(F.col("last_line") - F.col("first_line") + 1), F.lit(0)).cast("bigint").alias("lines"),
         F.count(F.lit(1)).cast("bigint").alias("records"),

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.sources import delimited, extract, lake
+from kestrel.sources import delimited, extract, lake, text_blocks
 
 
 def _folder():
@@ -158,3 +159,43 @@ def test_files_of_a_month_do_not_grow_with_tasks(spark):
 def test_null_dates_become_the_sentinel(spark):
     rows = spark.createDataFrame([(1, dt.date(2022, 1, 2)), (2, None)], "id int, Due date")
     assert [r.Due for r in lake.fill_sentinel_date(rows, ["due", "absent"]).orderBy("id").collect()] == [dt.date(2022, 1, 2), dt.date(1900, 1, 1)]
+
+
+def test_records_are_rebuilt_across_many_blocks(spark):
+    folder, rng, texts = _folder(), random.Random(5), {}
+    for name in ("a.txt", "b.txt", "c.txt"):
+        texts[name] = "".join(rng.choice(['§', '"', "\n", "\n", "é", "xy", ""]) for _ in range(3000)) + "end\n"
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(texts[name])
+
+    def parsed(text):
+        """Last line, fields and whether a quote is open, record by record, character by character."""
+        line, fields, is_open = 1, 1, False
+        for at, c in enumerate(text):
+            is_open ^= c == '"'
+            fields += c == "§" and not is_open
+            if c == "\n":
+                last = at == len(text) - 1
+                if not is_open or last:
+                    yield line, fields, is_open
+                    fields = 1
+                line += 1
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        found = text_blocks.text_records(spark, folder, "§").collect()
+        whole = text_blocks.text_records(spark, folder, "§", one_text=True).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name, text in texts.items():
+        assert sorted((r.last_line, r.fields, r.unclosed) for r in found if r.file.endswith(name)) == list(parsed(text))
+    assert sorted((r.last_line, r.fields, r.unclosed) for r in whole) == list(parsed("".join(texts.values())))
+
+
+def test_an_unclosed_record_of_the_right_width_is_broken_but_not_listed(spark):
+    folder = _folder()
+    with open(os.path.join(folder, "part"), "w", encoding="utf-8") as fh:
+        fh.write('a§b§c\na§b§"c\nd\n')
+    assert delimited.csv_width_audit(spark, folder, 3).collect() == []
+    assert tuple(delimited.csv_audit_summary(spark, folder, 3).collect()[0]) == (3, 2, 1)
