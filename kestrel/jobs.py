@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from kestrel.plans import case_documents as cd
 from kestrel.plans import catalogue as cat
 from kestrel.plans import change_feed as cf
+from kestrel.plans import claim_records as rec
 from kestrel.plans import claim_views as cv
 from kestrel.plans import milestone_state as mst
 from kestrel.plans import milestones as ms
 from kestrel.plans import packs
 from kestrel.plans import scope as sc
+from kestrel.plans import service_terms as terms
 from kestrel.plans import stored_state as st
 from kestrel.plans import timeline as tl
 from kestrel.operators import refresh as rf
@@ -32,6 +34,7 @@ from kestrel.sources import keysets as ks
 from kestrel.sources import kv
 from kestrel.sources.stage import stage_table
 from kestrel.sources.tables import Tables, table_path
+from kestrel.sources.versioned import VersionedTable
 
 AS_OF = dt.datetime(2023, 1, 1)
 WINDOW = (dt.datetime(2022, 10, 1), dt.datetime(2023, 1, 1))
@@ -75,6 +78,23 @@ def plan_documents_flat(spark: SparkSession, base: str) -> DataFrame:
     return cat.plan_documents_flat(t.plan, t.plan_service, t.service, t.question, t.answer)
 
 
+def plan_service_terms(spark: SparkSession, base: str) -> DataFrame:
+    """What each service of the plans from the assistance load covers and leaves out."""
+    t = Tables(spark, base)
+    return terms.plan_service_terms(t.plan, t.plan_service, t.service, t.code_name, t.plan_exclusion)
+
+
+def plan_service_history(spark: SparkSession, base: str) -> DataFrame:
+    """The terms that a plan's service had at any past time, as periods."""
+    return terms.plan_service_history(Tables(spark, base).plan_service)
+
+
+def service_questionnaires(spark: SparkSession, base: str) -> DataFrame:
+    """The questions of every service with their ordered answers."""
+    t = Tables(spark, base)
+    return terms.service_questionnaires(t.service, t.question, t.answer, t.code_name)
+
+
 # Claims: scope -----------------------------------------------------------------------
 
 def _scope(t: Tables, as_of=AS_OF, rules=sc.SCOPE_RULES) -> DataFrame:
@@ -245,6 +265,45 @@ def claim_timeline_payments(spark: SparkSession, base: str) -> DataFrame:
     return cv.claim_timeline_payments(effective_payments(spark, base))
 
 
+def claim_record(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Each in-scope claim's external id, open estimate, paid total and open coverages."""
+    t = Tables(spark, base)
+    return rec.claim_record(_scope(t, as_of), t.claim_child, t.claim_payment)
+
+
+def claim_document_checklist(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """The documents of each in-scope claim's first notice and of its later requirements."""
+    t = Tables(spark, base)
+    return rec.claim_document_checklist(_scope(t, as_of), _summary(t), t.claim_child, t.code_name)
+
+
+def claim_basic_checklist(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that each claim's first notice asks for."""
+    t = Tables(spark, base)
+    return cd.claim_basic_checklist(_summary(t), t.claim_child.filter("fonte = 'event_document' and documento_id is not null"),
+                                    _document_names(t, "document"))
+
+
+def claim_extra_checklist(spark: SparkSession, base: str) -> DataFrame:
+    """The documents of each claim's requirements, in slots after those of its first notice."""
+    t = Tables(spark, base)
+    key = ["sinistro_id", "seq_exigencia"]
+    requirements = t.claim_child.filter("fonte = 'requirement'").groupBy(*key).agg(F.max("dt_atendida").alias("dt_atendida"))
+    return cd.claim_extra_checklist(requirements, t.claim_child.filter("fonte = 'requirement_document' and documento_id is not null"),
+                                    _document_names(t, "document_type"), claim_basic_checklist(spark, base))
+
+
+def _document_names(t: Tables, kind: str) -> DataFrame:
+    return t.code_name.filter(F.col("fonte") == kind).dropDuplicates(["codigo"]).select(
+        F.col("codigo").alias("documento_id"), F.col("nome").alias("nome_exibicao"), F.col("descricao").alias("descricao_exibicao"))
+
+
+def claim_turnaround(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Claims paid, denied and closed per category and month of notice, and how long closing took."""
+    milestones = stage_table(claim_milestones(spark, base, as_of), scratch_path(spark, "milestones"))
+    return rec.claim_turnaround(milestones, Tables(spark, base).claim)
+
+
 # Change propagation ------------------------------------------------------------------
 
 def _catalogue_tables(t: Tables, manifest: cf.Manifest = cf.CATALOGUE) -> dict[str, DataFrame]:
@@ -345,16 +404,12 @@ def milestones_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
     return ms.claim_milestones(scope, parts)
 
 
-def refresh_milestones(spark: SparkSession, base: str, previous: DataFrame, changed: DataFrame,
-                       out_path: str, as_of=AS_OF) -> DataFrame:
-    """Keep the previous summary rows of unchanged claims and recompute the changed
-    claims on the full tables; written to ``out_path``, which must differ from the
-    folder ``previous`` is read from."""
-    t = Tables(spark, base)
+def refresh_milestones(spark: SparkSession, base: str, summary: VersionedTable, changed: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Recompute the milestones of the changed claims on the full tables and add them to the
+    stored summary as a new version. Only the buckets of changed claims are written; a run
+    that fails leaves the version before."""
     keys = changed.select("sinistro_id").distinct()
-    kept = previous.join(keys, "sinistro_id", "left_anti")
-    fresh = milestones_for(t, as_of, claims_subset=keys)
-    return stage_table(kept.unionByName(fresh), out_path)
+    return summary.update(milestones_for(Tables(spark, base), as_of, claims_subset=keys), keys)
 
 
 def claim_lifecycle_incremental(spark: SparkSession, base: str, window=(WINDOW[0], None),
@@ -367,12 +422,10 @@ def claim_lifecycle_incremental(spark: SparkSession, base: str, window=(WINDOW[0
     and the result equals a full rebuild."""
     t = Tables(spark, base)
     lo, hi = window
-    before = t.claim_event.filter(F.col("data_exportacao") <= sc.ts_literal(lo))
-    previous = stage_table(milestones_for(t, as_of, events=before), scratch_path(spark, "milestones_previous"))
-    keys_path = scratch_path(spark, "changed_claims")
-    changed_claims(spark, base, lo, hi, keys_path)
-    changed = ks.key_set_scan(spark, keys_path, ks.key_schema("sinistro_id"))
-    return refresh_milestones(spark, base, previous, changed, scratch_path(spark, "milestones"), as_of)
+    before = milestones_for(t, as_of, events=t.claim_event.filter(F.col("data_exportacao") <= sc.ts_literal(lo)))
+    summary = VersionedTable(spark, scratch_path(spark, "milestones"), "sinistro_id", before.schema)
+    summary.update(before)
+    return refresh_milestones(spark, base, summary, changed_claims(spark, base, lo, hi, scratch_path(spark, "changed_claims")), as_of)
 
 
 # Landing, extracts and exports -------------------------------------------------------
@@ -547,8 +600,20 @@ def claim_timeline(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
 
 
 def home_rural_timeline(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Timeline documents of home and rural claims, with a pre-analysis stage."""
-    return timelines_for(Tables(spark, base), as_of, profile="B")
+    """Timeline documents of claims on home and rural property, with a pre-analysis stage.
+    Their covers are in a contract table of their own."""
+    t = Tables(spark, base)
+    return timelines_for(t.replaced(contract=t.home_contract), as_of, profile="B")
+
+
+def home_claim_timeline(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """The stages of :func:`home_rural_timeline` as rows, with their details in display order
+    (an empty array if a stage has none yet)."""
+    documents = stage_table(home_rural_timeline(spark, base, as_of), scratch_path(spark, "home-timelines"))
+    t = Tables(spark, base)
+    scope = _scope(t.replaced(contract=t.home_contract), as_of, sc.SCOPE_RULES_HOME_RURAL)
+    return tl.stage_rows(documents).join(scope.select("sinistro_id", "categoria"), "sinistro_id").select(
+        "sinistro_id", "categoria", "numero", "etapa", "status", "detalhes")
 
 
 # Stored state ------------------------------------------------------------------------

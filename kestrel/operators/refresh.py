@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from kestrel.operators.sequence import number_within
 
 
 def incremental_refresh(previous: DataFrame, rebuilt: DataFrame, changed: DataFrame,
@@ -21,10 +22,8 @@ def incremental_refresh(previous: DataFrame, rebuilt: DataFrame, changed: DataFr
 
 def change_index(df: DataFrame, keys: Sequence[str], group: str, name: str = "indice") -> DataFrame:
     """Index within each key that advances whenever ``group`` changes (in ascending
-    ``group`` order), from 0: the dense rank of ``group`` minus one. Computed on the
-    distinct (key, group) pairs, which a hot key reduces to one row per group, and
-    joined back."""
+    ``group`` order), from 0: the dense rank of ``group`` minus one. The distinct (key, group)
+    pairs are numbered over ranges, so that a key with very many groups spans several tasks."""
     k = list(keys)
-    pairs = df.select(*k, group).distinct()
-    ranked = pairs.withColumn(name, (F.dense_rank().over(Window.partitionBy(*k).orderBy(group)) - 1).cast("int"))
+    ranked = number_within(df.select(*k, group).distinct(), k, [group], name=name, start=0)
     return df.join(ranked, k + [group], "inner")

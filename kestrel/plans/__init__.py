@@ -8,13 +8,17 @@ on an embedded engine and compare it with the Spark job.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str | None:
-    """The reference SQL of query ``name``, or None when it has none."""
+    """The reference SQL of query ``name``, or None when it has none. ``{other}`` in a
+    statement stands for the statement of another query."""
     path = resources.files(__package__).joinpath("sql", f"{name}.sql")
-    return path.read_text(encoding="utf-8") if path.is_file() else None
+    if not path.is_file():
+        return None
+    return re.sub(r"\{(\w+)\}", lambda other: reference_sql(other[1]), path.read_text(encoding="utf-8"))
 
 
 def reference_sql_names() -> list[str]:

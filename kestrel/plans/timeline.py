@@ -318,3 +318,13 @@ def claim_timeline(scope: DataFrame, milestones: DataFrame, checklist: DataFrame
     if previous_details is not None:
         details = carry_previous(previous_details, details, state)
     return render_timeline(scope, state, details, profile)
+
+
+def stage_rows(timelines: DataFrame) -> DataFrame:
+    """One row per claim and stage: number, name, status and the details of all months in
+    display order, without placeholders."""
+    stage = timelines.select("sinistro_id", F.explode("etapas").alias("e"))
+    details = F.flatten(F.transform("e.mesAno", lambda month: F.transform(month["detalhes"], lambda d: F.struct(
+        month["nome"].alias("mes_ano"), d["dia"].alias("dia"), d["id"].alias("id"), d["nome"].alias("nome")))))
+    return stage.select("sinistro_id", "e.numero", F.col("e.nome").alias("etapa"), "e.status",
+                        F.filter(details, lambda d: d["mes_ano"] != "").alias("detalhes"))

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["plan", "plan_service", "service", "question", "answer", "contract", "amendment",
-          "claim", "claim_event", "claim_payment", "claim_inspection", "event_line", "claim_child"]
+          "claim", "claim_event", "claim_payment", "claim_inspection", "event_line", "claim_child",
+          "plan_exclusion", "home_contract", "code_name", "documents"]
 
 
 def data_dir(scale: str) -> str:

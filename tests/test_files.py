@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.sources import delimited, extract, lake, text_blocks
+from kestrel.sources import delimited, extract, lake, text_blocks, typed_load, validation
 
 
 def _folder():
@@ -199,3 +199,28 @@ def test_an_unclosed_record_of_the_right_width_is_broken_but_not_listed(spark):
         fh.write('a§b§c\na§b§"c\nd\n')
     assert delimited.csv_width_audit(spark, folder, 3).collect() == []
     assert tuple(delimited.csv_audit_summary(spark, folder, 3).collect()[0]) == (3, 2, 1)
+
+
+def test_typed_load_reports_what_does_not_convert(spark):
+    mapping = typed_load.read_mapping("""[
+        {"source": "a", "target": "id", "type": "bigint"}, {"source": "b", "target": "valor", "type": "decimal(18,2)"},
+        {"source": "c", "target": "quando", "type": "timestamp_ntz"}, {"source": "d", "target": "nome", "type": "string"}]""")
+    landed = spark.createDataFrame([
+        ("1", " 10.005 ", "2021-02-28 10:00:00.5", " x "), ("1A", "10,00", "2021-02-30 10:00:00", ""), (" ", "", None, None),
+        ("99999999999999999999", "1e5", "2021", "y")], "a string, b string, c string, d string")
+    path = os.path.join(_folder(), "rejects")
+    found = [tuple(map(str, r)) for r in typed_load.typed_load(landed.coalesce(1), mapping, path).collect()]
+    assert found == [
+        ("1", "10.01", "2021-02-28 10:00:00.500000", " x ", "[]"), ("None", "None", "None", "", "['id', 'valor', 'quando']"),
+        ("None", "None", "None", "None", "[]"), ("None", "None", "None", "y", "['id', 'valor', 'quando']")]
+    rejects = spark.read.parquet(path).collect()
+    assert len(rejects) == 6 and {(r.column, r.landed) for r in rejects} >= {("valor", "10,00"), ("quando", "2021")}
+
+
+def test_copies_are_compared_by_distinct_keys(spark):
+    source = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (None, "x")], "k long, v string")
+    path = os.path.join(_folder(), "report")
+    found = validation.validate_copies({"t": source, "u": source.limit(0)}, {"t": source.filter("k = 1"), "u": source.limit(0)},
+                                       {"t": ["k"], "u": ["k", "v"]}, path)
+    assert sorted(map(tuple, found.collect())) == [("t", 3, 1, 2, False), ("u", 0, 0, 0, True)]
+    assert sorted(r[0] for r in spark.read.text(path).collect()) == ["t§3§1§2§false", "u§0§0§0§true"]

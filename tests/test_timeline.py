@@ -119,3 +119,27 @@ def test_whole_documents(spark):
         ("Resultado", 4, [("ABRIL/2022", [("Pagamento efetuado", "Valor deferido R$7,50."), ("Aviso finalizado", ""),
                                           ("Pagamento efetuado", "Valor deferido R$10,00.")])])]
     assert got[3][2:] == [("Análise", 2, [("MAIO/2022", [("Em análise", again)])]), ("Resultado", 0, empty)]
+
+
+def test_stage_rows_follow_the_home_timelines(spark, data_root):
+    """Stages of a paid, a denied and a reopened home claim, from milestones made up for the test."""
+    import datetime as dt
+
+    from kestrel.plans import timeline as tl
+    d, n = lambda day: dt.date(2022, 3, day), None
+    notice = dt.datetime(2022, 3, 1, 9)
+    scope = spark.createDataFrame([(i, "RESIDENCIAL", "p", notice) for i in (1, 2, 3)], "sinistro_id long, categoria string, nr_ptc_aviso string, dt_aviso_sinistro timestamp_ntz")
+    dates = "reopened requested completed waived in_analysis denied first_paid last_paid".split()
+    rows = [(1, "RESIDENCIAL", n, n, n, n, n, n, d(20), d(20), 1, d(20)), (2, "RESIDENCIAL", n, n, n, n, n, d(15), n, n, 0, n),
+            (3, "RESIDENCIAL", d(9), n, n, n, n, n, n, n, 0, n)]
+    milestones = spark.createDataFrame(rows, "sinistro_id long, categoria string, " + ", ".join(f"{c} date" for c in dates) + ", payments long, closed date")
+    checklist = spark.createDataFrame([(1, False)], "sinistro_id long, complete boolean")
+    closed = spark.createDataFrame([(1, 1)], "sinistro_id long, quantidade long")
+    payments = spark.createDataFrame([(1, 1, d(20), "R$ 5,00")], "sinistro_id long, indice int, data_efetivacao date, valor_texto string")
+    fulfilment = spark.createDataFrame([(2, "D", d(10))], "sinistro_id long, origem string, data_evento date")
+    found = tl.stage_rows(tl.claim_timeline(scope, milestones, checklist, closed, payments, profile="B", fulfilment=fulfilment))
+    status = {}
+    for r in sorted(found.collect(), key=lambda r: (r.sinistro_id, r.numero)):
+        status.setdefault(r.sinistro_id, []).append(r.status)
+        assert r.etapa != "Pré-análise" or [tuple(x) for x in r.detalhes] == [("MARÇO/2022", 1, 1, "Pré-análise")]
+    assert status == {1: [3, 3, 3, 0, 0, 4], 2: [3, 3, 0, 0, 3, 2], 3: [3, 3, 0, 0, 2, 0]}
