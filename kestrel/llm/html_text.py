@@ -43,6 +43,8 @@ BOILERPLATE_NAMES = {"comment", "comments", "disqus", "reply", "replies", "respo
                      "share", "social", "breadcrumb", "breadcrumbs", "pagination", "popup", "modal"}
 OUTER_NAMES = {"nav", "navigation", "navbar", "menu", "footer", "sidebar", "side", "widget", "banner", "header", "masthead",
                "login", "search", "subscribe", "toolbar", "copyright", "complementary", "contentinfo"}
+#: Inside an article these are the article's own, and these only say how a page is laid out.
+OWN_NAMES, LAYOUT_WORDS = {"header", "masthead", "side"}, {"with", "has", "no", "without"}
 ARTICLE_NAMES = {"article", "content", "post", "entry", "story"}
 
 #: Prices, in hundredths.
@@ -84,7 +86,10 @@ def open_element(tag: str, attributes: str, above: Element) -> Element:
         whole = {w.lower() for m in NAMES.finditer(attributes) for w in m[1].strip("\"'").split()}
         about = {"named_around": above.named_around + above.named}
     else:
-        whole, about = set(), {"named_around": above.named_around, "named": above.named + bool(names & BOILERPLATE_NAMES)}
+        is_named = bool(names & BOILERPLATE_NAMES)
+        if above.article and not names & LAYOUT_WORDS:  # an article's own menus, forms and the like
+            is_named = is_named or tag == "form" or bool(names & OUTER_NAMES - OWN_NAMES)
+        whole, about = set(), {"named_around": above.named_around, "named": above.named + is_named}
     element = Element(
         tag, above, **about,
         boilerplate=above.boilerplate or tag in BOILERPLATE_TAGS or bool(whole & BOILERPLATE_NAMES),

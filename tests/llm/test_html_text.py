@@ -28,6 +28,20 @@ def test_names_around_an_article_do_not_hide_it():
     assert main_text(f"<div class=text><p>{text}</p></div>{comments}") == text.strip()
 
 
+def test_boilerplate_is_left_out_inside_and_outside_the_article():
+    text = "A long paragraph of the article with many words in it. " * 5
+    other = "Some more words that stand in this part of the page and say nothing about it."
+    parts = ["<form action=x><p>{}</p></form>", "<nav><p>{}</p></nav>", "<footer><p>{}</p></footer>", "<aside><p>{}</p></aside>"]
+    parts += [f"<div class='{name}'><p>{{}}</p></div>" for name in (
+        "sidebar", "post-footer", "menu", "navigation", "widget", "subscribe-box", "banner", "cookie-notice", "advert", "comments", "search-form")]
+    for part in (p.format(other) for p in parts):
+        for page in (f"<article><header><h1>Title</h1></header><p>{text}</p>{part}<p>{text}</p></article>",
+                     f"<main><div class='has-sidebar'><h1 class='entry-header'>Title</h1><p>{text}</p><p>{text}</p></div>{part}</main>",
+                     f"{part}<article><h1>Title</h1><p>{text}</p><p>{text}</p></article>{part}",
+                     f"<main><div class='sidebar-layout'><article><h1>Title</h1><p>{text}</p><p>{text}</p></article></div>{part}</main>"):
+            assert main_text(page) == f"Title\n{text.strip()}\n{text.strip()}", page
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<script>x", "<p>Some words <a b='", "<a b='" * 5000, "<div>" * 5000 + "Some words here"]
     rows = spark.createDataFrame(list(enumerate(pages)), "n int, html string").orderBy("n")
