@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from kestrel.functions.columns import day_of
 from kestrel.operators.joins import join_spread
 from kestrel.plans import milestones as ms
+from kestrel.session import scratch_path
+from kestrel.sources.stage import stage_table
 
 KEY = "sinistro_id"
 #: Columns that merge by themselves: the smallest, the greatest, and those that go with one of them.
@@ -82,7 +84,8 @@ def advance(state: DataFrame, batch: DataFrame, history: Callable[[DataFrame], D
     compared = compared.withColumn("read_again", F.coalesce(
         F.col("notice_moved") & (F.col("old_last_received_id") > F.col("first_notice_id")), F.lit(False)) | F.coalesce(
         F.col("request_moved") & (F.col("old_last_fulfilment_id") > F.col("last_request_id")), F.lit(False)) | F.coalesce(
-        F.col("payments_moved") & F.col("old_has_receipts") & (F.col("new_receipts") | (F.col("old_payments") > 0)), F.lit(False))).persist()
+        F.col("payments_moved") & F.col("old_has_receipts") & (F.col("new_receipts") | (F.col("old_payments") > 0)), F.lit(False)))
+    compared = stage_table(compared, scratch_path(batch.sparkSession, "milestone-state"))  # several uses follow
 
     events = batch.unionByName(history(compared.filter("read_again").select(KEY)))
     days = days_after_thresholds(events, compared, codes)

@@ -97,7 +97,7 @@ def maintain_milestones(spark: SparkSession, events: DataFrame, state_dir: str,
     ``summarise(state, claims)`` turns state rows into summary rows (claims None: every claim).
     Events of ``stored_kinds`` are kept for the claims whose state can't be merged. State, events
     and summaries are written per batch, so a replayed batch replaces its own rows and reads
-    only those of earlier batches. What a batch caches is released at its end."""
+    only those of earlier batches."""
     state_path, event_path, summary_path = (f"{state_dir}/{name}" for name in ("state", "events", "summary"))
     no_events = spark.createDataFrame([], event_schema)
     no_state = advance(None, no_events, lambda claims: no_events)
@@ -117,7 +117,6 @@ def maintain_milestones(spark: SparkSession, events: DataFrame, state_dir: str,
         rows.write.mode("overwrite").parquet(_batch_path(state_path, batch_id))
         rows = spark.read.parquet(_batch_path(state_path, batch_id))
         summarise(rows, rows.select("sinistro_id")).write.mode("overwrite").parquet(_batch_path(summary_path, batch_id))
-        spark.catalog.clearCache()
 
     (events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
