@@ -75,7 +75,7 @@ def top_plans_with_ties(spark: SparkSession, base: str) -> DataFrame:
 def plan_documents_flat(spark: SparkSession, base: str) -> DataFrame:
     """Nested plan documents: plan -> services -> questions -> answers."""
     t = Tables(spark, base)
-    return cat.plan_documents_flat(t.plan, t.plan_service, t.service, t.question, t.answer)
+    return cat.plan_documents_flat(t.plan, t.plan_service, t.service, t.question, t.answer, t.plan_exclusion)
 
 
 def plan_service_terms(spark: SparkSession, base: str) -> DataFrame:
@@ -520,8 +520,11 @@ def plan_kv_documents(spark: SparkSession, base: str, batch_size: int = kv.BATCH
                       client_factory=kv.DryRun) -> DataFrame:
     """Plan documents as ``plan-<id>`` -> JSON (the lowest-id top plan also under
     ``plan-top``), published in transactions of ``batch_size``; returns the
-    documents as stored before they were sent."""
-    docs = cat.plan_kv_documents(cat.conform_documents(plan_documents_flat(spark, base)))
+    documents as stored before they were sent. Published documents leave the items that a
+    service excludes null."""
+    t = Tables(spark, base)
+    docs = cat.plan_documents_flat(t.plan, t.plan_service, t.service, t.question, t.answer)
+    docs = cat.plan_kv_documents(cat.conform_documents(docs))
     published = stage_table(kv.as_mutations(docs, "SET", value="kv_value"), scratch_path(spark, "plan_kv"))
     kv.publish(published, client_factory, batch_size)
     return published.select("kv_key", F.col("value").alias("kv_value"))
@@ -687,7 +690,7 @@ def timeline_detail_upsert(spark: SparkSession, base: str, as_of=AS_OF) -> DataF
 def plan_documents_categorised(spark: SparkSession, base: str) -> DataFrame:
     """Plan documents with services grouped by category (plan matched on id and start)."""
     t = Tables(spark, base)
-    return cat.plan_documents_categorised(t.plan, t.plan_service, t.service, t.question, t.answer)
+    return cat.plan_documents_categorised(t.plan, t.plan_service, t.service, t.question, t.answer, t.code_name, t.plan_exclusion)
 
 
 def plan_documents_incremental(spark: SparkSession, base: str, since=WINDOW[0]) -> DataFrame:
@@ -695,18 +698,18 @@ def plan_documents_incremental(spark: SparkSession, base: str, since=WINDOW[0])
     to ``since`` are kept for plans no later row reaches, and rebuilt on the full tables
     for the plans the change walk returns (the root semi join restricts the rebuild)."""
     t = Tables(spark, base)
-    tables = _catalogue_tables(t)
+    tables = _catalogue_tables(t, cf.PLAN_DOCUMENTS)
     before = {name: cf.change_window(df, None, since) for name, df in tables.items()}
     previous = stage_table(cat.plan_documents_flat(before["plan"], before["plan_service"], before["service"],
-                                                   before["question"], before["answer"]),
+                                                   before["question"], before["answer"], before["plan_exclusion"]),
                            scratch_path(spark, "plan_documents_previous"))
     keys_path = scratch_path(spark, "changed_plans")
-    ks.key_set_sink(cf.changed_roots(cf.CATALOGUE, tables, since, None), keys_path)
-    changed = ks.key_set_scan(spark, keys_path, ks.key_schema(cf.CATALOGUE.root_key))
-    root = cf.CATALOGUE.root_key
+    root = cf.PLAN_DOCUMENTS.root_key
+    ks.key_set_sink(cf.changed_roots(cf.PLAN_DOCUMENTS, tables, since, None), keys_path)
+    changed = ks.key_set_scan(spark, keys_path, ks.key_schema(root))
     rebuilt = cat.plan_documents_flat(t.plan.join(changed, root, "left_semi"),
                                       t.plan_service.join(changed, root, "left_semi"),
-                                      t.service, t.question, t.answer)
+                                      t.service, t.question, t.answer, t.plan_exclusion)
     out = rf.incremental_refresh(previous, rebuilt, changed.withColumnRenamed(root, "planoId"), ["planoId"])
     return stage_table(out, scratch_path(spark, "plan_documents"))
 

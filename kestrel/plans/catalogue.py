@@ -2,7 +2,8 @@
 key-value projection.
 
 Tables (change logs, one row per exported version):
-plan (root) <- plan_service (holds the root key) <- service <- question <- answer.
+plan (root) <- plan_service (holds the root key) <- service <- question <- answer, and
+plan_exclusion, the items that a service of a plan doesn't cover.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ PLAN_SERVICE_KEY = ["plano_assistencia_id", "servico_id", "dt_inicio_vigencia"]
 SERVICE_KEY = ["servico_id"]
 QUESTION_KEY = ["pergunta_id"]
 ANSWER_KEY = ["resposta_id"]
+EXCLUSION_KEY = ["item_id"]
 
 # Contract-code rules on the lower-cased plan name: first keyword found wins.
 CONTRACT_CODE_RULES = [("essencial", 548441), ("total", 551137)]
@@ -133,13 +135,35 @@ PLAN_DOC = T.StructType([
 ])
 
 
-def _offered_services(plan_service: DataFrame, service: DataFrame, question: DataFrame,
-                      answer: DataFrame) -> DataFrame:
+def names_of(names: DataFrame, kind: str, code: str, name: str) -> DataFrame:
+    """One list out of a table of many: ``code`` and ``name``, one row per code."""
+    return (names.filter(F.col("fonte") == kind).dropDuplicates(["codigo"])
+            .select(F.col("codigo").alias(code), F.col("nome").alias(name)))
+
+
+def excluded_items(exclusions: DataFrame) -> DataFrame:
+    """``itens``: texts of the items that each plan and service leaves out, by item id,
+    whatever start date they were written with."""
+    return (latest_version(exclusions, EXCLUSION_KEY).groupBy("plano_assistencia_id", "servico_id")
+            .agg(F.sort_array(F.collect_list(F.struct("item_id", null_default("descricao", "").alias("descricao")))).alias("items"))
+            .select("plano_assistencia_id", "servico_id", F.col("items.descricao").alias("itens")))
+
+
+def _named_types(rows: DataFrame, names: DataFrame | None, kind: str, code: str) -> DataFrame:
+    """``rows`` with the type in ``code`` replaced by its name ('' without one); as it is, without ``names``."""
+    if names is None:
+        return rows
+    return (rows.join(names_of(names, kind, code, "_name"), code, "left")
+            .withColumn(code, null_default("_name", "")).drop("_name"))
+
+
+def _offered_services(plan_service: DataFrame, service: DataFrame, question: DataFrame, answer: DataFrame,
+                      exclusions: DataFrame | None = None, names: DataFrame | None = None) -> DataFrame:
     """Current plan-service rows joined to their service's document fields (service
-    master, questionnaire and answers nested bottom-up). A popular service's subtree is
-    built once and shared by every plan offering it."""
-    answers = latest_version(answer, ANSWER_KEY)
-    questions = latest_version(question, QUESTION_KEY)
+    master, questionnaire and answers nested bottom-up) and to the items they exclude. A
+    popular service's subtree is built once and shared by every plan offering it."""
+    answers = _named_types(latest_version(answer, ANSWER_KEY), names, "answer_type", "tp_resposta_id")
+    questions = _named_types(latest_version(question, QUESTION_KEY), names, "question_type", "tp_pergunta_id")
     services = latest_version(service, SERVICE_KEY)
     answer_lists = nest_children(
         answers, ["pergunta_id"],
@@ -167,7 +191,10 @@ def _offered_services(plan_service: DataFrame, service: DataFrame, question: Dat
                     .select("servico_id", "codigo_ama", "txt_servico", F.col("descricao").alias("descricao_servico"),
                             "questionario"))
     offered = current_plan_services(plan_service).withColumn("ordem", null_default("ordem", DEFAULT_ORDER))
-    return offered.join(service_docs, on="servico_id", how="inner")
+    offered = offered.join(service_docs, on="servico_id", how="inner")
+    if exclusions is None:
+        return offered.withColumn("itens", F.lit(None).cast(T.ArrayType(T.StringType())))
+    return offered.join(excluded_items(exclusions), ["plano_assistencia_id", "servico_id"], "left")
 
 
 def _service_fields() -> dict:
@@ -184,7 +211,7 @@ def _service_fields() -> dict:
         "prioritario": flag_to_bool("prioritario"),
         "ordem": "ordem",
         "diasAcionamento": null_default("dias_acionamento", 0),
-        "itensNaoInclusos": F.lit(None).cast(T.ArrayType(T.StringType())),
+        "itensNaoInclusos": "itens",
         "questionario": "questionario",
     }
 
@@ -202,7 +229,7 @@ def _plan_header(plans: DataFrame) -> list:
 
 
 def plan_documents_flat(plan: DataFrame, plan_service: DataFrame, service: DataFrame,
-                        question: DataFrame, answer: DataFrame,
+                        question: DataFrame, answer: DataFrame, exclusions: DataFrame | None = None,
                         load_tag: str | None = None) -> DataFrame:
     """One document per current plan: plan -> services -> questions -> answers.
 
@@ -210,12 +237,12 @@ def plan_documents_flat(plan: DataFrame, plan_service: DataFrame, service: DataF
     joined to their parent once per level. Arrays are sorted by explicit keys; a parent
     without children gets a null array. ``load_tag`` keeps only plans whose ``usuario``
     matches that SQL ``LIKE`` pattern. Plan services of every start date are attached to
-    the plan id (flat catalogue).
+    the plan id (flat catalogue), and so are their ``exclusions``.
     """
     plans = current_plans(plan)
     if load_tag is not None:
         plans = plans.filter(F.col("usuario").like(load_tag))
-    offered = _offered_services(plan_service, service, question, answer)
+    offered = _offered_services(plan_service, service, question, answer, exclusions)
     service_lists = nest_children(offered, ["plano_assistencia_id"], _service_fields(), order=SERVICE_ORDER,
                                   name="servicos")
     return plans.join(service_lists, on="plano_assistencia_id", how="left").select(
@@ -226,23 +253,17 @@ def plan_documents_flat(plan: DataFrame, plan_service: DataFrame, service: DataF
 
 
 def plan_documents_categorised(plan: DataFrame, plan_service: DataFrame, service: DataFrame,
-                               question: DataFrame, answer: DataFrame,
-                               categories: DataFrame | None = None) -> DataFrame:
+                               question: DataFrame, answer: DataFrame, names: DataFrame,
+                               exclusions: DataFrame | None = None) -> DataFrame:
     """One document per current plan with its services grouped by category.
 
     Services are matched to the plan on id **and** start date; services whose category
-    is unknown (null, or absent from ``categories`` when given) are dropped, and so are
-    plans left without any category. ``categories`` (categoria_servico_id, nome) names
-    the groups; without it the group is named by its id.
+    is null or absent from ``names`` are dropped, and so are plans left without any
+    category. ``names`` also names the types of questions and answers.
     """
     plans = current_plans(plan)
-    offered = _offered_services(plan_service, service, question, answer).filter(
-        F.col("categoria_servico_id").isNotNull())
-    if categories is not None:
-        offered = offered.join(categories.select("categoria_servico_id", F.col("nome").alias("categoria_nome")),
-                               "categoria_servico_id", "inner")
-    else:
-        offered = offered.withColumn("categoria_nome", F.col("categoria_servico_id").cast("string"))
+    offered = _offered_services(plan_service, service, question, answer, exclusions, names).join(
+        names_of(names, "service_category", "categoria_servico_id", "categoria_nome"), "categoria_servico_id")
     per_category = nest_children(offered, ["plano_assistencia_id", "dt_inicio_vigencia", "categoria_servico_id",
                                            "categoria_nome"], _service_fields(), order=SERVICE_ORDER, name="servicos")
     category_lists = nest_children(

@@ -74,6 +74,9 @@ CATALOGUE = Manifest(
     ),
     root_key="plano_assistencia_id",
 )
+#: All that plan documents are made of: the catalogue and the items its services exclude.
+PLAN_DOCUMENTS = Manifest(tables={**CATALOGUE.tables, "plan_exclusion": ("item_id",)}, links=CATALOGUE.links,
+                          root_key=CATALOGUE.root_key)
 
 
 def change_window(df: DataFrame, lo, hi, column: str = "data_exportacao") -> DataFrame:

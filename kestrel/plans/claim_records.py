@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.refresh import change_index
 from kestrel.plans.case_documents import FULFILLED, PENDING
+from kestrel.plans.catalogue import names_of
 from kestrel.plans.milestones import claim_paid_total
 
 EXCLUDED_DOCUMENT = (1, 1076)
@@ -19,12 +20,6 @@ EXCLUDED_DOCUMENT = (1, 1076)
 BLANK_NAME = " "
 
 
-def names_of(names: DataFrame, kind: str, code: str, name: str) -> DataFrame:
-    """One list of names: ``code`` and ``name``, one row per code."""
-    return (names.filter(F.col("fonte") == kind).dropDuplicates(["codigo"])
-            .select(F.col("codigo").alias(code), F.col("nome").alias(name)))
-
-
 def claim_record(scope: DataFrame, children: DataFrame, payments: DataFrame, item: int = 1) -> DataFrame:
     """Each in-scope claim with its current external id, open estimate, paid total and open
     coverages. A row is open while it has no end date. All kinds of child rows are reduced in

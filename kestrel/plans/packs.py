@@ -23,6 +23,7 @@ FLAT_CATALOGUE_MANIFEST = {
     "pk_service": TableSpec(pk=("servico_id",), source="service"),
     "pk_question": TableSpec(pk=("pergunta_id",), source="question"),
     "pk_answer": TableSpec(pk=("resposta_id",), source="answer"),
+    "pk_exclusion": TableSpec(pk=("item_id",), source="plan_exclusion"),
 }
 
 # Stages run in name order; each becomes a view for the next. Arrays are sorted on
@@ -37,6 +38,10 @@ FLAT_CATALOGUE_STAGES = {
                    'campoReferencia', campo_referencia,
                    'dadosFonteExterna', coalesce(dados_fonte_externa = 'S', false)) AS v))), x -> x.v) AS respostas
         FROM pk_answer WHERE linha = 1 GROUP BY pergunta_id""",
+    "s2_exclusions": """
+        SELECT plano_assistencia_id, servico_id,
+               transform(sort_array(collect_list(struct(item_id, coalesce(descricao, '') AS v))), x -> x.v) AS itens
+        FROM pk_exclusion WHERE linha = 1 GROUP BY plano_assistencia_id, servico_id""",
     "s2_questions": """
         SELECT q.servico_id,
                transform(sort_array(collect_list(struct(q.pergunta_id AS k1, named_struct(
@@ -59,11 +64,12 @@ FLAT_CATALOGUE_STAGES = {
                    'tipoFranquiaServico', coalesce(ps.tipo_limite_franquia, 'S'),
                    'prioritario', coalesce(ps.prioritario = 'S', false), 'ordem', coalesce(ps.ordem, 100),
                    'diasAcionamento', coalesce(ps.dias_acionamento, 0),
-                   'itensNaoInclusos', CAST(NULL AS ARRAY<STRING>), 'questionario', q.questionario) AS v))),
+                   'itensNaoInclusos', e.itens, 'questionario', q.questionario) AS v))),
                    x -> x.v) AS servicos
         FROM pk_plan_service ps
         JOIN pk_service s ON s.servico_id = ps.servico_id AND s.linha = 1
         LEFT JOIN s2_questions q ON q.servico_id = ps.servico_id
+        LEFT JOIN s2_exclusions e ON e.plano_assistencia_id = ps.plano_assistencia_id AND e.servico_id = ps.servico_id
         WHERE ps.linha = 1 GROUP BY ps.plano_assistencia_id""",
     "s4_current_plans": """
         SELECT * FROM (

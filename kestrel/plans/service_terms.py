@@ -10,7 +10,6 @@ from kestrel.operators.joins import followed_by
 from kestrel.operators.nesting import nest_children
 from kestrel.operators.versions import latest_version
 from kestrel.plans import catalogue as cat
-from kestrel.plans.claim_records import names_of
 
 #: Plans that the assistance load wrote: "carga", any one character, "abs".
 LOAD_TAG = "%carga_abs%"
@@ -25,23 +24,21 @@ def plan_service_terms(plan: DataFrame, plan_service: DataFrame, service: DataFr
     Exclusions hold for a plan and service whatever start date they were written with."""
     plans = latest_version(plan, cat.PLAN_KEY).filter(F.col("usuario").like(load_tag)).select("plano_assistencia_id").distinct()
     services = cat.current_services(service, apply_deletes=False).select("servico_id", null_default("txt_servico", "").alias("servico"))
-    left_out = (latest_version(exclusions, ["item_id"]).groupBy("plano_assistencia_id", "servico_id")
-                .agg(F.sort_array(F.collect_list(F.struct("item_id", null_default("descricao", "").alias("descricao")))).alias("items")))
     return (cat.current_plan_services(plan_service).join(plans, "plano_assistencia_id", "left_semi").join(services, "servico_id")
-            .join(names_of(names, "service_category", "categoria_servico_id", "categoria"), "categoria_servico_id", "left")
-            .join(left_out, ["plano_assistencia_id", "servico_id"], "left")
+            .join(cat.names_of(names, "service_category", "categoria_servico_id", "categoria"), "categoria_servico_id", "left")
+            .join(cat.excluded_items(exclusions), ["plano_assistencia_id", "servico_id"], "left")
             .select("plano_assistencia_id", "servico_id", "dt_inicio_vigencia", "servico", "categoria",
                     null_default("limite_monetario", 0).cast("decimal(18,2)").alias("limite_monetario"),
                     null_default("limite_quantidade", 0).cast("int").alias("limite_quantidade"),
                     null_default("tipo_limite_franquia", "S").alias("tipo_limite_franquia"),
-                    null_default("ordem", cat.DEFAULT_ORDER).cast("int").alias("ordem"), F.col("items.descricao").alias("itens_nao_inclusos")))
+                    null_default("ordem", cat.DEFAULT_ORDER).cast("int").alias("ordem"), F.col("itens").alias("itens_nao_inclusos")))
 
 
 def service_questionnaires(service: DataFrame, question: DataFrame, answer: DataFrame, names: DataFrame) -> DataFrame:
     """Every current question of a known service with its current answers in display order.
     An answer belongs to the question that its current version names."""
     answers = (latest_version(answer, cat.ANSWER_KEY)
-               .join(names_of(names, "answer_type", "tp_resposta_id", "nome_tipo"), "tp_resposta_id", "left")
+               .join(cat.names_of(names, "answer_type", "tp_resposta_id", "nome_tipo"), "tp_resposta_id", "left")
                .select("pergunta_id", "resposta_id", null_default("resposta", "").alias("resposta"), null_default("nome_tipo", "").alias("tipo_resposta"),
                        null_default("ordem", 0).cast("int").alias("ordem"), null_default("proxima_pergunta", 0).cast("bigint").alias("proxima_pergunta")))
     nested = nest_children(answers, ["pergunta_id"], {c: c for c in ("resposta_id", "resposta", "tipo_resposta", "ordem", "proxima_pergunta")},
@@ -51,7 +48,7 @@ def service_questionnaires(service: DataFrame, question: DataFrame, answer: Data
         return F.coalesce(F.col(flag) == "S", F.lit(False)).alias(flag)
 
     return (latest_version(question, cat.QUESTION_KEY).join(service.select("servico_id"), "servico_id", "left_semi")
-            .join(names_of(names, "question_type", "tp_pergunta_id", "nome_tipo"), "tp_pergunta_id", "left").join(nested, "pergunta_id", "left")
+            .join(cat.names_of(names, "question_type", "tp_pergunta_id", "nome_tipo"), "tp_pergunta_id", "left").join(nested, "pergunta_id", "left")
             .select("servico_id", "pergunta_id", null_default("pergunta", "").alias("pergunta"), null_default("razao", "").alias("razao"),
                     null_default("nome_tipo", "").alias("tipo_pergunta"), is_yes("preparacao"), is_yes("multiplas_respostas"), "respostas"))
 

@@ -35,21 +35,29 @@ p AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY plano_assistencia_id ORDER BY dt_inicio_vigencia DESC) AS rn FROM pv) t
   WHERE rn = 1),
+n AS (SELECT DISTINCT fonte, codigo, nome FROM code_name),
+x AS (
+  SELECT plano_assistencia_id, servico_id, list(coalesce(descricao, '') ORDER BY item_id) AS itens FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY data_exportacao DESC, plano_assistencia_id DESC, servico_id DESC,
+        dt_inicio_vigencia DESC, descricao DESC NULLS LAST, op DESC NULLS LAST) AS rn
+    FROM plan_exclusion) t WHERE rn = 1
+  GROUP BY plano_assistencia_id, servico_id),
 al AS (
   SELECT pergunta_id, list({'respostaId': resposta_id, 'descricaoResposta': coalesce(resposta, ''),
                             'proximaPerguntaId': proxima_pergunta, 'ordemResposta': coalesce(ordem, 0),
-                            'razaoResposta': coalesce(razao, ''), 'tipoResposta': CAST(tp_resposta_id AS VARCHAR),
+                            'razaoResposta': coalesce(razao, ''), 'tipoResposta': coalesce(ty.nome, ''),
                             'campoReferencia': campo_referencia,
                             'dadosFonteExterna': coalesce(dados_fonte_externa = 'S', false)}
                            ORDER BY ordem NULLS FIRST, resposta_id NULLS FIRST) AS respostas
-  FROM a GROUP BY pergunta_id),
+  FROM a LEFT JOIN n ty ON ty.fonte = 'answer_type' AND ty.codigo = a.tp_resposta_id GROUP BY pergunta_id),
 ql AS (
   SELECT q.servico_id, list({'perguntaId': q.pergunta_id, 'descricaoPergunta': coalesce(q.pergunta, ''),
                              'perguntaPreparacao': coalesce(q.preparacao = 'S', false),
                              'multiplasRespostas': coalesce(q.multiplas_respostas = 'S', false),
-                             'razaoPergunta': q.razao, 'tipoPergunta': CAST(q.tp_pergunta_id AS VARCHAR), 'respostas': al.respostas}
+                             'razaoPergunta': q.razao, 'tipoPergunta': coalesce(qt.nome, ''), 'respostas': al.respostas}
                             ORDER BY q.pergunta_id NULLS FIRST) AS questionario
-  FROM q LEFT JOIN al ON al.pergunta_id = q.pergunta_id GROUP BY q.servico_id),
+  FROM q LEFT JOIN al ON al.pergunta_id = q.pergunta_id
+       LEFT JOIN n qt ON qt.fonte = 'question_type' AND qt.codigo = q.tp_pergunta_id GROUP BY q.servico_id),
 sc AS (
   SELECT ps.plano_assistencia_id, ps.dt_inicio_vigencia, ps.categoria_servico_id,
          list({'servicoId': ps.servico_id, 'codigoParceiro': coalesce(s.codigo_ama, ''),
@@ -59,16 +67,16 @@ sc AS (
                'limiteAcionamentos': coalesce(ps.quantidade_servico, 0),
                'tipoFranquiaServico': coalesce(ps.tipo_limite_franquia, 'S'),
                'prioritario': coalesce(ps.prioritario = 'S', false), 'ordem': coalesce(ps.ordem, 100),
-               'diasAcionamento': coalesce(ps.dias_acionamento, 0), 'itensNaoInclusos': NULL::VARCHAR[],
+               'diasAcionamento': coalesce(ps.dias_acionamento, 0), 'itensNaoInclusos': x.itens,
                'questionario': ql.questionario}
               ORDER BY coalesce(ps.ordem, 100), ps.servico_id NULLS FIRST, ps.dt_inicio_vigencia NULLS FIRST) AS servicos
   FROM ps JOIN s ON s.servico_id = ps.servico_id LEFT JOIN ql ON ql.servico_id = ps.servico_id
-  WHERE ps.categoria_servico_id IS NOT NULL
+       LEFT JOIN x ON x.plano_assistencia_id = ps.plano_assistencia_id AND x.servico_id = ps.servico_id
   GROUP BY ps.plano_assistencia_id, ps.dt_inicio_vigencia, ps.categoria_servico_id),
 cl AS (
   SELECT plano_assistencia_id, dt_inicio_vigencia,
-         list({'nome': CAST(categoria_servico_id AS VARCHAR), 'servicos': servicos} ORDER BY categoria_servico_id) AS categorias
-  FROM sc GROUP BY plano_assistencia_id, dt_inicio_vigencia)
+         list({'nome': n.nome, 'servicos': servicos} ORDER BY categoria_servico_id) AS categorias
+  FROM sc JOIN n ON n.fonte = 'service_category' AND n.codigo = sc.categoria_servico_id GROUP BY plano_assistencia_id, dt_inicio_vigencia)
 SELECT p.plano_assistencia_id AS planoId, coalesce(p.nome_plano, '') AS nome,
        coalesce(TRY_CAST(p.num_contrato AS BIGINT), 0) AS numeroContrato,
        coalesce(p.plano_referencia = 'S', false) AS planoReferencia,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kestrel import jobs
 from kestrel.plans import catalogue as cat
 from kestrel.sources import kv
+from kestrel.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +21,8 @@ def base(data_root):
 
 
 def test_plan_documents_round_trip_and_alias(spark, base):
-    docs = jobs.plan_documents_flat(spark, base)
+    t = Tables(spark, base)
+    docs = cat.plan_documents_flat(t.plan, t.plan_service, t.service, t.question, t.answer)
     pairs = jobs.plan_kv_documents(spark, base, batch_size=7)
     assert pairs.count() == pairs.select("kv_key").distinct().count()
     back = pairs.filter(F.col("kv_key") != "plan-top").select(
@@ -111,13 +113,13 @@ def test_categorised_documents_group_by_category_on_id_and_start(spark, base):
     plans = current_plans(spark.read.parquet(os.path.join(base, "plan.parquet")))
     current = cat.current_plan_services(spark.read.parquet(os.path.join(base, "plan_service.parquet")))
     services = spark.read.parquet(os.path.join(base, "service.parquet")).select("servico_id").distinct()
-    expected = (current.filter(F.col("categoria_servico_id").isNotNull())
+    names = cat.names_of(spark.read.parquet(os.path.join(base, "code_name.parquet")), "service_category", "categoria_servico_id", "cat")
+    expected = (current.join(names, "categoria_servico_id")
                 .join(services, "servico_id", "left_semi")
                 .join(plans.select("plano_assistencia_id", "dt_inicio_vigencia"),
                       ["plano_assistencia_id", "dt_inicio_vigencia"], "left_semi")
                 .select(F.col("plano_assistencia_id").alias("planoId"),
-                        F.col("categoria_servico_id").cast("string").alias("cat"),
-                        F.col("servico_id").alias("servicoId")))
+                        "cat", F.col("servico_id").alias("servicoId")))
     got = flat.select("planoId", "cat", F.col("s.servicoId").alias("servicoId"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
