@@ -3,7 +3,8 @@
 Blocks of a text that mention a licence or a permission are compressed twice: alone, and
 with a notice as the dictionary. The notices that shrink a block are compared with it word by
 word, and a place in it counts if it holds the notice's wording up to a few words, none of
-which may be a number or a term that tells one licence from another.
+which may be a number or a term that tells one licence from another. A statement that the
+text denies ("not released under ...") doesn't count.
 """
 
 import re
@@ -17,20 +18,33 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-from kestrel.llm.license_notices import NOTICES
+from kestrel.llm.license_notices import NAMES, NOTICES
 
 #: A block without one of these words can't hold a notice.
-CUE = re.compile(r"licen[sc]e|permission|permitted|free\W+software|public\W+domain|redistribut|source\W+code\W+form|\bcc0?\b", re.I)
+CUE = re.compile(r"licen[sc]e|permission|permitted|free\W+software|public\W+domain|redistribut|source\W+code\W+form"
+                 r"|\bcc0?\b|\bunder\W+(?:the\W+)?(?:apache|bsd|[2-3]-clause|[al]?gpl|[em]pl)", re.I)
 WORD = re.compile(r"\w+(?:[-.]\w+)*")
-EMPTY_LINE = re.compile(r"\n\s*\n")
+#: An empty line that ends a paragraph: neither after a colon nor before an item of a list.
+EMPTY_LINE = re.compile(r"(?<![:\s])(?=[^\S\n]*\n[^\S\n]*\n)\s++(?!(?:\d+[.)]|[*-])\s)")
 LEVEL = 3
 #: Other words for which it is worth to reach one more word of a notice.
 GAP = 20
 #: Share of a notice's words that a block must hold in order.
 MIN_WORDING = 0.85
-#: Words that tell licences apart; none may differ.
-TELLING = {"mit", "apache", "bsd", "isc", "gnu", "lesser", "affero", "general", "mozilla", "cc", "cc0", "by", "by-sa", "by-nc",
-           "by-nd", "attribution", "attribution-sharealike", "attribution-noncommercial", "attribution-noderivatives"}
+#: Words that name a licence: all of a notice's must be there, and no others between them.
+NAMING = {"mit", "expat", "apache", "bsd", "isc", "lesser", "affero", "mozilla", "eclipse", "boost", "zlib", "gpl", "lgpl", "agpl", "mpl", "epl",
+          "cc0", "unlicense", "simplified", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd", "attribution-sharealike",
+          "attribution-noncommercial", "attribution-noderivatives", "attribution-noncommercial-sharealike",
+          "attribution-noncommercial-noderivatives"}
+#: Words that tell licences apart, but also occur between the words of other notices.
+TELLING = NAMING | {"gnu", "general", "cc", "by", "attribution", "new", "modified", "zero"}
+#: Words that may stand anywhere in a notice.
+FILLING = {"the", "a", "an", "terms", "and", "conditions", "of", "version", "v", "international", "unported"}
+DENYING = {"not", "never", "no", "neither", "nor", "isn", "wasn", "aren", "weren", "cannot"}
+#: A denial stands at most this many words before what it denies.
+DENIAL_REACH = 4
+SENTENCE_END = re.compile(r"[.!?:;](\s|$)|\n\s*\n")
+VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)*")
 
 
 class Notice(NamedTuple):
@@ -43,26 +57,44 @@ class Notice(NamedTuple):
 
 def tells(word: str) -> bool:
     """Whether a word tells one licence from another."""
-    return word in TELLING or word[0].isdigit()
+    return word in TELLING or any(c.isdigit() for c in word)
+
+
+def normal(word: str) -> str:
+    """A word in lower case and American spelling; versions without "v" and final zeros."""
+    word = word.lower().replace("licence", "license")
+    version = VERSION.fullmatch(word)
+    return version[1] if version else word
 
 
 def words(text: str) -> list[str]:
-    return [w.lower() for w in WORD.findall(text)]
+    return [normal(w) for w in WORD.findall(text)]
 
 
-class Template(NamedTuple):
-    license: str
+class Wording(NamedTuple):
     words: list[str]
     counts: Counter[str]
+    telling: set[str]
+
+
+class Template(NamedTuple):
+    license: str
+    wordings: list[Wording]
     compressor: zstandard.ZstdCompressor
 
 
 def load_templates() -> list[Template]:
-    """The notices, each with a compressor that has it as its dictionary."""
-    def primed(text: str) -> zstandard.ZstdCompressor:
-        known = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(level=LEVEL, dict_data=known)
-    return [Template(name, words(text), Counter(words(text)), primed(text)) for name, texts in NOTICES.items() for text in texts]
+    """The wordings of each licence, and a compressor that has them all as its dictionary."""
+    templates = []
+    for name in NOTICES | NAMES:
+        texts = NOTICES.get(name, []) + [f"under {short}" for short in NAMES.get(name, [])]
+        if name != "BSD":
+            texts += [f"SPDX-License-Identifier: {name}{suffix}" for suffix in (("", "-only", "-or-later") if "GPL" in name else ("",))]
+        usual = [f"licensed under the {short} license. released under the terms of the {short}. " for short in NAMES.get(name, [])]
+        known = zstandard.ZstdCompressionDict("\n".join(usual + texts).lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        wordings = [Wording(w, Counter(w), set(filter(tells, w))) for w in map(words, texts)]
+        templates.append(Template(name, wordings, zstandard.ZstdCompressor(level=LEVEL, dict_data=known)))
+    return templates
 
 
 def blocks(text: str, reach: int) -> Iterator[list[tuple[int, int]]]:
@@ -114,7 +146,7 @@ def compare(block: list[str], notice: list[str]) -> tuple[float, list[str]]:
     return len(held) / len(notice), [w for k, w in enumerate(notice) if k not in held]
 
 
-def places(block: list[str], template: Template) -> Iterator[tuple[int, int, float, list[str]]]:
+def places(block: list[str], notice: Wording) -> Iterator[tuple[int, int, float, list[str]]]:
     """Where a block holds a notice: first word, end, share of the notice's words held, and the
     missing ones."""
     waiting = [(0, len(block))]
@@ -122,34 +154,50 @@ def places(block: list[str], template: Template) -> Iterator[tuple[int, int, flo
         start, end = waiting.pop()
         # Words in any order: if too few are there, or a telling one isn't, no place can hold the notice.
         there = Counter(block[start:end])
-        if (sum(min(n, there[w]) for w, n in template.counts.items()) < MIN_WORDING * len(template.words)
-                or any(tells(w) and w not in there for w in template.counts)):
+        if (sum(min(n, there[w]) for w, n in notice.counts.items()) < MIN_WORDING * len(notice.words)
+                or not notice.telling <= there.keys()):
             continue
-        first, last = (start + k for k in closest(block[start:end], template.words))
-        held, missing = compare(block[first:last], template.words)
-        if held >= MIN_WORDING and not any(map(tells, missing)):
+        first, last = (start + k for k in closest(block[start:end], notice.words))
+        held, missing = compare(block[first:last], notice.words)
+        others = Counter(block[first:last]) - notice.counts
+        between = sum(n for w, n in others.items() if w not in FILLING)
+        if (held >= MIN_WORDING and not any(map(tells, missing)) and between <= len(notice.words) // 2
+                and not others.keys() & (NAMING | DENYING)):
             yield first, last, held, missing
         waiting += [(start, first), (last, end)]
 
 
+def denied(text: str, spans: list[tuple[int, int]], first: int) -> bool:
+    """Whether the sentence denies what it says from its word ``first`` on."""
+    for k in range(first - 1, max(-1, first - 1 - DENIAL_REACH), -1):
+        if SENTENCE_END.search(text, spans[k][1], spans[k + 1][0]):
+            return False
+        if text[slice(*spans[k])].lower() in DENYING:
+            return True
+    return False
+
+
 def find_notices(text: str | None, templates: list[Template]) -> list[Notice]:
-    """The notices of a text, from left to right; of two that overlap, the one whose wording
-    is held best (the longer one, if equal). Null and empty texts have none."""
+    """The notices of a text, from left to right; of two that overlap, the one of which the
+    text holds more words (the larger share, if equal). Null and empty texts have none."""
     text = text or ""
     plain = zstandard.ZstdCompressor(level=LEVEL)
     found = []
     # A notice may have half as many other words in it.
-    for spans in blocks(text, max(len(t.words) for t in templates) * 3 // 2):
+    for spans in blocks(text, max(len(w.words) for t in templates for w in t.wordings) * 3 // 2):
+        block = [normal(text[start:end]) for start, end in spans]
+        there = set(block)
         raw = text[spans[0][0]:spans[-1][1]].lower().encode()
         alone = len(plain.compress(raw))
         gains = [(alone - len(t.compressor.compress(raw)), t) for t in templates]
-        block = [text[start:end].lower() for start, end in spans]
         for gain, template in sorted(gains, key=lambda g: -g[0]):
             if gain <= 0:
                 break
-            for first, last, held, missing in places(block, template):
-                found.append((held, len(template.words), Notice(
-                    template.license, spans[first][0], spans[last - 1][1], round(held, 4), missing)))
+            for wording in template.wordings:
+                for first, last, held, missing in places(block, wording) if wording.telling <= there else ():
+                    if not denied(text, spans, first):
+                        found.append((round(held * len(wording.words)), held, Notice(
+                            template.license, spans[first][0], spans[last - 1][1], round(held, 4), missing)))
     kept: list[Notice] = []
     for _, _, notice in sorted(found, key=lambda f: (-f[0], -f[1], f[2].end - f[2].start, f[2].start)):
         if all(notice.end <= k.start or notice.start >= k.end for k in kept):
