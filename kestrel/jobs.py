@@ -482,36 +482,51 @@ def run_claim_stream(spark: SparkSession, base: str, landing_dir: str, state_dir
     return sm.current_versions(spark, f"{state_dir}/summary")
 
 
-def run_milestone_stream(spark: SparkSession, base: str, landing_dir: str, state_dir: str,
-                         checkpoint: str, as_of=AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Milestone summaries kept current from landed claim-event files. Each batch is merged into
-    the state of its claims; earlier events are read only where a threshold moved past some."""
+def _run_merged_stream(spark: SparkSession, base: str, landing_dir: str, state_dir: str, checkpoint: str, as_of,
+                       max_files_per_trigger: int | None, rows_of, lines: DataFrame | None = None) -> DataFrame:
+    """Merge landed claim-event files into one state row per claim; ``rows_of(scope, state, parts,
+    history)`` returns the rows to publish for the claims of a batch."""
     t = Tables(spark, base)
     schema = t.claim_event.schema
     scope = stage_table(_scope(t, as_of), scratch_path(spark, "claim_scope"))
 
     def advance(state: DataFrame | None, batch: DataFrame, history) -> DataFrame:
         state = spark.createDataFrame([], mst.STATE) if state is None else state
-        return mst.advance(state, batch, history, t.claim_payment)
+        return mst.advance(state, batch, history, t.claim_payment, lines=lines)
 
-    def summarise(state: DataFrame, claims: DataFrame | None) -> DataFrame:
+    def summarise(state: DataFrame, claims: DataFrame | None, history) -> DataFrame:
         def only(df: DataFrame) -> DataFrame:
             return df if claims is None else df.join(claims, "sinistro_id", "left_semi")
-        return mst.milestones_from_state(state, only(scope), only(t.claim), only(t.claim_inspection))
+        return rows_of(only(scope), state, mst.parts_from_state(state, only(t.claim), only(t.claim_inspection)), history)
 
     sm.maintain_milestones(spark, _landed(spark, schema, landing_dir, max_files_per_trigger), state_dir, checkpoint, schema,
                            advance, summarise, mst.stored_kinds())
     return sm.current_versions(spark, f"{state_dir}/summary")
 
 
+def run_milestone_stream(spark: SparkSession, base: str, landing_dir: str, state_dir: str,
+                         checkpoint: str, as_of=AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Milestone summaries kept current from landed claim-event files. Each batch is merged into
+    the state of its claims; earlier events are read only where a threshold moved past some."""
+    return _run_merged_stream(spark, base, landing_dir, state_dir, checkpoint, as_of, max_files_per_trigger,
+                              lambda scope, state, parts, history: ms.claim_milestones(scope, parts))
+
+
 def run_timeline_stream(spark: SparkSession, base: str, landing_dir: str, state_dir: str,
                         checkpoint: str, as_of=AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Claim timelines kept current from landed claim-event files."""
+    """Claim timelines kept current from landed claim-event files. Batches are merged as in
+    :func:`run_milestone_stream`; besides, the earlier payments of a batch's paid claims are read,
+    since a timeline lists them all. The text lines of a document request must be there when the
+    request arrives."""
     t = Tables(spark, base)
 
-    def build(events: DataFrame, claims: DataFrame | None) -> DataFrame:
-        return timelines_for(t, as_of, events=events, claims_subset=claims)
-    return run_claim_stream(spark, base, landing_dir, state_dir, checkpoint, build, max_files_per_trigger)
+    def timelines(scope: DataFrame, state: DataFrame, parts: ms.MilestoneParts, history) -> DataFrame:
+        paid = state.filter("payments > 0")
+        payments = ms.effective_payments(history(paid.select("sinistro_id")), t.claim_payment, paid)
+        return tl.claim_timeline(scope, ms.claim_milestones(scope, parts), mst.checklist_from_state(state), parts.closed,
+                                 cv.numbered_payments(payments), stage=_stager(spark, "timeline_state"))
+
+    return _run_merged_stream(spark, base, landing_dir, state_dir, checkpoint, as_of, max_files_per_trigger, timelines, t.event_line)
 
 
 # Key-value publishing ----------------------------------------------------------------

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.versions import rows_at_group_max
+from kestrel.session import scratch_path
+from kestrel.sources.stage import stage_table
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -85,7 +86,7 @@ def followed_by(first: DataFrame, then: DataFrame, keys: str | Sequence[str], or
     greater order), and a small per-(partition, key) table supplies the minimum of all
     earlier partitions. The cost is linear in the input; the rows of ``first`` travel
     through the scan whole, so nothing is joined back by a generated id. The partitioned
-    rows are persisted so that both uses read one assignment of rows to partitions."""
+    rows are written to a scratch table so that both uses read one assignment of rows to partitions."""
     k = _keys(keys)
     if num_partitions is None:
         num_partitions = int(first.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -99,7 +100,7 @@ def followed_by(first: DataFrame, then: DataFrame, keys: str | Sequence[str], or
     ranged = marked.unionByName(others).repartitionByRange(num_partitions, *[F.col(c) for c in k], *scan_order)
     local = ranged.withColumn("_part", F.spark_partition_id())
     before = Window.partitionBy("_part", *k).orderBy(*scan_order).rowsBetween(Window.unboundedPreceding, -1)
-    local = local.withColumn("_lmin", F.min("_v").over(before)).persist(StorageLevel.MEMORY_AND_DISK)
+    local = stage_table(local.withColumn("_lmin", F.min("_v").over(before)), scratch_path(first.sparkSession, "followed"))
     part_min = local.groupBy("_part", *k).agg(F.min("_v").alias("_pmin"))
     earlier = Window.partitionBy(*k).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_min.select("_part", *k, F.min("_pmin").over(earlier).alias("_omin"))

@@ -9,19 +9,19 @@ is the global number. Equal (key, order) values always land in the same partitio
 
 Range bounds are sampled when an exchange is planned, so two separately planned uses
 of the same range-partitioned frame could disagree on which partition a row is in. The
-locally numbered rows are therefore persisted: both the counts and the rows read one
-cached relation built on one exchange, and a lost cached block is recomputed through
-that same exchange (same partitioner), so the assignment stays stable.
+locally numbered rows are therefore written to a scratch table, which both the counts and
+the rows read, so the assignment stays the same when an executor is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import scratch_path
+from kestrel.sources.stage import stage_table
 
 
 def _as_col(c: Column | str) -> Column:
@@ -42,7 +42,7 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     local = ranged.withColumn("_part", F.spark_partition_id())
     local = local.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order_cols)))
-    local = local.persist(StorageLevel.MEMORY_AND_DISK)
+    local = stage_table(local, scratch_path(df.sparkSession, "numbered"))
     counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -25,7 +25,7 @@ KEY = "sinistro_id"
 #: Columns that merge by themselves: the smallest, the greatest, and those that go with one of them.
 LEAST = ["first_notice_id"]
 GREATEST = ["last_notice_id", "last_notice_day", "last_reanalysis_id", "last_reopen_id", "last_reopen_day", "last_denial_id",
-            "last_request_id", "last_block_id", "last_received_id", "last_fulfilment_id"]
+            "last_request_id", "last_block_id", "last_received_id", "last_fulfilment_id", "last_listed_id"]
 WITH_LEAST = {"first_notice_ts": "first_notice_id"}
 WITH_GREATEST = {"last_reanalysis_day": "last_reanalysis_id", "last_denial_ts": "last_denial_id"}
 SUMMARY = LEAST + GREATEST + [*WITH_LEAST, *WITH_GREATEST]
@@ -43,10 +43,19 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
         F.max("has_receipts").alias("has_receipts"))
 
 
-def batch_summary(events: DataFrame, codes: ms.EventCodes = ms.CODES) -> DataFrame:
-    """The partial summary of a batch; ``has_receipts``: it holds payments or reversals."""
+def batch_summary(events: DataFrame, codes: ms.EventCodes = ms.CODES, lines: DataFrame | None = None) -> DataFrame:
+    """The partial summary of a batch; ``has_receipts``: it holds payments or reversals;
+    ``last_listed_id``: its last document request with text in ``lines`` (null without ``lines``)."""
     receipts = events.groupBy(KEY).agg(F.max(F.col("evento_bb_id").isin(*codes.payment, *codes.reversal)).alias("has_receipts"))
-    return ms.event_summary(events, codes).join(receipts, KEY).select(KEY, *SUMMARY, "has_receipts")
+    found = ms.event_summary(events, codes).join(receipts, KEY)
+    if lines is None:
+        found = found.withColumn("last_listed_id", F.lit(None).cast("long"))
+    else:
+        listed = (events.filter(F.col("evento_bb_id").isin(*codes.request))
+                  .join(lines.filter("descricao is not null").select("evento_id"), "evento_id", "left_semi")
+                  .groupBy(KEY).agg(F.max("evento_id").alias("last_listed_id")))
+        found = found.join(listed, KEY, "left")
+    return found.select(KEY, *SUMMARY, "has_receipts")
 
 
 def stored_kinds(codes: ms.EventCodes = ms.CODES) -> Column:
@@ -64,11 +73,12 @@ def days_after_thresholds(events: DataFrame, summary: DataFrame, codes: ms.Event
 
 
 def advance(state: DataFrame, batch: DataFrame, history: Callable[[DataFrame], DataFrame], payments: DataFrame,
-            codes: ms.EventCodes = ms.CODES) -> DataFrame:
+            codes: ms.EventCodes = ms.CODES, lines: DataFrame | None = None) -> DataFrame:
     """The new state rows of the claims in ``batch``. ``state`` holds the rows so far;
     ``history(claims)`` returns the stored events of some claims and is asked only for those
-    whose thresholds moved past events that are stored. Late and repeated events are welcome."""
-    fresh = batch_summary(batch, codes)
+    whose thresholds moved past events that are stored. Late and repeated events are welcome.
+    ``lines`` holds the texts of document requests, which must be there when a request arrives."""
+    fresh = batch_summary(batch, codes, lines)
     old = state.join(fresh.select(KEY), KEY, "left_semi")
     merged = merge_summaries(old.select(*fresh.columns).unionByName(fresh))
     before = old.select(KEY, *[F.col(c).alias(f"old_{c}") for c in ("first_notice_id", "last_request_id", "last_reopen_id", "last_received_id",
@@ -102,12 +112,18 @@ def advance(state: DataFrame, batch: DataFrame, history: Callable[[DataFrame], D
                     payment("first_paid"), payment("last_paid"), F.coalesce(payment("payments"), F.lit(0)).cast("long").alias("payments")))
 
 
-def milestones_from_state(state: DataFrame, scope: DataFrame, claims: DataFrame, inspections: DataFrame) -> DataFrame:
-    """The milestone rows of the claims in ``scope``, with facts from their state rows."""
+def parts_from_state(state: DataFrame, claims: DataFrame, inspections: DataFrame) -> ms.MilestoneParts:
+    """Every milestone table, with the facts of the claims' state rows."""
     notices = F.when(F.col("last_notice_id") > F.col("first_notice_id"), 2).when(F.col("first_notice_id").isNotNull(), 1).otherwise(0)
     summary = state.withColumn("notices", notices)
     # Documents count as received after the notice only if nothing was reopened or requested since.
     days = state.select(KEY, F.when(F.col("last_block_id") <= F.col("first_notice_id"), F.col("received_day")).alias("after_receipt"),
                         F.col("fulfilled_day").alias("after_requests"))
     paid = state.filter("payments > 0").select(KEY, "first_paid", "last_paid", "payments")
-    return ms.claim_milestones(scope, ms.parts_of_facts(summary, days, paid, claims, inspections))
+    return ms.parts_of_facts(summary, days, paid, claims, inspections)
+
+
+def checklist_from_state(state: DataFrame) -> DataFrame:
+    """For each claim with document requests, whether a fulfilment follows the last of them and so all."""
+    return state.filter("last_listed_id is not null").select(
+        KEY, F.coalesce(F.col("last_fulfilment_id") > F.col("last_listed_id"), F.lit(False)).alias("complete"))

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -65,4 +68,25 @@ def scratch_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the scratch root for one run's output ``name``."""
     root = scratch_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    if (block := _scratch_of_block.get()) is not None:
+        block.append(path)
+    return path
+
+
+_scratch_of_block: ContextVar[list[str] | None] = ContextVar("scratch_of_block", default=None)
+
+
+@contextmanager
+def released_scratch(spark: SparkSession) -> Iterator[None]:
+    """Deletes the tables at the scratch paths that are handed out inside the block once it ends, for
+    work that repeats, such as the batches of a stream. Results must be written by then."""
+    paths: list[str] = []
+    token = _scratch_of_block.set(paths)
+    try:
+        yield
+    finally:
+        _scratch_of_block.reset(token)
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

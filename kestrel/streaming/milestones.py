@@ -1,7 +1,8 @@
-"""Per-claim summaries (milestones, timelines) kept current from the claim event log
-read as a stream.
+"""Per-claim summaries kept current from the claim event log read as a stream.
 
-Each micro-batch (``foreachBatch``):
+:func:`maintain_milestones` merges each batch into one state row per claim. For summaries that
+can't be merged, :func:`maintain_summaries` does the following for each micro-batch
+(``foreachBatch``):
 
 1. appends its events to an event store partitioned by claim bucket and batch id (a
    replayed batch overwrites only its own partitions, so replays are idempotent);
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.session import released_scratch
 from kestrel.sources.keysets import key_set_scan
 
 SEED_BATCH = -1
@@ -89,34 +91,43 @@ def maintain_summaries(spark: SparkSession, events: DataFrame, state_dir: str, c
 
 def maintain_milestones(spark: SparkSession, events: DataFrame, state_dir: str, checkpoint: str, event_schema: T.StructType,
                         advance: Callable[[DataFrame, DataFrame, Callable[[DataFrame], DataFrame]], DataFrame],
-                        summarise: Callable[[DataFrame, DataFrame | None], DataFrame], stored_kinds: Column) -> None:
+                        summarise: Callable[[DataFrame, DataFrame | None, Callable[[DataFrame], DataFrame]], DataFrame],
+                        stored_kinds: Column) -> None:
     """Run the stream ``events`` until the files present at start are consumed, merging each
     batch into one state row per claim.
 
     ``advance(state, batch, history)`` returns the new state rows of the claims in a batch;
-    ``summarise(state, claims)`` turns state rows into summary rows (claims None: every claim).
-    Events of ``stored_kinds`` are kept for the claims whose state can't be merged. State, events
-    and summaries are written per batch, so a replayed batch replaces its own rows and reads
-    only those of earlier batches."""
+    ``summarise(state, claims, history)`` turns state rows into summary rows (claims None: every claim).
+    Events of ``stored_kinds`` are kept; ``history(claims)`` returns those of some claims, for
+    states that can't be merged and summaries that list events. State, events and summaries are
+    written per batch, so a replayed batch replaces its own rows and reads only those of earlier
+    batches. Scratch tables are deleted after each batch."""
     state_path, event_path, summary_path = (f"{state_dir}/{name}" for name in ("state", "events", "summary"))
     no_events = spark.createDataFrame([], event_schema)
     no_state = advance(None, no_events, lambda claims: no_events)
     if not key_set_scan(spark, summary_path, T.StructType([T.StructField("sinistro_id", T.LongType())])).limit(1).count():
         no_state.write.mode("overwrite").parquet(_batch_path(state_path, SEED_BATCH))
         no_events.write.mode("overwrite").parquet(_batch_path(event_path, SEED_BATCH))
-        summarise(no_state, None).write.mode("overwrite").parquet(_batch_path(summary_path, SEED_BATCH))
+        summarise(no_state, None, lambda claims: no_events).write.mode("overwrite").parquet(_batch_path(summary_path, SEED_BATCH))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        def earlier(path: str) -> DataFrame:
-            return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+        def up_to(last: int, path: str) -> DataFrame:
+            return spark.read.parquet(path).filter(F.col("batch_id") <= last)
+
+        def history(last: int) -> Callable[[DataFrame], DataFrame]:
+            return lambda claims: up_to(last, event_path).drop("batch_id").join(claims, "sinistro_id", "left_semi")
 
         batch.filter(stored_kinds).write.mode("overwrite").parquet(_batch_path(event_path, batch_id))
-        state = _latest(earlier(state_path), "sinistro_id")
-        rows = advance(state, batch.select(*event_schema.names),
-                       lambda claims: earlier(event_path).drop("batch_id").join(claims, "sinistro_id", "left_semi"))
+        state = _latest(up_to(batch_id - 1, state_path), "sinistro_id")
+        rows = advance(state, batch.select(*event_schema.names), history(batch_id - 1))
         rows.write.mode("overwrite").parquet(_batch_path(state_path, batch_id))
         rows = spark.read.parquet(_batch_path(state_path, batch_id))
-        summarise(rows, rows.select("sinistro_id")).write.mode("overwrite").parquet(_batch_path(summary_path, batch_id))
+        (summarise(rows, rows.select("sinistro_id"), history(batch_id))
+         .write.mode("overwrite").parquet(_batch_path(summary_path, batch_id)))
+
+    def merge_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with released_scratch(spark):
+            merge(batch, batch_id)
 
-    (events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    (events.writeStream.foreachBatch(merge_and_tidy).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())

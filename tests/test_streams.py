@@ -53,6 +53,18 @@ def test_merged_milestones_equal_the_batch_job_however_events_arrive(spark, data
     assert sorted(map(str, found.select(*MILESTONE_COLUMNS).collect())) == sorted(map(str, jobs.claim_milestones(spark, base).collect()))
 
 
+def test_merged_timelines_equal_the_batch_job_however_events_arrive(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="kestrel-stream-")
+    landing, state, checkpoint = (os.path.join(folder, n) for n in ("landing", "state", "checkpoint"))
+    events = spark.read.parquet(f"{base}/claim_event.parquet")
+    for batch in range(3):
+        landed = events.filter((F.pmod(F.xxhash64("evento_id"), F.lit(3)) == batch) | (F.col("evento_id") % 50 == batch)).coalesce(1)
+        landed.write.mode("append").parquet(landing)
+        found = jobs.run_timeline_stream(spark, base, landing, state, checkpoint)
+    assert {r.sinistro_id: r.documento for r in found.collect()} == {r.sinistro_id: r.documento for r in jobs.claim_timeline(spark, base).collect()}
+
+
 def test_stored_events_are_read_only_where_a_threshold_moved(spark):
     asked = []
 
