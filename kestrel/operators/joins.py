@@ -26,10 +26,12 @@ def join_spread(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, h
                 parts: int = 16) -> DataFrame:
     """Join many rows per ``key`` to one row per key. Each key's rows are dealt by ``spread_by``
     over ``parts`` groups, and the row of ``per_key`` goes to each of them, so a key with a large
-    share of all rows does not meet in one task, also when a grouping by the key follows."""
+    share of all rows does not meet in one task, also when a grouping by the key follows. Both
+    sides are shuffled: Spark estimates the size of ``per_key`` without the repeats, and would
+    broadcast tables many times larger than its threshold."""
     dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
     repeated = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return dealt.join(repeated, [key, "_part"], how).drop("_part")
+    return dealt.join(repeated.hint("merge"), [key, "_part"], how).drop("_part")
 
 
 def anti_later(df: DataFrame, events: DataFrame, keys: str | Sequence[str], order: str,

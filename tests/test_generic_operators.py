@@ -114,3 +114,14 @@ def test_rows_of_a_hot_key_meet_in_several_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_spread_join_never_broadcasts_the_repeated_rows(spark):
+    from kestrel.operators.joins import join_spread
+
+    rows = spark.range(1000).select((F.col("id") % 10).alias("claim"), F.col("id").alias("event"))
+    keys = spark.range(9).select(F.col("id").alias("claim"), (F.col("id") * 2).alias("limit"))
+    for how, count in (("inner", 900), ("left", 1000), ("left_semi", 900)):
+        joined = join_spread(rows, keys, "claim", "event", how)
+        assert joined.count() == count
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
