@@ -693,7 +693,7 @@ def timeline_detail_upsert(spark: SparkSession, base: str, as_of=AS_OF) -> DataF
     parts = ms.milestone_parts(t.claim, t.claim_event, t.claim_payment, t.claim_inspection,
                                stage=_stager(spark, "event_summary"))
     checklist = cv.checklist_outcome(t.event_line, t.claim_event, parts.summary)
-    state = tl.timeline_state(scope, ms.claim_milestones(scope, parts), checklist, parts.closed)
+    state = _stager(spark, "timeline_state")(tl.timeline_state(scope, ms.claim_milestones(scope, parts), checklist, parts.closed))
     details = tl.timeline_details(state, cv.numbered_payments(parts.effective).join(scope.select("sinistro_id"),
                                                                                      "sinistro_id", "left_semi"))
     updates = details.filter(F.col("pass") > 0).select(

@@ -1,9 +1,11 @@
 """Timeline passes on hand-made milestone rows, for both layouts."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from kestrel import jobs
 from kestrel.plans import timeline as tl
 
 D = dt.date(2022, 3, 1)
@@ -143,3 +145,10 @@ def test_stage_rows_follow_the_home_timelines(spark, data_root):
         status.setdefault(r.sinistro_id, []).append(r.status)
         assert r.etapa != "Pré-análise" or [tuple(x) for x in r.detalhes] == [("MARÇO/2022", 1, 1, "Pré-análise")]
     assert status == {1: [3, 3, 3, 0, 0, 4], 2: [3, 3, 0, 0, 3, 2], 3: [3, 3, 0, 0, 2, 0]}
+
+
+def test_upserted_details_read_the_stored_claim_state(spark, data_root):
+    """Inspections enter through the state alone, so a result that still reads them computes it again."""
+    read = jobs.timeline_detail_upsert(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+    assert any("/timeline_state-" in name for name in read)
+    assert not any("claim_inspection.parquet" in name for name in read)
