@@ -598,7 +598,7 @@ def timelines_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
 def timeline_details_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None, profile: str = "A") -> DataFrame:
     """The detail rows a timeline run stores."""
     scope, milestones, checklist, closed, payments, fulfilment = _timeline_inputs(t, as_of, events, None, profile)
-    state = tl.timeline_state(scope, milestones, checklist, closed, profile, fulfilment)
+    state = _stager(t.spark, "timeline_state")(tl.timeline_state(scope, milestones, checklist, closed, profile, fulfilment))
     return tl.detail_rows(state, payments.join(scope.select("sinistro_id"), "sinistro_id", "left_semi"))
 
 

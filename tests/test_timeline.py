@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel import jobs
 from kestrel.plans import timeline as tl
+from kestrel.sources.tables import Tables
 
 D = dt.date(2022, 3, 1)
 COLS = ("sinistro_id long, categoria string, nr_ptc_aviso string, dt_aviso_sinistro timestamp_ntz, "
@@ -152,3 +153,9 @@ def test_upserted_details_read_the_stored_claim_state(spark, data_root):
     read = jobs.timeline_detail_upsert(spark, os.path.join(data_root, "sf0.001")).inputFiles()
     assert any("/timeline_state-" in name for name in read)
     assert not any("claim_inspection.parquet" in name for name in read)
+
+
+def test_details_of_a_run_read_the_stored_claim_state(spark, data_root):
+    read = jobs.timeline_details_for(Tables(spark, os.path.join(data_root, "sf0.001"))).inputFiles()
+    assert any("/timeline_state-" in name for name in read)
+    assert not any("claim_inspection.parquet" in name for name in read)
