@@ -27,7 +27,7 @@ from kestrel.plans import stored_state as st
 from kestrel.plans import timeline as tl
 from kestrel.operators import refresh as rf
 from kestrel.operators.joins import join_spread
-from kestrel.session import scratch_path
+from kestrel.session import hinted_broadcasts_only, scratch_path
 from kestrel.streaming import milestones as sm
 from kestrel.sources import delimited, extract, lake
 from kestrel.sources import keysets as ks
@@ -488,7 +488,8 @@ def _run_merged_stream(spark: SparkSession, base: str, landing_dir: str, state_d
     history)`` returns the rows to publish for the claims of a batch."""
     t = Tables(spark, base)
     schema = t.claim_event.schema
-    scope = stage_table(_scope(t, as_of), scratch_path(spark, "claim_scope"))
+    with hinted_broadcasts_only(spark):
+        scope = stage_table(_scope(t, as_of), scratch_path(spark, "claim_scope"))
 
     def advance(state: DataFrame | None, batch: DataFrame, history) -> DataFrame:
         state = spark.createDataFrame([], mst.STATE) if state is None else state

@@ -74,6 +74,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return path
 
 
+@contextmanager
+def hinted_broadcasts_only(spark: SparkSession) -> Iterator[None]:
+    """Inside the block Spark broadcasts only tables with a broadcast hint, for work that joins many large
+    tables and repeats. Spark estimates sizes from compressed files, so it also picks tables that are many times
+    larger than its threshold, and the driver holds each of them whole."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 _scratch_of_block: ContextVar[list[str] | None] = ContextVar("scratch_of_block", default=None)
 
 

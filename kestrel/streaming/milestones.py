@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.session import released_scratch
+from kestrel.session import hinted_broadcasts_only, released_scratch
 from kestrel.sources.keysets import key_set_scan
 
 SEED_BATCH = -1
@@ -101,7 +101,14 @@ def maintain_milestones(spark: SparkSession, events: DataFrame, state_dir: str,
     Events of ``stored_kinds`` are kept; ``history(claims)`` returns those of some claims, for
     states that can't be merged and summaries that list events. State, events and summaries are
     written per batch, so a replayed batch replaces its own rows and reads only those of earlier
-    batches. Scratch tables are deleted after each batch."""
+    batches. Scratch tables are deleted after each batch. Tables are broadcast only where a hint asks
+    for it, so the driver's memory does not grow with the claims."""
+    with hinted_broadcasts_only(spark):  # the stream takes over the settings it is started with
+        _maintain_milestones(spark, events, state_dir, checkpoint, event_schema, advance, summarise, stored_kinds)
+
+
+def _maintain_milestones(spark: SparkSession, events: DataFrame, state_dir: str, checkpoint: str, event_schema: T.StructType,
+                         advance: Callable, summarise: Callable, stored_kinds: Column) -> None:
     state_path, event_path, summary_path = (f"{state_dir}/{name}" for name in ("state", "events", "summary"))
     no_events = spark.createDataFrame([], event_schema)
     no_state = advance(None, no_events, lambda claims: no_events)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kestrel import jobs
 from kestrel.plans import milestone_state
 from kestrel.plans.milestones import MILESTONE_COLUMNS
-from kestrel.streaming.milestones import current_versions, maintain_summaries
+from kestrel.streaming.milestones import current_versions, maintain_milestones, maintain_summaries
 
 SCHEMA = "evento_id long, sinistro_id long, evento_bb_id long, dt_evento timestamp_ntz"
 
@@ -87,3 +87,27 @@ def test_stored_events_are_read_only_where_a_threshold_moved(spark):
     found = {r.sinistro_id: (r.received_day, r.fulfilled_day) for r in second.collect()}
     assert asked == [[], [1]]
     assert found == {1: (dt.date(2022, 1, 3), dt.date(2022, 1, 5)), 2: (dt.date(2022, 1, 2), dt.date(2022, 1, 7))}
+
+
+def test_batches_broadcast_no_claim_table(spark):
+    folder = tempfile.mkdtemp(prefix="kestrel-stream-")
+    landing, state, checkpoint = (os.path.join(folder, n) for n in ("landing", "state", "checkpoint"))
+    spark.range(3).selectExpr("id sinistro_id", "'x' name").write.parquet(os.path.join(folder, "claims"))
+    claims = spark.read.parquet(os.path.join(folder, "claims"))
+    d = dt.datetime(2022, 1, 1)
+    spark.createDataFrame([(10, 1, 1100, d), (11, 2, 1110, d), (12, 2, 1190, d)], SCHEMA).write.parquet(landing)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    plans = []
+
+    def joined(rows):
+        rows = rows.join(claims, "sinistro_id")
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    maintain_milestones(
+        spark, spark.readStream.schema(SCHEMA).parquet(landing), state, checkpoint, spark.createDataFrame([], SCHEMA).schema,
+        lambda rows, batch, history: joined(batch.groupBy("sinistro_id").agg(F.count("*").alias("events"))),
+        lambda rows, touched, history: joined(rows.drop("name")), F.lit(True))
+    assert len(plans) == 4 and not any("Broadcast" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
+    assert {(r.sinistro_id, r.events) for r in current_versions(spark, f"{state}/summary").collect()} == {(1, 1), (2, 2)}
