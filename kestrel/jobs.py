claim_milestones_stream: read a batch and the stored events once each

Symptom: Every batch of the milestone stream read its events seven times and the stored events three times, and each milestone read the new state of all claims again, also of those that are never published.
Evidence: Over 1.9 million events in 12 batches the query read 57.6 million rows: 13.4 million from batches, 11.7 million from stored events and 6.8 million from new state rows.
Fix: One aggregate gives a batch's summary, and one join sets it beside the claim's stored state. The events that days and payments need are written once, and only the state of claims in scope goes on to the milestones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3344 -> 2434 s, shuffle 7.78 -> 6.77 GB, spill 0.00 -> 0.00 GB, read 12.34 -> 9.32 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 888 -> 741 MB; at 6 GB of input CPU 8422 -> 5692 s, shuffle 46.33 -> 42.08 GB, spill 0.00 -> 0.00 GB, read 73.19 -> 55.25 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1099 -> 850 MB; with hot keys, at 1 GB of input CPU 3020 -> 2481 s, shuffle 7.55 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 11.97 -> 9.21 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 888 -> 741 MB.

@@ -496,6 +496,10 @@ def _run_merged_stream(spark: SparkSession, base: str, landing_dir: str, state_d
         return mst.advance(state, batch, history, t.claim_payment, lines=lines)
 
     def summarise(state: DataFrame, claims: DataFrame | None, history) -> DataFrame:
+        if claims is not None:  # only claims in scope are published; every milestone reads these rows again
+            state = stage_table(state.join(scope, "sinistro_id", "left_semi"), scratch_path(spark, "published-state"))
+            claims = state.select("sinistro_id")
+
         def only(df: DataFrame) -> DataFrame:
             return df if claims is None else df.join(claims, "sinistro_id", "left_semi")
         return rows_of(only(scope), state, mst.parts_from_state(state, only(t.claim), only(t.claim_inspection)), history)

@@ -35,19 +35,26 @@ STATE = ", ".join([f"{KEY} long", *[f"{c} {TYPES[c.rsplit('_', 1)[1]]}" for c in
 THRESHOLD_FACTS = ["received_day", "fulfilled_day", "first_paid", "last_paid", "payments"]
 
 
-def merge_summaries(summaries: DataFrame) -> DataFrame:
-    """One row per claim from any number of partial event summaries."""
-    return summaries.groupBy(KEY).agg(
-        *[F.min(c).alias(c) for c in LEAST], *[F.max(c).alias(c) for c in GREATEST],
-        *[F.min_by(c, by).alias(c) for c, by in WITH_LEAST.items()], *[F.max_by(c, by).alias(c) for c, by in WITH_GREATEST.items()],
-        F.max("has_receipts").alias("has_receipts"))
+def merge_summaries(fresh: DataFrame, state: DataFrame) -> DataFrame:
+    """The claims of ``fresh``, each with its events so far as one summary. The claim's columns in
+    ``state`` come along as ``old_`` columns, and ``new_receipts`` is ``has_receipts`` of ``fresh``."""
+    old = state.select(KEY, *[F.col(c).alias(f"old_{c}") for c in state.columns if c != KEY])
+
+    def picked(name: str, by: str, extreme: Callable[..., Column]) -> Column:
+        return F.when(extreme(by, f"old_{by}") == F.col(by), F.col(name)).otherwise(F.col(f"old_{name}"))
+
+    return fresh.join(old, KEY, "left").withColumns({
+        "new_receipts": F.col("has_receipts"),
+        **{c: F.least(c, f"old_{c}") for c in LEAST}, **{c: F.greatest(c, f"old_{c}") for c in [*GREATEST, "has_receipts"]},
+        **{c: picked(c, by, F.least) for c, by in WITH_LEAST.items()},
+        **{c: picked(c, by, F.greatest) for c, by in WITH_GREATEST.items()}})
 
 
 def batch_summary(events: DataFrame, codes: ms.EventCodes = ms.CODES, lines: DataFrame | None = None) -> DataFrame:
     """The partial summary of a batch; ``has_receipts``: it holds payments or reversals;
     ``last_listed_id``: its last document request with text in ``lines`` (null without ``lines``)."""
-    receipts = events.groupBy(KEY).agg(F.max(F.col("evento_bb_id").isin(*codes.payment, *codes.reversal)).alias("has_receipts"))
-    found = ms.event_summary(events, codes).join(receipts, KEY)
+    receipts = F.max(F.col("evento_bb_id").isin(*codes.payment, *codes.reversal)).alias("has_receipts")
+    found = ms.event_summary(events.filter(F.col(KEY).isNotNull()), codes, receipts)
     if lines is None:
         found = found.withColumn("last_listed_id", F.lit(None).cast("long"))
     else:
@@ -66,7 +73,8 @@ def stored_kinds(codes: ms.EventCodes = ms.CODES) -> Column:
 def days_after_thresholds(events: DataFrame, summary: DataFrame, codes: ms.EventCodes = ms.CODES) -> DataFrame:
     """First day on which documents came after the first notice, and first fulfilment after the last request."""
     fulfilments = events.filter(F.col("evento_bb_id").isin(*codes.fulfilment)).select(KEY, "evento_id", "evento_bb_id", day_of("dt_evento").alias("day"))
-    joined = join_spread(fulfilments, summary.select(KEY, "first_notice_id", "last_request_id"), KEY, "evento_id")
+    later = summary.filter("last_received_id > first_notice_id or last_fulfilment_id > last_request_id")
+    joined = join_spread(fulfilments, later.select(KEY, "first_notice_id", "last_request_id"), KEY, "evento_id")
     received = F.col("evento_bb_id").isin(*codes.received) & (F.col("evento_id") > F.col("first_notice_id"))
     return joined.groupBy(KEY).agg(F.min(F.when(received, F.col("day"))).alias("received_day"),
                                    F.min(F.when(F.col("evento_id") > F.col("last_request_id"), F.col("day"))).alias("fulfilled_day"))
@@ -78,28 +86,26 @@ def advance(state: DataFrame, batch: DataFrame, history: Callable[[DataFrame], D
     ``history(claims)`` returns the stored events of some claims and is asked only for those
     whose thresholds moved past events that are stored. Late and repeated events are welcome.
     ``lines`` holds the texts of document requests, which must be there when a request arrives."""
-    fresh = batch_summary(batch, codes, lines)
-    old = state.join(fresh.select(KEY), KEY, "left_semi")
-    merged = merge_summaries(old.select(*fresh.columns).unionByName(fresh))
-    before = old.select(KEY, *[F.col(c).alias(f"old_{c}") for c in ("first_notice_id", "last_request_id", "last_reopen_id", "last_received_id",
-                                                                     "last_fulfilment_id", "has_receipts", *THRESHOLD_FACTS)])
-    now = fresh.select(KEY, F.col("has_receipts").alias("new_receipts"))
-
     def moved(threshold: str) -> Column:
         return ~F.col(threshold).eqNullSafe(F.col(f"old_{threshold}"))
 
-    compared = merged.join(before, KEY, "left").join(now, KEY).withColumns({
+    compared = merge_summaries(batch_summary(batch, codes, lines), state).withColumns({
         "notice_moved": moved("first_notice_id"), "request_moved": moved("last_request_id"),
         "payments_moved": F.col("new_receipts") | moved("last_reopen_id")})
     compared = compared.withColumn("read_again", F.coalesce(
         F.col("notice_moved") & (F.col("old_last_received_id") > F.col("first_notice_id")), F.lit(False)) | F.coalesce(
         F.col("request_moved") & (F.col("old_last_fulfilment_id") > F.col("last_request_id")), F.lit(False)) | F.coalesce(
         F.col("payments_moved") & F.col("old_has_receipts") & (F.col("new_receipts") | (F.col("old_payments") > 0)), F.lit(False)))
+    compared = compared.select(KEY, *SUMMARY, "has_receipts", "notice_moved", "request_moved", "payments_moved", "read_again",
+                               *[f"old_{c}" for c in THRESHOLD_FACTS])
     compared = stage_table(compared, scratch_path(batch.sparkSession, "milestone-state"))  # several uses follow
 
-    events = batch.unionByName(history(compared.filter("read_again").select(KEY)))
+    # The batch and the stored events are read once for the days and for both sides of the payments.
+    events = batch.unionByName(history(compared.filter("read_again").select(KEY))).filter(stored_kinds(codes))
+    events = stage_table(events.select(KEY, "evento_id", "evento_bb_id", "dt_evento", "num_recibo"),
+                         scratch_path(batch.sparkSession, "milestone-events"))
     days = days_after_thresholds(events, compared, codes)
-    paid = ms.payment_summary(ms.effective_payments(events, payments, compared, codes))
+    paid = ms.payment_summary(ms.effective_payments(events, payments, compared.filter("has_receipts"), codes))
 
     def fact(name: str, is_moved: str) -> Column:
         return F.when(F.col(is_moved), F.col(name)).otherwise(F.least(name, f"old_{name}")).alias(name)

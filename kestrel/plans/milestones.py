@@ -57,10 +57,10 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["evento_id"])
 
 
-def event_summary(events: DataFrame, codes: EventCodes = CODES) -> DataFrame:
-    """One row per claim with every per-claim fact the milestones need. Only min, max,
-    min_by/max_by on fixed-width values and one distinct count are used, so the
-    aggregate runs hash-based and combines map-side."""
+def event_summary(events: DataFrame, codes: EventCodes = CODES, *more: Column) -> DataFrame:
+    """One row per claim with every per-claim fact the milestones need, and the aggregates in
+    ``more``. Only min, max, min_by/max_by on fixed-width values and one distinct count are used,
+    so the aggregate runs hash-based and combines map-side."""
     eid = F.col("evento_id")
     day = day_of("dt_evento")
     notice_id = _when(codes.notice, eid)
@@ -82,6 +82,7 @@ def event_summary(events: DataFrame, codes: EventCodes = CODES) -> DataFrame:
         F.max(_when(codes.reopening + codes.request, eid)).alias("last_block_id"),
         F.max(_when(codes.received, eid)).alias("last_received_id"),
         F.max(_when(codes.fulfilment, eid)).alias("last_fulfilment_id"),
+        *more,
     )
 
 

@@ -65,6 +65,10 @@ def test_merged_timelines_equal_the_batch_job_however_events_arrive(spark, data_
     assert {r.sinistro_id: r.documento for r in found.collect()} == {r.sinistro_id: r.documento for r in jobs.claim_timeline(spark, base).collect()}
 
 
+PAYMENTS = ("sinistro_id long, num_recibo long, acerto_id long, situacao_op string, item_val_estimativa int, "
+            "val_acerto decimal(18,2), val_correcao decimal(18,2), dt_recebimento_cliente timestamp_ntz, voucher_id long")
+
+
 def test_stored_events_are_read_only_where_a_threshold_moved(spark):
     asked = []
 
@@ -75,9 +79,7 @@ def test_stored_events_are_read_only_where_a_threshold_moved(spark):
         def history(claims):
             asked.append(sorted(r[0] for r in claims.collect()))
             return stored.join(claims, "sinistro_id", "left_semi")
-        payments = spark.createDataFrame([], "sinistro_id long, num_recibo long, acerto_id long, situacao_op string, item_val_estimativa int, "
-                                             "val_acerto decimal(18,2), val_correcao decimal(18,2), dt_recebimento_cliente timestamp_ntz, voucher_id long")
-        return milestone_state.advance(state, batch, history, payments)
+        return milestone_state.advance(state, batch, history, spark.createDataFrame([], PAYMENTS))
 
     none = events()
     first = events((10, 1, 1100, 1), (20, 1, 1130, 2), (30, 1, 1110, 3), (40, 1, 1201, 5), (11, 2, 1100, 1), (21, 2, 1110, 2))
@@ -89,6 +91,31 @@ def test_stored_events_are_read_only_where_a_threshold_moved(spark):
     assert found == {1: (dt.date(2022, 1, 3), dt.date(2022, 1, 5)), 2: (dt.date(2022, 1, 2), dt.date(2022, 1, 7))}
 
 
+def test_state_rows_are_built_without_reading_the_events_again(spark):
+    folder = tempfile.mkdtemp(prefix="kestrel-stream-")
+
+    def landed(name, *rows):
+        path = os.path.join(folder, name)
+        spark.createDataFrame([(i, c, code, dt.datetime(2022, 1, day), receipt) for i, c, code, day, receipt in rows],
+                              SCHEMA + ", num_recibo long").write.parquet(path)
+        return spark.read.parquet(path)
+
+    payments = spark.createDataFrame([(1, 7, 1, "a", 1, None, None, dt.datetime(2022, 1, 9), 1)], PAYMENTS)
+    none = spark.createDataFrame([], milestone_state.STATE)
+    # Events without a claim or a code, and one that comes twice.
+    first = landed("first", (10, 1, 1100, 1, None), (20, 1, 1152, 4, 7), (20, 1, 1152, 4, 7), (30, None, 1100, 2, None), (40, 2, None, 2, None))
+    state = milestone_state.advance(none, first, lambda claims: first.limit(0), payments)
+    second = landed("second", (15, 1, 1140, 3, None), (25, 1, 1110, 5, None), (12, 2, 1100, 2, None), (50, None, 1152, 2, 7))
+    rows = milestone_state.advance(state, second, lambda claims: first.join(claims, "sinistro_id", "left_semi"), payments)
+    assert not any(f"{folder}/" in file for file in [*state.inputFiles(), *rows.inputFiles()])
+    assert [(r.sinistro_id, r.first_notice_id, r.has_receipts, r.payments) for r in state.orderBy("sinistro_id").collect()] == [
+        (1, 10, True, 1), (2, None, None, 0)]
+    assert [(r.sinistro_id, r.first_notice_ts, r.last_denial_ts, r.has_receipts, r.received_day, r.payments)
+            for r in rows.orderBy("sinistro_id").collect()] == [
+        (1, dt.datetime(2022, 1, 1), dt.datetime(2022, 1, 3), True, dt.date(2022, 1, 5), 1),
+        (2, dt.datetime(2022, 1, 2), None, False, None, 0)]
+
+
 def test_batches_broadcast_no_claim_table(spark):
     folder = tempfile.mkdtemp(prefix="kestrel-stream-")
     landing, state, checkpoint = (os.path.join(folder, n) for n in ("landing", "state", "checkpoint"))
