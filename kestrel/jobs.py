@@ -392,15 +392,21 @@ def milestones_for(t: Tables, as_of=AS_OF, events: DataFrame | None = None,
                    claims_subset: DataFrame | None = None) -> DataFrame:
     """Milestones of the in-scope claims, optionally from another event table and only
     for the claims in ``claims_subset`` (every input is semi-joined to it first; each
-    claim's milestones depend on that claim's rows only)."""
-    events = t.claim_event if events is None else events
+    claim's milestones depend on that claim's rows only). Events that several steps use are
+    written once, so that the whole log is not read for each."""
+    events = (t.claim_event if events is None else events).select("sinistro_id", "evento_id", "evento_bb_id", "dt_evento", "num_recibo")
+    stage_events = _stager(t.spark, "milestone_events")
+    if claims_subset is None:
+        compared = stage_events(events.filter(mst.stored_kinds()))
+    else:
+        events = compared = stage_events(_events_of(events, claims_subset))
 
     def only(df: DataFrame) -> DataFrame:
         return df if claims_subset is None else df.join(claims_subset, "sinistro_id", "left_semi")
 
     scope = only(_scope(t, as_of))
-    parts = ms.milestone_parts(only(t.claim), _events_of(events, claims_subset), only(t.claim_payment), only(t.claim_inspection),
-                               stage=_stager(t.spark, "event_summary"))
+    parts = ms.milestone_parts(only(t.claim), events, only(t.claim_payment), only(t.claim_inspection),
+                               stage=_stager(t.spark, "event_summary"), compared=compared)
     return ms.claim_milestones(scope, parts)
 
 

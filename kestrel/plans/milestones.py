@@ -296,14 +296,17 @@ def parts_of_facts(summary: DataFrame, fulfil: DataFrame, pays: DataFrame, claim
 
 def milestone_parts(claims: DataFrame, events: DataFrame, payments: DataFrame,
                     inspections: DataFrame, codes: EventCodes = CODES,
-                    stage: Callable[[DataFrame], DataFrame] | None = None) -> MilestoneParts:
+                    stage: Callable[[DataFrame], DataFrame] | None = None,
+                    compared: DataFrame | None = None) -> MilestoneParts:
     """Build every milestone table from one per-claim event summary. ``stage``
     materialises the summary once (for example :func:`kestrel.sources.stage.stage_table`
-    on shared storage); without it the summary is cached."""
+    on shared storage); without it the summary is cached. ``compared``, if given, is read in place of
+    ``events`` for what is compared with the summary. It needs fulfilments, payments and reversals only."""
     summary = event_summary(events, codes)
     summary = stage(summary) if stage is not None else summary.persist()
-    effective = effective_payments(events, payments, summary, codes)
-    parts = parts_of_facts(summary, fulfilment_days(events, summary, codes), payment_summary(effective), claims, inspections)
+    compared = events if compared is None else compared
+    effective = effective_payments(compared, payments, summary, codes)
+    parts = parts_of_facts(summary, fulfilment_days(compared, summary, codes), payment_summary(effective), claims, inspections)
     return replace(parts, effective=effective)
 
 

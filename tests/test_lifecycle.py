@@ -5,11 +5,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel import jobs
 from kestrel.plans import change_feed as cf
 from kestrel.plans import milestones as ms
 from kestrel.sources import keysets as ks
+from kestrel.sources.tables import Tables
 
 EV = "evento_id long, sinistro_id long, evento_bb_id long, dt_evento timestamp_ntz, num_recibo long"
 PAY = ("acerto_id long, sinistro_id long, num_recibo long, situacao_op string, item_val_estimativa int, "
@@ -139,3 +141,18 @@ def test_missing_key_folder_means_nothing_to_do(spark, catalogue):
     out = os.path.join(tempfile.mkdtemp(prefix="kestrel-keys-"), "roots")
     assert jobs.plans_from_key_folder(spark, catalogue, None, out).count() == 0
     assert jobs.plans_from_key_folder(spark, catalogue, "/nonexistent/keys", out).count() == 0
+
+
+@pytest.mark.parametrize("some", [False, True])
+def test_milestones_are_put_together_without_reading_the_event_log_again(spark, data_root, some):
+    base = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, base)
+    # Every event comes twice, and once without its claim.
+    events = t.claim_event.unionByName(t.claim_event).unionByName(t.claim_event.withColumn("sinistro_id", F.lit(None).cast("long")))
+    changed = t.claim.filter("sinistro_id % 3 = 0").select("sinistro_id") if some else None
+    rows = jobs.milestones_for(t, events=events, claims_subset=changed)
+    assert not any("claim_event" in file for file in rows.inputFiles())
+    expected = jobs.claim_milestones(spark, base)
+    expected = expected.filter("sinistro_id % 3 = 0") if some else expected
+    found = sorted(map(str, rows.collect()))
+    assert found and found == sorted(map(str, expected.collect()))
