op10_near_duplicates: work out the pruning limits once, not for every group

Symptom: Linking near duplicates took more CPU than reading and hashing all the texts, although only an eighth of the texts are compared at all.
Evidence: Over 0.1 GB the linking stage took 53 s of task time, nearly all in Python. The limits below which a pair is dropped depend on the threshold only, take 21 ms to work out, and were worked out again for each group, most of which hold a few texts. The hash functions were drawn again for each text.
Fix: Both are kept once they are worked out.
Effect: at 0.6 GB of input CPU 1304 -> 646 s, shuffle 1.41 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 9486 -> 3681 s, shuffle 16.78 -> 16.78 GB, spill 0.00 -> 0.00 GB, read 24.05 -> 24.05 GB, longest task 153 -> 59 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 907 -> 584 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,6 +13,7 @@ links and one connecting edge for each text, never the pairs.
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -78,13 +79,21 @@ def grams(words: np.ndarray) -> np.ndarray:
     return np.unique(total)
 
 
+@cache
+def hash_functions() -> np.ndarray:
+    """The factor and the summand of each of ``HASHES`` hash functions."""
+    factors = np.random.default_rng(1).integers(1, 2**32, (2, HASHES), np.uint32)
+    factors[0] |= 1
+    return factors
+
+
 def minhash(found: np.ndarray) -> np.ndarray:
     """The least value of the n-grams under each of ``HASHES`` hash functions."""
-    factors = np.random.default_rng(1).integers(1, 2**32, (2, HASHES), np.uint32)
+    factors, summands = hash_functions()
     least = np.full(HASHES, 2**32 - 1, np.uint32)
     short = (found >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), 512):
-        values = short[at:at + 512, None] * (factors[0] | 1) + factors[1]
+        values = short[at:at + 512, None] * factors + summands
         values ^= values >> np.uint32(15)
         values *= np.uint32(0x85EBCA6B)
         np.minimum(least, values.min(0), out=least)
@@ -116,10 +125,11 @@ def grams_column(text: Column) -> Column:
     return gram_bytes(text)
 
 
+@cache
 def fewest_matches(threshold: float) -> list[int]:
     """After each step, the matches at which a pair stays: with fewer, and all similarities
     equally likely beforehand, the probability of reaching the threshold is below
-    ``TOLERANCE``."""
+    ``TOLERANCE``. Working this out takes longer than comparing a small group, so it is kept."""
     def reaches(matches: int, of: int) -> float:
         return sum(comb(of + 1, k) * threshold**k * (1 - threshold) ** (of + 1 - k) for k in range(matches + 1))
     return [next(m for m in range(n + 1) if reaches(m, n) >= TOLERANCE) for n in range(STEP, HASHES + 1, STEP)]

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from kestrel.llm import near_duplicates as near
 
 
@@ -48,3 +50,15 @@ def test_rows_that_share_an_id_keep_their_own_links(spark):
     found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.class_id, r.text_id, r.n_copies, r.n_links) for r in found) == (
         [(1, 1, 1, 1, 1)] * 8 + [(10 + k, 1, 10 + k, 1, 1) for k in range(8)])
+
+
+def test_groups_share_the_limits_of_the_pruning(monkeypatch):
+    worked_out = []
+    monkeypatch.setattr(near, "comb", lambda n, k, comb=near.comb: worked_out.append(n) or comb(n, k))
+    hashes = np.stack([near.minhash(np.arange(start, start + 50, dtype=np.uint64) * near.ODD) for start in (0, 1, 500)])
+    sizes, one_tile = np.full(3, 50), np.zeros(3, int)
+    found = [near.candidate_pairs(hashes, sizes, one_tile, 0.77) for _ in range(2)]
+    assert [[x.tolist() for x in pairs] for pairs in found] == [[[0], [1]]] * 2
+    once = len(worked_out)
+    near.candidate_pairs(hashes, sizes, one_tile, 0.77)
+    assert 0 < once == len(worked_out)
